@@ -10,6 +10,7 @@ partition count, and a lost executor re-reads the same checkpointed rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -20,10 +21,17 @@ from emporium.session import checkpoint_dir
 _POSITION_BITS = 33
 
 
-def surrogate_keys(df: DataFrame, name: str) -> DataFrame:
-    """Prepend a ``LongType`` column ``name`` holding distinct values 1..n."""
+def surrogate_keys(df: DataFrame, name: str, order_by: Sequence[str] | None = None) -> DataFrame:
+    """Prepend a ``LongType`` column ``name`` holding distinct values 1..n.
+
+    With ``order_by`` the numbers follow that order (ascending, NULLs first):
+    a range-partitioned sort, so equal inputs get equal keys on every run and
+    only rows identical in those columns can swap numbers.
+    """
     spark = df.sparkSession
     checkpoint_dir(spark)
+    if order_by:
+        df = df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
     stable = df.checkpoint(eager=True)
     counts = dict(
         (r[0], r[1])

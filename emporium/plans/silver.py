@@ -174,9 +174,24 @@ def consolidate_lines(items: DataFrame) -> DataFrame:
     )
 
 
+# Columns whose order numbers the silver lines.
+_LINE_ORDER = (
+    "order_id",
+    "product_id",
+    "seller_id",
+    "shipping_limit_date",
+    "price",
+    "freight_value",
+    "total_freight_value",
+    "quantity",
+    "total_price",
+)
+
+
 def consolidate_order_items(items: DataFrame) -> DataFrame:
     """Silver order lines with the surrogate key ``order_item_pk`` numbered 1..n."""
-    return surrogate_keys(consolidate_lines(items), "order_item_pk")
+    lines = consolidate_lines(items)
+    return surrogate_keys(lines, "order_item_pk", order_by=_LINE_ORDER)
 
 
 def clean_payments(payments: DataFrame) -> DataFrame:
@@ -192,4 +207,6 @@ def clean_payments(payments: DataFrame) -> DataFrame:
         F.col("payment_installments").try_cast(T.IntegerType()).alias("payment_installments"),
         to_money("payment_value").alias("payment_value"),
     )
-    return surrogate_keys(typed, "payment_id")
+    return surrogate_keys(
+        typed, "payment_id", order_by=("order_id", "payment_type", "payment_installments", "payment_value")
+    )

@@ -1,0 +1,29 @@
+"""Every job with reference SQL returns exactly the rows DuckDB computes from the same files."""
+
+from __future__ import annotations
+
+import importlib
+import pkgutil
+
+import pytest
+
+import emporium.jobs
+from emporium.jobs.reference import reference_names, reference_sql
+from tests.compare import assert_same_rows, data_dir
+
+
+def _job(name: str):
+    for mod in pkgutil.iter_modules(emporium.jobs.__path__):
+        module = importlib.import_module(f"emporium.jobs.{mod.name}")
+        fn = getattr(module, name, None)
+        if callable(fn):
+            return fn
+    raise LookupError(name)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", reference_names())
+def test_job_matches_reference_sql(spark, name, folder):
+    source = data_dir(folder)
+    df = _job(name)(spark, source)
+    assert_same_rows(df, source, reference_sql(name))
