@@ -194,19 +194,23 @@ def consolidate_order_items(items: DataFrame) -> DataFrame:
     return surrogate_keys(lines, "order_item_pk", order_by=_LINE_ORDER)
 
 
-def clean_payments(payments: DataFrame) -> DataFrame:
-    """Every raw payment row typed, with the surrogate key ``payment_id`` numbered 1..n.
-
-    The source sequence number is not carried, so ``payment_sequential`` is
-    NULL; identical payments are all kept and get different keys.
-    """
-    typed = payments.select(
+def typed_payments(payments: DataFrame) -> DataFrame:
+    """Every raw payment row with silver types, before keys are numbered."""
+    return payments.select(
         "order_id",
         F.lit(None).cast("int").alias("payment_sequential"),
         "payment_type",
         F.col("payment_installments").try_cast(T.IntegerType()).alias("payment_installments"),
         to_money("payment_value").alias("payment_value"),
     )
+
+
+def clean_payments(payments: DataFrame) -> DataFrame:
+    """Every raw payment row typed, with the surrogate key ``payment_id`` numbered 1..n.
+
+    The source sequence number is not carried, so ``payment_sequential`` is
+    NULL; identical payments are all kept and get different keys.
+    """
     return surrogate_keys(
-        typed, "payment_id", order_by=("order_id", "payment_type", "payment_installments", "payment_value")
+        typed_payments(payments), "payment_id", order_by=("order_id", "payment_type", "payment_installments", "payment_value")
     )
