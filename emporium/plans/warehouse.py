@@ -15,6 +15,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,20 +75,31 @@ def parquet_sources(spark: SparkSession, source_dir: str) -> dict[str, Callable[
     }
 
 
-def load_bronze(wh: Warehouse, sources: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
+# Tables written at the same time.  Each write is its own Spark job; running a
+# few together keeps the executors busy while small tables finish.
+PARALLEL_WRITES = 4
+
+
+def _load_one(wh: Warehouse, table: str, read: Callable[[], DataFrame]) -> tuple:
+    rows = cols = error = None
+    with Stopwatch() as sw:
+        try:
+            df = trim_headers(read())
+            cols = len(df.columns)
+            rows = replace_table(df, wh.name("bronze", table), wh.location("bronze", table))
+        except Exception as exc:  # a failed source is recorded; the others still load
+            error = f"{type(exc).__name__}: {str(exc).splitlines()[0] if str(exc) else ''}"
+            rows = cols = None
+    return ("bronze", table, error is None, rows, cols, error, sw.finished_at, sw.elapsed)
+
+
+def load_bronze(
+    wh: Warehouse, sources: Mapping[str, Callable[[], DataFrame]], parallelism: int = PARALLEL_WRITES
+) -> DataFrame:
     """Copy each source to ``bronze.<name>``; one audit row per source, also appended to the load log."""
-    records = []
-    for table, read in sources.items():
-        rows = cols = error = None
-        with Stopwatch() as sw:
-            try:
-                df = trim_headers(read())
-                cols = len(df.columns)
-                rows = replace_table(df, wh.name("bronze", table), wh.location("bronze", table))
-            except Exception as exc:  # a failed source is recorded; the others still load
-                error = f"{type(exc).__name__}: {str(exc).splitlines()[0] if str(exc) else ''}"
-                rows = cols = None
-        records.append(("bronze", table, error is None, rows, cols, error, sw.finished_at, sw.elapsed))
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = [pool.submit(_load_one, wh, table, read) for table, read in sources.items()]
+        records = [f.result() for f in futures]
     logged = append_load_log(wh, records)
     return logged.drop("layer")
 
@@ -152,11 +164,16 @@ def load_silver(wh: Warehouse, bronze: BronzeFrames | None = None, on_violation:
                 + ", ".join(f"{r['table_name']}.{r['rule']}={r['violations']}" for r in per_rule if r["violations"])
             )
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {wh.silver}")
-        records, written = [], {}
-        for table, build in silver_frames(bronze.feeds).items():
+
+        def write(table: str, build: Callable[[], DataFrame]) -> tuple:
             with Stopwatch() as sw:
-                written[table] = replace_table(build(), wh.name("silver", table), wh.location("silver", table))
-            records.append(("silver", table, True, written[table], None, None, sw.finished_at, sw.elapsed))
+                rows = replace_table(build(), wh.name("silver", table), wh.location("silver", table))
+            return ("silver", table, True, rows, None, None, sw.finished_at, sw.elapsed)
+
+        with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+            futures = [pool.submit(write, t, b) for t, b in silver_frames(bronze.feeds).items()]
+            records = [f.result() for f in futures]
+        written = {r[1]: r[3] for r in records}
         replace_table(
             spark.createDataFrame(per_rule, summary.schema),
             wh.name("silver", "validation_summary"),
