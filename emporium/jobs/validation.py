@@ -41,3 +41,10 @@ def type_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def silver_validation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return V.validation_summary(_feeds(spark, source_dir))
+
+
+def orphan_line_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return V.orphan_line_products(
+        silver.consolidate_lines(raw.order_items), silver.clean_products(raw.products, raw.category_names)
+    )

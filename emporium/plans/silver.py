@@ -102,11 +102,15 @@ def clean_orders(orders: DataFrame, with_day_count: bool = True) -> DataFrame:
     return p.where(~F.coalesce(abandoned, F.lit(False))).select(*cols)
 
 
-def translate_categories(products: DataFrame, lookup: DataFrame) -> DataFrame:
+def translate_categories(
+    products: DataFrame, lookup: DataFrame, overrides: dict[str, str] | None = None
+) -> DataFrame:
     """Products with ``english_name``: the lookup's English name, NULL when none matches.
 
-    Source names compare exactly.  The lookup is a small reference list, so it
-    is broadcast after its size is checked.
+    Source names compare exactly.  ``overrides`` maps source names to English
+    names that take precedence over the lookup (for categories the lookup
+    lacks).  The lookup is a small reference list, so it is broadcast after
+    its size is checked.
     """
     names = lookup.select(
         F.col("product_category_name").alias("__source_name"),
@@ -114,18 +118,25 @@ def translate_categories(products: DataFrame, lookup: DataFrame) -> DataFrame:
     )
     joined = products.join(
         bounded_broadcast(names), F.col("product_category_name") == F.col("__source_name"), "left"
-    )
-    return joined.drop("__source_name")
+    ).drop("__source_name")
+    if overrides:
+        mapping = F.create_map(*[F.lit(x) for kv in sorted(overrides.items()) for x in kv])
+        joined = joined.withColumn(
+            "english_name", F.coalesce(mapping[F.col("product_category_name")], F.col("english_name"))
+        )
+    return joined
 
 
 # Measures stored as DECIMAL(10,2) in silver products.
 PRODUCT_MEASURES = ("product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")
 
 
-def clean_products(products: DataFrame, lookup: DataFrame) -> DataFrame:
+def clean_products(
+    products: DataFrame, lookup: DataFrame, overrides: dict[str, str] | None = None
+) -> DataFrame:
     """Silver products: categorised rows only, English category, typed measures."""
     categorised = products.where(F.col("product_category_name").isNotNull())
-    t = translate_categories(categorised, lookup)
+    t = translate_categories(categorised, lookup, overrides)
     return t.select(
         "product_id",
         F.col("english_name").alias("product_category_name"),

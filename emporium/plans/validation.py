@@ -128,6 +128,20 @@ def foreign_key_violations(s: SilverFrames) -> DataFrame:
     )
 
 
+def orphan_line_products(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Order lines whose non-NULL product has no silver product row.
+
+    Silver drops uncategorised products but keeps their lines, so these facts
+    have no product dimension row.  Not a silver rule: items do not reference
+    products.  One row per line: order, product, seller and quantity.
+    """
+    keys = products.select(F.col("product_id").alias("__product"))
+    orphans = lines.where(F.col("product_id").isNotNull()).join(
+        keys, F.col("product_id") == F.col("__product"), "left_anti"
+    )
+    return orphans.select("order_id", "product_id", "seller_id", "quantity")
+
+
 def domain_violations(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return _union(
         [

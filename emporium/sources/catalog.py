@@ -64,6 +64,11 @@ def replace_table(df: DataFrame, name: str, location: str) -> int:
     return int(obs.get["rows"])
 
 
+def replace_table_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
+    """Replace a database table's schema and rows over JDBC, for a database target."""
+    df.write.jdbc(url=url, table=table, mode="overwrite", properties=properties or {})
+
+
 LOAD_LOG_SCHEMA = T.StructType(
     [
         T.StructField("layer", T.StringType()),

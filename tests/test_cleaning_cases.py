@@ -263,3 +263,18 @@ def test_type_rules_flag_bad_values(spark):
     )
     got = {(r[0], r[1]) for r in V.type_violations(feeds).where(F.col("row_count") > 0).collect()}
     assert got == {("order_items", "order_id"), ("order_items", "shipping_limit_date"), ("order_items", "price")}
+
+
+def test_category_overrides_take_precedence(spark):
+    lookup = spark.createDataFrame([("x", "en_x")], RAW_SCHEMAS["raw_category_names"])
+    products = spark.createDataFrame(
+        [("p1", "pc_gamer", 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0), ("p2", "x", 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0)],
+        RAW_SCHEMAS["raw_products"],
+    )
+    plain = {r["product_id"]: r["product_category_name"] for r in silver.clean_products(products, lookup).collect()}
+    assert plain == {"p1": None, "p2": "en_x"}
+    got = {
+        r["product_id"]: r["product_category_name"]
+        for r in silver.clean_products(products, lookup, {"pc_gamer": "pc_gamer"}).collect()
+    }
+    assert got == {"p1": "pc_gamer", "p2": "en_x"}
