@@ -11,12 +11,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from emporium.jobs.warehouse import default_warehouse
 from emporium.plans import quarantine
 from emporium.session import warehouse_dir
-from emporium.sources.catalog import create_layers
+from emporium.sources.catalog import create_layers, register_table
 from emporium.sources.raw import RAW_SCHEMAS, read_raw
 from emporium.streaming.daily_revenue import stream_daily_revenue
 from emporium.streaming.ingest import ingest_orders
@@ -29,10 +28,13 @@ def _run_folder(spark: SparkSession, job: str) -> str:
 
 
 def orders_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream raw orders into ``bronze.orders_stream``, each distinct row once."""
     run = _run_folder(spark, "orders_stream_ingest")
     q = ingest_orders(spark, source_dir, f"{run}/bronze_orders", f"{run}/checkpoint", file_glob="raw_orders.parquet")
     run_until_caught_up(q)
-    return spark.read.schema(RAW_SCHEMAS["raw_orders"]).parquet(f"{run}/bronze_orders")
+    wh = default_warehouse(spark)
+    create_layers(wh)
+    return register_table(spark, wh.name("bronze", "orders_stream"), f"{run}/bronze_orders")
 
 
 def items_stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -49,10 +51,12 @@ def incremental_orders_upsert(spark: SparkSession, source_dir: str) -> DataFrame
     table = KeyedSnapshots(spark, f"{run}/current_orders")
     q = upsert_orders(spark, source_dir, table, f"{run}/checkpoint", file_glob="raw_orders.parquet")
     run_until_caught_up(q)
-    current = table.current()
-    if current is None:
+    versions = table.versions()
+    if not versions:
         return spark.createDataFrame([], RAW_SCHEMAS["raw_orders"])
-    return current
+    wh = default_warehouse(spark)
+    create_layers(wh)
+    return register_table(spark, wh.name("bronze", "current_orders"), f"{table.path}/v={versions[-1]}")
 
 
 def quarantine_bad_rows(spark: SparkSession, source_dir: str) -> DataFrame:

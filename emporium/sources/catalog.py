@@ -64,6 +64,18 @@ def replace_table(df: DataFrame, name: str, location: str) -> int:
     return int(obs.get["rows"])
 
 
+def register_table(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """Point catalog table ``name`` at the Parquet folder ``location`` (data is not copied).
+
+    Streaming sink folders keep a commit log; reads through the table see only
+    committed files.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    escaped = location.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{escaped}'")
+    return spark.table(name)
+
+
 def replace_table_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
     """Replace a database table's schema and rows over JDBC, for a database target."""
     df.write.jdbc(url=url, table=table, mode="overwrite", properties=properties or {})
