@@ -24,6 +24,33 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, **conf: s
     return builder.getOrCreate()
 
 
+def scale_settings(input_bytes: int, executor_cores: int, executors: int) -> dict[str, str]:
+    """Settings for a cluster run over ``input_bytes`` of raw feeds.
+
+    The initial shuffle partition count aims at about 256 MiB per partition of
+    the largest shuffle (the order-line consolidation moves roughly a third of
+    the input after column pruning), and never below two tasks per core.
+    Adaptive execution then coalesces small partitions and splits skewed
+    ones; scan splits stay at 256 MiB so a task's input fits in its memory.
+    """
+    target = 256 * 1024 * 1024
+    largest_shuffle = input_bytes // 3
+    partitions = max(2 * executor_cores * executors, largest_shuffle // target)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * target),
+        "spark.sql.shuffle.partitions": str(int(partitions)),
+        "spark.sql.files.maxPartitionBytes": str(target),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The folder ``checkpoint()`` writes to.
 
