@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the jobs: DuckDB statements that state what a job returns.
+"""Expected results kept beside the jobs: DuckDB statements that state what a job returns.
 
 Each ``<job>.sql`` file in this folder reads the raw feeds as views named
 after them (``raw_orders``, ``raw_order_items``, ...).  Tests run the job and
@@ -12,9 +12,9 @@ from pathlib import Path
 _HERE = Path(__file__).resolve().parent
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (_HERE / f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reference_names() -> list[str]:
+def expected_names() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql"))

@@ -1,4 +1,4 @@
-"""Joins against reference lookups whose size is checked before broadcasting."""
+"""Joins against lookup tables whose size is checked before broadcasting."""
 
 from __future__ import annotations
 

@@ -109,7 +109,7 @@ def translate_categories(
 
     Source names compare exactly.  ``overrides`` maps source names to English
     names that take precedence over the lookup (for categories the lookup
-    lacks).  The lookup is a small reference list, so it is broadcast after
+    lacks).  The lookup is a small fixed list, so it is broadcast after
     its size is checked.
     """
     names = lookup.select(

@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with DuckDB reference SQL over the same parquet files."""
+"""Helpers to compare a Spark result with DuckDB statements over the same parquet files."""
 
 from __future__ import annotations
 

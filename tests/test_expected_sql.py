@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the rows DuckDB computes from the same files."""
+"""Every job with an expected-result statement returns exactly the rows DuckDB computes from the same files."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pkgutil
 import pytest
 
 import emporium.jobs
-from emporium.jobs.reference import reference_names, reference_sql
+from emporium.jobs.expected import expected_names, expected_sql
 from tests.compare import assert_same_rows, data_dir
 
 
@@ -22,8 +22,8 @@ def _job(name: str):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", reference_names())
-def test_job_matches_reference_sql(spark, name, folder):
+@pytest.mark.parametrize("name", expected_names())
+def test_job_matches_expected_sql(spark, name, folder):
     source = data_dir(folder)
     df = _job(name)(spark, source)
-    assert_same_rows(df, source, reference_sql(name))
+    assert_same_rows(df, source, expected_sql(name))
