@@ -49,19 +49,6 @@ BRONZE_NAMES = {
 
 SILVER_ORDER = ("customer", "orders", "products", "sellers", "order_items", "orders_payments")
 
-AUDIT_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("loaded", T.BooleanType()),
-        T.StructField("rows_loaded", T.LongType()),
-        T.StructField("columns_loaded", T.IntegerType()),
-        T.StructField("error", T.StringType()),
-        T.StructField("finished_at", T.TimestampNTZType()),
-        T.StructField("duration_seconds", T.DoubleType()),
-    ]
-)
-
-
 class ValidationFailed(RuntimeError):
     """Raised by a ``fail``-mode silver refresh when any rule has violations."""
 

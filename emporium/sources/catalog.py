@@ -48,7 +48,7 @@ def create_layers(wh: Warehouse, reset: bool = False, silver_schemas: dict[str,
         for table, schema in (silver_schemas or {}).items():
             spark.sql(f"DROP TABLE IF EXISTS {wh.name('silver', table)}")
             replace_table(spark.createDataFrame([], schema), wh.name("silver", table), wh.location("silver", table))
-    return spark.sql(f"SHOW SCHEMAS").where(
+    return spark.sql("SHOW SCHEMAS").where(
         F.col("namespace").isin(wh.bronze, wh.silver, wh.gold)
     )
 
@@ -97,7 +97,11 @@ LOAD_LOG_SCHEMA = T.StructType(
 
 @dataclass
 class Stopwatch:
+    """Measures a block: ``elapsed`` seconds and the wall-clock ``finished_at``."""
+
     started: float = 0.0
+    elapsed: float = 0.0
+    finished_at: dt.datetime | None = None
 
     def __enter__(self) -> Stopwatch:
         self.started = time.perf_counter()

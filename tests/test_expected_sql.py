@@ -27,3 +27,18 @@ def test_job_matches_expected_sql(spark, name, folder):
     source = data_dir(folder)
     df = _job(name)(spark, source)
     assert_same_rows(df, source, expected_sql(name))
+
+
+@pytest.mark.parametrize("name", ["consolidate_order_items", "clean_payments"])
+def test_surrogate_keys_match_across_many_partitions(spark, name):
+    source = data_dir("sf0.01")
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = _job(name)(spark, source)
+        assert df.rdd.getNumPartitions() > 1
+        assert_same_rows(df, source, expected_sql(name))
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
