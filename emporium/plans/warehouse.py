@@ -201,6 +201,16 @@ def silver_schemas(spark: SparkSession) -> dict[str, T.StructType]:
     }
 
 
+def create_warehouse_layers(wh: Warehouse, reset: bool = False) -> DataFrame:
+    """Create the layer schemas; with ``reset``, drop and recreate the six silver tables empty."""
+    return create_layers(wh, reset=reset, silver_schemas=silver_schemas(wh.spark) if reset else None)
+
+
+def load_audit(wh: Warehouse) -> DataFrame:
+    """The load log: one row per bronze source load, per silver table and per silver layer run."""
+    return wh.table("bronze", "load_log")
+
+
 def refresh_warehouse(wh: Warehouse, sources: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
     """Create layers, load bronze, refresh silver (report mode), publish gold; return order facts."""
     create_layers(wh)

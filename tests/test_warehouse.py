@@ -73,3 +73,20 @@ def test_gold_views_follow_silver_and_refresh_is_repeatable(spark):
     assert _rows(spark.table(wh.name("gold", "fact_orders"))) != facts
     log = spark.table(wh.name("bronze", "load_log"))
     assert log.where("layer = 'bronze'").count() == 27
+
+
+def test_reset_recreates_empty_silver_tables_and_audit_records_layers(spark):
+    wh = _wh(spark, "reset")
+    W.refresh_warehouse(wh, W.parquet_sources(spark, data_dir("sf0.001")))
+    before = {t: spark.table(wh.name("silver", t)).schema for t in W.SILVER_ORDER}
+    listing = {r["namespace"] for r in W.create_warehouse_layers(wh, reset=True).collect()}
+    assert listing == {wh.bronze, wh.silver, wh.gold}
+    for t in W.SILVER_ORDER:
+        table = spark.table(wh.name("silver", t))
+        assert table.count() == 0
+        assert [f.name for f in table.schema] == [f.name for f in before[t]]
+    assert spark.table(wh.name("gold", "fact_orders")).count() == 0
+    audit = W.load_audit(wh)
+    layers = {(r["layer"], r["table_name"]) for r in audit.collect()}
+    assert ("silver", "*") in layers and ("bronze", "orders") in layers
+    assert {("silver", t) for t in W.SILVER_ORDER} <= layers
