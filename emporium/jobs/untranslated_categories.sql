@@ -1,4 +1,7 @@
--- Distinct categories without an English name.
+-- Distinct categories that no lookup row translates.
 SELECT DISTINCT p.product_category_name
-FROM raw_products p LEFT JOIN raw_category_names c ON p.product_category_name = c.product_category_name
-WHERE c.product_category_name_english IS NULL AND p.product_category_name IS NOT NULL
+FROM raw_products p
+WHERE p.product_category_name IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM raw_category_names c
+                  WHERE c.product_category_name = p.product_category_name
+                    AND c.product_category_name_english IS NOT NULL)

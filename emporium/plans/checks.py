@@ -222,14 +222,19 @@ def categories_not_in_english(products: DataFrame, lookup: DataFrame) -> DataFra
 
 
 def untranslated_products(products: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Product rows with a category but no English name: category and a NULL ``english_name``."""
-    joined = products.join(
-        _names(lookup), F.col("product_category_name") == F.col("__source_name"), "left"
-    )
-    return joined.where(F.col("__english").isNull() & F.col("product_category_name").isNotNull()).select(
-        "product_category_name", F.col("__english").alias("english_name")
+    """Product rows with a category that no lookup row translates: category and a NULL ``english_name``.
+
+    One row per product row: an anti join against the lookup rows that carry
+    an English name, so a lookup row whose English name is NULL does not
+    count as a translation.
+    """
+    translating = _names(lookup.where(F.col("product_category_name_english").isNotNull()))
+    untranslated = products.where(F.col("product_category_name").isNotNull()).join(
+        translating, F.col("product_category_name") == F.col("__source_name"), "left_anti"
     )
+    return untranslated.select("product_category_name", F.lit(None).cast("string").alias("english_name"))
 
 
 def untranslated_categories(products: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Distinct non-NULL categories that no lookup row translates."""
     return untranslated_products(products, lookup).select("product_category_name").distinct()

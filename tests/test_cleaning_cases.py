@@ -278,3 +278,14 @@ def test_category_overrides_take_precedence(spark):
         for r in silver.clean_products(products, lookup, {"pc_gamer": "pc_gamer"}).collect()
     }
     assert got == {"p1": "pc_gamer", "p2": "en_x"}
+
+
+def test_untranslated_checks_ignore_lookup_rows_without_english(spark):
+    lookup = spark.createDataFrame([("a", "en_a"), ("n", None)], RAW_SCHEMAS["raw_category_names"])
+    products = spark.createDataFrame(
+        [(f"p{i}", c, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0) for i, c in enumerate(["a", "n", "n", "z", None])],
+        RAW_SCHEMAS["raw_products"],
+    )
+    rows = sorted(tuple(r) for r in checks.untranslated_products(products, lookup).collect())
+    assert rows == [("n", None), ("n", None), ("z", None)]
+    assert sorted(r[0] for r in checks.untranslated_categories(products, lookup).collect()) == ["n", "z"]
