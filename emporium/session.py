@@ -18,6 +18,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, **conf: s
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
@@ -32,6 +33,8 @@ def scale_settings(input_bytes: int, executor_cores: int, executors: int) -> dic
     the input after column pruning), and never below two tasks per core.
     Adaptive execution then coalesces small partitions and splits skewed
     ones; scan splits stay at 256 MiB so a task's input fits in its memory.
+    Checkpoints written for surrogate keys are removed once their frames are
+    no longer referenced.
     """
     target = 256 * 1024 * 1024
     largest_shuffle = input_bytes // 3
@@ -45,6 +48,7 @@ def scale_settings(input_bytes: int, executor_cores: int, executors: int) -> dic
         "spark.sql.shuffle.partitions": str(int(partitions)),
         "spark.sql.files.maxPartitionBytes": str(target),
         "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
