@@ -102,10 +102,29 @@ class SilverFrames:
         )
 
 
-def primary_key_violations(s: SilverFrames) -> DataFrame:
-    """Per silver table, key values that are NULL or held by several rows."""
+def key_counts(s: SilverFrames) -> dict[str, DataFrame]:
+    """Rows per natural key value of each keyed silver table.
+
+    The primary-key rule filters these counts and the foreign-key rules use
+    their keys as the parent side, already one row per key.
+    """
     frames = {"customer": s.customer, "orders": s.orders, "products": s.products, "sellers": s.sellers}
-    parts = [C.primary_key_violations(frames[t], key, t) for t, key in NATURAL_KEYS]
+    return {
+        t: frames[t].groupBy(key).agg(F.count(F.lit(1)).alias("row_count")) for t, key in NATURAL_KEYS
+    }
+
+
+def primary_key_violations(s: SilverFrames, counts: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Per silver table, key values that are NULL or held by several rows."""
+    counts = counts or key_counts(s)
+    parts = []
+    for t, key in NATURAL_KEYS:
+        bad = counts[t].where(F.col(key).isNull() | (F.col("row_count") > 1))
+        parts.append(
+            bad.select(
+                F.lit(t).alias("table_name"), F.col(key).cast("string").alias("key_value"), "row_count"
+            )
+        )
     return _union(parts)
 
 
@@ -114,15 +133,17 @@ def unique_customer_violations(customer: DataFrame) -> DataFrame:
     return C.key_violations(customer, "customer_unique_id")
 
 
-def foreign_key_violations(s: SilverFrames) -> DataFrame:
+def foreign_key_violations(s: SilverFrames, counts: dict[str, DataFrame] | None = None) -> DataFrame:
     """Child rows whose non-NULL reference has no parent row in silver."""
+    counts = counts or key_counts(s)
+    customers, orders, sellers = counts["customer"], counts["orders"], counts["sellers"]
     return _union(
         [
-            C.foreign_key_violations(s.orders, s.customer, "customer_id", "customer_id", "orders.customer_id"),
-            C.foreign_key_violations(s.order_lines, s.orders, "order_id", "order_id", "order_items.order_id"),
-            C.foreign_key_violations(s.order_lines, s.sellers, "seller_id", "seller_id", "order_items.seller_id"),
+            C.foreign_key_violations(s.orders, customers, "customer_id", "customer_id", "orders.customer_id"),
+            C.foreign_key_violations(s.order_lines, orders, "order_id", "order_id", "order_items.order_id"),
+            C.foreign_key_violations(s.order_lines, sellers, "seller_id", "seller_id", "order_items.seller_id"),
             C.foreign_key_violations(
-                s.orders_payments, s.orders, "order_id", "order_id", "orders_payments.order_id"
+                s.orders_payments, orders, "order_id", "order_id", "orders_payments.order_id"
             ),
         ]
     )
@@ -260,12 +281,13 @@ def validation_summary(feeds: RawFeeds, s: SilverFrames | None = None) -> DataFr
     """Violations per silver table and rule; all 36 combinations appear, 0 where none."""
     s = s or SilverFrames.from_raw(feeds, keyed_payments=False)
     spark: SparkSession = s.customer.sparkSession
+    keys = key_counts(s)
     counts = _union(
         [
-            _count_by_table(primary_key_violations(s), "primary_key", "table_name"),
+            _count_by_table(primary_key_violations(s, keys), "primary_key", "table_name"),
             _count_by_table(unique_customer_violations(s.customer), "unique", F.lit("customer")),
             _count_by_table(
-                foreign_key_violations(s), "foreign_key", F.split(F.col("relation"), r"\.").getItem(0)
+                foreign_key_violations(s, keys), "foreign_key", F.split(F.col("relation"), r"\.").getItem(0)
             ),
             _count_by_table(domain_violations(s.orders, s.orders_payments), "domain", "table_name"),
             _count_by_table(installment_violations(s.orders_payments), "check", F.lit("orders_payments")),
