@@ -12,12 +12,18 @@ from emporium.sources.raw import RawTables
 
 
 def _lines(raw: RawTables) -> DataFrame:
+    """Consolidated order lines, for reports that count lines."""
     return silver.consolidate_lines(raw.order_items)
 
 
+def _units(raw: RawTables) -> DataFrame:
+    """Unit rows as lines of quantity 1: same sums and distinct counts, no consolidation shuffle."""
+    return silver.unit_lines(raw.order_items)
+
+
 def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = RawTables(spark, source_dir)
-    facts = gold.fact_orders(silver.clean_orders(raw.orders), _lines(raw))
+    facts = gold.fact_orders(silver.clean_orders(raw.orders), _units(raw))
     return A.monthly_revenue(facts)
 
 
@@ -28,16 +34,16 @@ def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def seller_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.seller_performance(_lines(RawTables(spark, source_dir)))
+    return A.seller_performance(_units(RawTables(spark, source_dir)))
 
 
 def top_sellers_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.top_sellers_by_revenue(_lines(RawTables(spark, source_dir)))
+    return A.top_sellers_by_revenue(_units(RawTables(spark, source_dir)))
 
 
 def top_sellers_per_state(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = RawTables(spark, source_dir)
-    return A.top_sellers_per_state(_lines(raw), silver.clean_sellers(raw.sellers))
+    return A.top_sellers_per_state(_units(raw), silver.clean_sellers(raw.sellers))
 
 
 def delivery_delay_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,13 +61,13 @@ def repeat_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_basket_size(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.order_basket_size(_lines(RawTables(spark, source_dir)))
+    return A.order_basket_size(_units(RawTables(spark, source_dir)))
 
 
 def state_freight_flows(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = RawTables(spark, source_dir)
     return A.state_freight_flows(
-        _lines(raw),
+        _units(raw),
         silver.clean_orders(raw.orders),
         silver.clean_customers(raw.customers),
         silver.clean_sellers(raw.sellers),
@@ -88,7 +94,7 @@ def approx_distinct_buyers_by_state(spark: SparkSession, source_dir: str) -> Dat
 
 
 def approx_distinct_products_per_seller(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sketches.approx_distinct(_lines(RawTables(spark, source_dir)), ["seller_id"], "product_id", "products")
+    return sketches.approx_distinct(_units(RawTables(spark, source_dir)), ["seller_id"], "product_id", "products")
 
 
 def approx_delivery_days_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -105,4 +111,4 @@ def approx_delivery_days_quantiles(spark: SparkSession, source_dir: str) -> Data
 
 def heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products holding at least 0.5% of all units sold."""
-    return sketches.heavy_hitters(_lines(RawTables(spark, source_dir)), "product_id", "quantity", 0.005, "units")
+    return sketches.heavy_hitters(_units(RawTables(spark, source_dir)), "product_id", "quantity", 0.005, "units")

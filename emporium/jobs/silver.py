@@ -42,9 +42,9 @@ def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order facts; the lines need no surrogate key, so the unkeyed consolidation feeds them."""
+    """Order facts.  Line totals per order are sums, so unit rows feed them without consolidating."""
     raw = RawTables(spark, source_dir)
-    return gold.fact_orders(silver.clean_orders(raw.orders), silver.consolidate_lines(raw.order_items))
+    return gold.fact_orders(silver.clean_orders(raw.orders), silver.unit_lines(raw.order_items))
 
 
 def fact_order_items(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -185,6 +185,32 @@ def consolidate_lines(items: DataFrame) -> DataFrame:
     )
 
 
+def unit_lines(items: DataFrame) -> DataFrame:
+    """Each raw unit row as a line of quantity 1, with the columns of ``consolidate_lines``.
+
+    Consolidation only groups unit rows, so any report that sums quantity,
+    goods value or freight, or counts distinct orders, products or sellers,
+    is the same over these rows as over consolidated lines, and skips the
+    consolidation shuffle.  Reports that count lines need the real thing.
+    """
+    price = to_money("price")
+    freight = to_money("freight_value")
+    return items.select(
+        "order_id",
+        F.lit(None).cast("int").alias("order_item_id"),
+        "product_id",
+        "seller_id",
+        to_time(items.schema["shipping_limit_date"].dataType, "shipping_limit_date").alias(
+            "shipping_limit_date"
+        ),
+        price.alias("price"),
+        freight.alias("freight_value"),
+        to_total(freight).alias("total_freight_value"),
+        F.lit(1).alias("quantity"),
+        to_total(price).alias("total_price"),
+    )
+
+
 # Columns whose order numbers the silver lines.
 _LINE_ORDER = (
     "order_id",
