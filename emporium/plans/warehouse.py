@@ -31,7 +31,7 @@ from emporium.sources.catalog import (
     create_layers,
     replace_table,
 )
-from emporium.sources.csv import trim_headers
+from emporium.sources.csv import csv_scan, trim_headers
 from emporium.sources.raw import RAW_SCHEMAS
 
 # Bronze table name for each raw source.
@@ -62,6 +62,23 @@ def parquet_sources(spark: SparkSession, source_dir: str) -> dict[str, Callable[
     }
 
 
+def csv_sources(
+    spark: SparkSession, source_dir: str, file_name: str = "{name}.csv", multi_line: bool = True
+) -> dict[str, Callable[[], DataFrame]]:
+    """Readers for the nine raw sources exported as header CSV files or folders.
+
+    ``file_name`` is the path of each export under ``source_dir``, with
+    ``{name}`` standing for the raw table name.
+    """
+    base = source_dir.rstrip("/")
+    return {
+        BRONZE_NAMES[name]: (
+            lambda n=name: csv_scan(spark, f"{base}/{file_name.format(name=n)}", RAW_SCHEMAS[n], multi_line)
+        )
+        for name in RAW_SCHEMAS
+    }
+
+
 # Tables written at the same time.  Each write is its own Spark job; running a
 # few together keeps the executors busy while small tables finish.
 PARALLEL_WRITES = 4

@@ -90,3 +90,26 @@ def test_reset_recreates_empty_silver_tables_and_audit_records_layers(spark):
     layers = {(r["layer"], r["table_name"]) for r in audit.collect()}
     assert ("silver", "*") in layers and ("bronze", "orders") in layers
     assert {("silver", t) for t in W.SILVER_ORDER} <= layers
+
+
+def test_csv_exports_reach_gold_twice_with_the_same_result(spark):
+    from emporium.sources.raw import RAW_SCHEMAS, read_raw
+
+    exports = tempfile.mkdtemp(prefix="emporium-exports-")
+    for name in RAW_SCHEMAS:
+        df = read_raw(spark, data_dir("sf0.001"), name)
+        (
+            df.toDF(*[f" {c} " for c in df.columns])
+            .write.option("header", True)
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(f"{exports}/{name}.csv")
+        )
+    wh = _wh(spark, "csv")
+    first = _rows(W.refresh_warehouse(wh, W.csv_sources(spark, exports)))
+    audit = {r["table_name"]: r["rows_loaded"] for r in W.load_audit(wh).where("layer = 'bronze'").collect()}
+    for name, bronze in W.BRONZE_NAMES.items():
+        assert audit[bronze] == read_raw(spark, data_dir("sf0.001"), name).count()
+    second = _rows(W.refresh_warehouse(wh, W.csv_sources(spark, exports)))
+    assert first == second and len(first) > 0
