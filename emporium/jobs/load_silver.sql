@@ -110,9 +110,14 @@ counts AS (
   UNION ALL SELECT table_name, 'type', sum(row_count) FROM typ GROUP BY table_name
 ),
 grid AS (
-  SELECT t.table_name, r.rule
-  FROM (VALUES ('customer'), ('orders'), ('products'), ('sellers'), ('order_items'), ('orders_payments')) t(table_name)
-  CROSS JOIN (VALUES ('primary_key'), ('unique'), ('foreign_key'), ('domain'), ('check'), ('type')) r(rule)
+  SELECT * FROM (VALUES
+    ('customer', 'primary_key'), ('customer', 'unique'), ('customer', 'foreign_key'), ('customer', 'domain'), ('customer', 'check'), ('customer', 'type'),
+    ('orders', 'primary_key'), ('orders', 'unique'), ('orders', 'foreign_key'), ('orders', 'domain'), ('orders', 'check'), ('orders', 'type'),
+    ('products', 'primary_key'), ('products', 'unique'), ('products', 'foreign_key'), ('products', 'domain'), ('products', 'check'), ('products', 'type'),
+    ('sellers', 'primary_key'), ('sellers', 'unique'), ('sellers', 'foreign_key'), ('sellers', 'domain'), ('sellers', 'check'), ('sellers', 'type'),
+    ('order_items', 'primary_key'), ('order_items', 'unique'), ('order_items', 'foreign_key'), ('order_items', 'domain'), ('order_items', 'check'), ('order_items', 'type'),
+    ('orders_payments', 'primary_key'), ('orders_payments', 'unique'), ('orders_payments', 'foreign_key'), ('orders_payments', 'domain'), ('orders_payments', 'check'), ('orders_payments', 'type')
+  ) g(table_name, rule)
 ),
 per_rule AS (
   SELECT g.table_name, g.rule, coalesce(sum(c.n), 0) AS violations
