@@ -62,7 +62,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     is used as it is.  Only a local session without the setting gets a fresh
     folder of its own, since its executors share the driver's disk.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a Spark Connect client has no SparkContext; the server owns the setting
+        return spark.conf.get("spark.checkpoint.dir", "")
     current = sc.getCheckpointDir()
     if current:
         return current
