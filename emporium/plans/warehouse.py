@@ -80,8 +80,9 @@ def csv_sources(
 
 
 # Tables written at the same time.  Each write is its own Spark job; running a
-# few together keeps the executors busy while small tables finish.
-PARALLEL_WRITES = 4
+# few together keeps the executors busy while small tables finish; on a
+# cluster each is still one job over all executors.
+PARALLEL_WRITES = 8
 
 
 def _load_one(wh: Warehouse, table: str, read: Callable[[], DataFrame]) -> tuple:
