@@ -82,6 +82,29 @@ class KeyedSnapshots:
         merged.write.mode("overwrite").parquet(f"{self.path}/v={batch}")
 
 
+def upsert_files(
+    spark: SparkSession, source_folder: str, table: KeyedSnapshots, batch: int, file_glob: str = "*.parquet"
+) -> DataFrame:
+    """Merge every file of ``source_folder`` into ``table`` as one batch; returns the new snapshot.
+
+    Arrival order within the batch is file modification time, then path, then
+    row position, as in the stream.
+    """
+    rows = (
+        spark.read.schema(RAW_SCHEMAS["raw_orders"])
+        .option("pathGlobFilter", file_glob)
+        .parquet(source_folder)
+        .select(
+            *ORDER_COLUMNS,
+            F.col("_metadata.file_modification_time").alias("_file_time"),
+            F.col("_metadata.file_path").alias("_file_path"),
+            F.col("_metadata.row_index").alias("_row_index"),
+        )
+    )
+    table.merge(rows, batch)
+    return table.current()
+
+
 def upsert_orders(
     spark: SparkSession,
     source_folder: str,

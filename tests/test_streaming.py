@@ -14,7 +14,7 @@ from emporium.sources.raw import RAW_SCHEMAS
 from emporium.streaming.daily_revenue import stream_daily_revenue
 from emporium.streaming.ingest import ingest_orders
 from emporium.streaming.sources import run_until_caught_up
-from emporium.streaming.upsert import KeyedSnapshots, upsert_orders
+from emporium.streaming.upsert import KeyedSnapshots, upsert_files, upsert_orders
 
 ORDER_FIELDS = RAW_SCHEMAS["raw_orders"].fieldNames()
 ITEM_FIELDS = RAW_SCHEMAS["raw_order_items"].fieldNames()
@@ -104,6 +104,18 @@ def test_upsert_last_version_wins_whatever_the_batches(spark):
         assert _sorted(got) == _brute_force_latest(), per_trigger
 
 
+def test_one_batch_upsert_equals_the_stream(spark):
+    work = tempfile.mkdtemp(prefix="emporium-upsert-batch-")
+    src = f"{work}/src"
+    os.makedirs(src)
+    _land(src, ORDER_FILES, ORDER_FIELDS, RAW_SCHEMAS["raw_orders"], "orders", 0, 3)
+    table = KeyedSnapshots(spark, f"{work}/current")
+    got = [tuple(r) for r in upsert_files(spark, src, table, batch=0).collect()]
+    assert _sorted(got) == _brute_force_latest()
+    again = [tuple(r) for r in upsert_files(spark, src, table, batch=1).collect()]
+    assert _sorted(again) == _brute_force_latest()
+
+
 # Invented item rows: repeats, a late row for an early day, NULL and invalid times.
 ITEM_FILES = [
     [
