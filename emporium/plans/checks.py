@@ -27,11 +27,6 @@ def _parsed(orders: DataFrame, name: str):
     return to_time(orders.schema[name].dataType, F.col(name))
 
 
-def _raw_where(orders: DataFrame, cond) -> DataFrame:
-    """Whole raw rows where ``cond`` (over parsed times) holds."""
-    return orders.where(cond)
-
-
 # ---- orders -----------------------------------------------------------------
 
 
