@@ -51,3 +51,10 @@ def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = default_warehouse(spark)
     return W.refresh_warehouse(wh, W.parquet_sources(spark, source_dir))
+
+
+def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the warehouse, then return the newest load record of each layer and table."""
+    wh = default_warehouse(spark)
+    W.refresh_warehouse(wh, W.parquet_sources(spark, source_dir))
+    return W.latest_loads(wh)

@@ -18,7 +18,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -229,6 +229,17 @@ def load_audit(wh: Warehouse) -> DataFrame:
     return wh.table("bronze", "load_log")
 
 
+def latest_loads(wh: Warehouse) -> DataFrame:
+    """The newest load record of each layer and table, without the wall-clock columns."""
+    newest = Window.partitionBy("layer", "table_name").orderBy(F.col("finished_at").desc())
+    return (
+        load_audit(wh)
+        .withColumn("__n", F.row_number().over(newest))
+        .where(F.col("__n") == 1)
+        .select("layer", "table_name", "loaded", "rows_loaded", "columns_loaded", "error")
+    )
+
+
 def refresh_warehouse(wh: Warehouse, sources: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
     """Create layers, load bronze, refresh silver (report mode), publish gold; return order facts."""
     create_layers(wh)
