@@ -17,6 +17,9 @@ def file_stream(
 ) -> DataFrame:
     """Stream the Parquet files of ``folder`` matching ``file_glob``, oldest first.
 
+    By default each micro-batch takes every file that has arrived;
+    ``max_files_per_trigger`` caps a batch to bound its size.
+
     With ``with_arrival`` each row carries where it arrived: the file's
     modification time and path and its row position in the file.
     """

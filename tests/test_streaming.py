@@ -70,10 +70,10 @@ def test_ingest_keeps_each_distinct_row_once_across_restarts(spark):
     os.makedirs(src)
     schema = RAW_SCHEMAS["raw_orders"]
     _land(src, ORDER_FILES, ORDER_FIELDS, schema, "orders", 0, 2)
-    run_until_caught_up(ingest_orders(spark, src, out, ck))
+    run_until_caught_up(ingest_orders(spark, src, out, ck, max_files_per_trigger=1))
     _land(src, ORDER_FILES, ORDER_FIELDS, schema, "orders", 2, 3)
-    run_until_caught_up(ingest_orders(spark, src, out, ck))
-    run_until_caught_up(ingest_orders(spark, src, out, ck))
+    run_until_caught_up(ingest_orders(spark, src, out, ck, max_files_per_trigger=1))
+    run_until_caught_up(ingest_orders(spark, src, out, ck, max_files_per_trigger=1))
     got = [tuple(r) for r in spark.read.schema(schema).parquet(out).collect()]
     expected = {r for f in ORDER_FILES for r in f}
     assert _sorted(got) == _sorted(expected)
@@ -141,9 +141,9 @@ def test_daily_revenue_counts_every_row_once_across_restarts(spark):
     os.makedirs(src)
     schema = RAW_SCHEMAS["raw_order_items"]
     _land(src, ITEM_FILES, ITEM_FIELDS, schema, "items", 0, 2)
-    run_until_caught_up(stream_daily_revenue(spark, src, out, ck))
+    run_until_caught_up(stream_daily_revenue(spark, src, out, ck, max_files_per_trigger=1))
     _land(src, ITEM_FILES, ITEM_FIELDS, schema, "items", 2, 3)
-    run_until_caught_up(stream_daily_revenue(spark, src, out, ck))
+    run_until_caught_up(stream_daily_revenue(spark, src, out, ck, max_files_per_trigger=1))
     got = {str(r["ship_date"]): (r["units"], r["revenue"], r["freight"]) for r in spark.read.parquet(out).collect()}
 
     def money(v):
