@@ -72,3 +72,103 @@ def test_parse_time_accepts_exactly_valid_calendar_times(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "t string")
     for r in df.select("t", parse_time("t").alias("p")).collect():
         assert r["p"] == brute_parse(r["t"]), r
+
+
+STATUSES = ["delivered", "Delivered ", "created", "CREATED", "canceled", "shipped", "lost", None, ""]
+TIMES = [
+    None,
+    "",
+    "2022-01-01 10:00:00",
+    "2022-01-01 09:00:00",
+    "2022-01-02 08:30:00",
+    "2021-12-31 23:59:59",
+    "2022-01-05 00:00:00",
+    "2022-02-30 10:00:00",
+    "13/05/2022 10:22",
+]
+
+
+def _status_is(status, name):
+    return status is not None and status.rstrip(" ").lower() == name
+
+
+def brute_clean_order(row):
+    oid, cid, status, pu, ap, ca, re_, es = row[:3] + tuple(brute_parse(t) for t in row[3:])
+    if ap is None and (status is None or _status_is(status, "created")):
+        return None
+    delivered = _status_is(status, "delivered")
+    approved = pu if ap is None and delivered else ap
+    if ca is not None and pu is not None and ca < pu:
+        carrier = pu + dt.timedelta(hours=1)
+    else:
+        carrier = ca if ca is not None else (re_ if re_ is not None else es)
+    received = es if re_ is None and delivered else re_
+    days = None if es is None or pu is None else (es.date() - pu.date()).days
+    return (oid, cid, status, pu, approved, carrier, received, es, days)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["o1", "o2", None]),
+            st.sampled_from(["c1", None]),
+            st.sampled_from(STATUSES),
+            *[st.sampled_from(TIMES) for _ in range(5)],
+        ),
+        min_size=1,
+        max_size=40,
+    )
+)
+def test_clean_orders_matches_the_rules(spark, rows):
+    from emporium.plans.silver import clean_orders
+    from emporium.sources.raw import RAW_SCHEMAS
+
+    df = spark.createDataFrame(rows, RAW_SCHEMAS["raw_orders"])
+    got = sorted(map(repr, (tuple(r) for r in clean_orders(df).collect())))
+    expected = sorted(map(repr, (r for r in map(brute_clean_order, rows) if r is not None)))
+    assert got == expected
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["o1", "o2", None]),
+            st.integers(1, 3),
+            st.sampled_from(["p1", None]),
+            st.sampled_from(["s1", "s2"]),
+            st.sampled_from(["2022-01-01 10:00:00", None, "bad"]),
+            st.sampled_from([19.9, 0.0, None, 18.299999999999997]),
+            st.sampled_from([5.1, 5.11, None, -1.0]),
+        ),
+        min_size=1,
+        max_size=40,
+    )
+)
+def test_consolidated_lines_sum_to_the_unit_rows(spark, rows):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from emporium.plans.silver import consolidate_lines
+    from emporium.sources.raw import RAW_SCHEMAS
+
+    def money(v):
+        return None if v is None else Decimal(repr(v)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+    groups = {}
+    for o, _, p, s, t, price, freight in rows:
+        key = (o, p, s, brute_parse(t), price, freight)
+        groups[key] = groups.get(key, 0) + 1
+    expected = sorted(
+        repr((o, p, s, t, money(price), money(freight), q,
+              None if price is None else money(price) * q,
+              None if freight is None else money(freight) * q))
+        for (o, p, s, t, price, freight), q in groups.items()
+    )
+    df = spark.createDataFrame(rows, RAW_SCHEMAS["raw_order_items"])
+    got = sorted(
+        repr((r["order_id"], r["product_id"], r["seller_id"], r["shipping_limit_date"], r["price"],
+              r["freight_value"], r["quantity"], r["total_price"], r["total_freight_value"]))
+        for r in consolidate_lines(df).collect()
+    )
+    assert got == expected
