@@ -14,9 +14,6 @@ from pyspark.sql import types as T
 MONEY = T.DecimalType(10, 2)
 TOTAL = T.DecimalType(18, 2)
 
-# A DECIMAL(10,2) holds absolute values below this bound.
-MONEY_LIMIT = 100_000_000
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -10,10 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporium.functions.text import normalised
+from emporium.functions.text import normalised, text_length
+from emporium.functions.times import parse_time
 
 
 def key_violations(df: DataFrame, key: str, count_name: str = "row_count") -> DataFrame:
@@ -87,3 +90,41 @@ def count_rule_failures(df: DataFrame, rules: Sequence[tuple[str, str, Column]])
         ]
     )
     return counts.select(F.inline(rows)).where(F.col("row_count") > 0)
+
+
+INT_MIN, INT_MAX = -(2**31), 2**31 - 1
+
+
+def does_not_fit(column: str, declared: str) -> Column:
+    """Predicate: the raw value of ``column`` would not fit the declared SQL type.
+
+    ``varchar(n)`` / ``char(n)``: longer than n code points after trailing
+    spaces are removed.  ``decimal(p,s)``: absolute value of 10^(p-s) or more.
+    ``int``: outside the 32-bit range.  ``datetime``: set but not a valid
+    ``yyyy-MM-dd HH:mm:ss`` time.  NULL always fits.
+    """
+    c = F.col(column)
+    kind = declared.strip().lower()
+    text = re.fullmatch(r"n?(?:var)?char\((\d+)\)", kind)
+    if text:
+        return text_length(column) > int(text.group(1))
+    dec = re.fullmatch(r"decimal\((\d+),\s*(\d+)\)", kind)
+    if dec:
+        return F.abs(c) >= F.lit(10 ** (int(dec.group(1)) - int(dec.group(2))))
+    if kind == "int":
+        return (c >= F.lit(INT_MAX + 1)) | (c <= F.lit(INT_MIN - 1))
+    if kind in ("datetime", "datetime2", "timestamp"):
+        return c.isNotNull() & parse_time(c).isNull()
+    raise ValueError(f"no fit rule for declared type {declared!r}")
+
+
+def type_violations(df: DataFrame, contract: Sequence[tuple[str, str, str]], table_name: str) -> DataFrame:
+    """Count raw values of ``df`` that would not fit their declared column types, in one scan.
+
+    ``contract`` holds ``(column, declared type, source column of df)``.
+    Returns ``table_name``, ``column_name``, ``row_count`` for columns with
+    at least one failing row.
+    """
+    return count_rule_failures(
+        df, [(table_name, column, does_not_fit(source, declared)) for column, declared, source in contract]
+    )

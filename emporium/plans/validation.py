@@ -12,9 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.functions.money import MONEY_LIMIT
-from emporium.functions.text import text_length
-from emporium.functions.times import parse_time
 from emporium.operators import constraints as C
 from emporium.plans import silver
 
@@ -46,8 +43,6 @@ NATURAL_KEYS = (
     ("sellers", "seller_id"),
 )
 
-INT_MIN, INT_MAX = -(2**31), 2**31 - 1
-
 
 @dataclass(frozen=True)
 class RawFeeds:
@@ -178,95 +173,73 @@ def installment_violations(payments: DataFrame) -> DataFrame:
     return bad.select("order_id", "payment_type", "payment_installments", "payment_value")
 
 
-def _longer(c: str, n: int) -> Column:
-    return text_length(c) > n
-
-
-def _too_large(c: str) -> Column:
-    return F.abs(F.col(c)) >= MONEY_LIMIT
-
-
-def _outside_int(c: str) -> Column:
-    x = F.col(c)
-    return (x >= F.lit(INT_MAX + 1)) | (x <= F.lit(INT_MIN - 1))
-
-
-def _bad_time(c: str) -> Column:
-    return F.col(c).isNotNull() & parse_time(c).isNull()
+# Declared silver column types: (silver column, declared type, raw column that feeds it).
+SILVER_TYPES = {
+    "customer": [
+        ("customer_id", "varchar(50)", "customer_id"),
+        ("customer_unique_id", "varchar(50)", "customer_unique_id"),
+        ("customer_zip_code_prefix", "varchar(255)", "customer_zip_code_prefix"),
+        ("customer_city", "varchar(100)", "customer_city"),
+        ("customer_state", "char(2)", "customer_state"),
+    ],
+    "orders": [
+        ("order_id", "varchar(50)", "order_id"),
+        ("customer_id", "varchar(50)", "customer_id"),
+        ("order_status", "varchar(50)", "order_status"),
+        ("order_purchase_timestamp", "datetime", "order_purchase_timestamp"),
+        ("order_approved_at", "datetime", "order_approved_at"),
+        ("order_delivered_carrier_date", "datetime", "order_delivered_carrier_date"),
+        ("order_delivered_customer_date", "datetime", "order_delivered_customer_date"),
+        ("order_estimated_delivery_date", "datetime", "order_estimated_delivery_date"),
+    ],
+    "products": [
+        ("product_id", "varchar(50)", "product_id"),
+        ("product_category_name", "varchar(255)", "english_name"),
+        ("product_photos_qty", "int", "product_photos_qty"),
+        ("product_weight_g", "decimal(10,2)", "product_weight_g"),
+        ("product_length_cm", "decimal(10,2)", "product_length_cm"),
+        ("product_height_cm", "decimal(10,2)", "product_height_cm"),
+        ("product_width_cm", "decimal(10,2)", "product_width_cm"),
+    ],
+    "sellers": [
+        ("seller_id", "varchar(50)", "seller_id"),
+        ("seller_zip_code_prefix", "varchar(255)", "seller_zip_code_prefix"),
+        ("seller_city", "varchar(100)", "seller_city"),
+        ("seller_state", "char(2)", "seller_state"),
+    ],
+    "order_items": [
+        ("order_id", "varchar(50)", "order_id"),
+        ("product_id", "varchar(50)", "product_id"),
+        ("seller_id", "varchar(50)", "seller_id"),
+        ("shipping_limit_date", "datetime", "shipping_limit_date"),
+        ("price", "decimal(10,2)", "price"),
+        ("freight_value", "decimal(10,2)", "freight_value"),
+    ],
+    "orders_payments": [
+        ("order_id", "varchar(50)", "order_id"),
+        ("payment_type", "varchar(255)", "payment_type"),
+        ("payment_installments", "int", "payment_installments"),
+        ("payment_value", "decimal(10,2)", "payment_value"),
+    ],
+}
 
 
 def type_violations(feeds: RawFeeds) -> DataFrame:
-    """Counts of raw values that would not fit their silver column types.
+    """Counts of raw values that would not fit their declared silver column types.
 
-    Each raw table is scanned once; every rule of the table is a
-    ``count_if`` in the same aggregation.
+    Each raw table is scanned once; every column rule of the table is a
+    ``count_if`` in the same aggregation.  Products are checked after the
+    category lookup, since silver stores the English name.
     """
-    customer = C.count_rule_failures(
-        feeds.customers,
-        [
-            ("customer", "customer_id", _longer("customer_id", 50)),
-            ("customer", "customer_unique_id", _longer("customer_unique_id", 50)),
-            ("customer", "customer_zip_code_prefix", _longer("customer_zip_code_prefix", 255)),
-            ("customer", "customer_city", _longer("customer_city", 100)),
-            ("customer", "customer_state", _longer("customer_state", 2)),
-        ],
-    )
-    times = (
-        "order_purchase_timestamp",
-        "order_approved_at",
-        "order_delivered_carrier_date",
-        "order_delivered_customer_date",
-        "order_estimated_delivery_date",
-    )
-    orders = C.count_rule_failures(
-        feeds.orders,
-        [
-            ("orders", "order_id", _longer("order_id", 50)),
-            ("orders", "customer_id", _longer("customer_id", 50)),
-            ("orders", "order_status", _longer("order_status", 50)),
-            *[("orders", t, _bad_time(t)) for t in times],
-        ],
-    )
-    translated = silver.translate_categories(feeds.products, feeds.category_names)
-    products = C.count_rule_failures(
-        translated,
-        [
-            ("products", "product_id", _longer("product_id", 50)),
-            ("products", "product_category_name", _longer("english_name", 255)),
-            ("products", "product_photos_qty", _outside_int("product_photos_qty")),
-            *[("products", m, _too_large(m)) for m in silver.PRODUCT_MEASURES],
-        ],
-    )
-    sellers = C.count_rule_failures(
-        feeds.sellers,
-        [
-            ("sellers", "seller_id", _longer("seller_id", 50)),
-            ("sellers", "seller_zip_code_prefix", _longer("seller_zip_code_prefix", 255)),
-            ("sellers", "seller_city", _longer("seller_city", 100)),
-            ("sellers", "seller_state", _longer("seller_state", 2)),
-        ],
-    )
-    items = C.count_rule_failures(
-        feeds.order_items,
-        [
-            ("order_items", "order_id", _longer("order_id", 50)),
-            ("order_items", "product_id", _longer("product_id", 50)),
-            ("order_items", "seller_id", _longer("seller_id", 50)),
-            ("order_items", "shipping_limit_date", _bad_time("shipping_limit_date")),
-            ("order_items", "price", _too_large("price")),
-            ("order_items", "freight_value", _too_large("freight_value")),
-        ],
-    )
-    payments = C.count_rule_failures(
-        feeds.payments,
-        [
-            ("orders_payments", "order_id", _longer("order_id", 50)),
-            ("orders_payments", "payment_type", _longer("payment_type", 255)),
-            ("orders_payments", "payment_installments", _outside_int("payment_installments")),
-            ("orders_payments", "payment_value", _too_large("payment_value")),
-        ],
-    )
-    return _union([customer, orders, products, sellers, items, payments])
+    sources = {
+        "customer": feeds.customers,
+        "orders": feeds.orders,
+        "products": silver.translate_categories(feeds.products, feeds.category_names),
+        "sellers": feeds.sellers,
+        "order_items": feeds.order_items,
+        "orders_payments": feeds.payments,
+    }
+    return _union([C.type_violations(sources[t], SILVER_TYPES[t], t) for t in SILVER_TABLES])
 
 
 def _count_by_table(df: DataFrame, rule: str, table: Column | str, weight: Column | None = None) -> DataFrame:

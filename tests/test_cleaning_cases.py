@@ -289,3 +289,22 @@ def test_untranslated_checks_ignore_lookup_rows_without_english(spark):
     rows = sorted(tuple(r) for r in checks.untranslated_products(products, lookup).collect())
     assert rows == [("n", None), ("n", None), ("z", None)]
     assert sorted(r[0] for r in checks.untranslated_categories(products, lookup).collect()) == ["n", "z"]
+
+
+def test_declared_type_fit_rules(spark):
+    from emporium.operators.constraints import does_not_fit
+
+    df = spark.createDataFrame(
+        [("ab  ", 99999999.99, 2147483647.0, "2022-01-01 00:00:00"), ("abc", -100000000.0, 2147483648.0, "x"),
+         (None, None, None, None)],
+        "s string, d double, i double, t string",
+    )
+    got = df.select(
+        does_not_fit("s", "char(2)").alias("s"),
+        does_not_fit("d", "decimal(10,2)").alias("d"),
+        does_not_fit("i", "int").alias("i"),
+        does_not_fit("t", "datetime").alias("t"),
+    ).collect()
+    assert [tuple(r) for r in got] == [(False, False, False, False), (True, True, True, True), (None, None, None, False)]
+    with pytest.raises(ValueError):
+        does_not_fit("s", "geometry")
