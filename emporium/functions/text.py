@@ -1,10 +1,14 @@
 """Text standardisation expressions.
 
-``title_case`` upper-cases every letter, mark or digit that starts the text or
+``title_case`` capitalises every letter, mark or digit that starts the text or
 follows a character that is none of these, and lower-cases the rest.  Spark's
-``initcap`` only breaks words at spaces, so ``mogi-guacu`` and
-``d'oeste`` would keep their lower-case second word; this expression splits
-after every separator instead and stays a JVM higher-order function.
+``initcap`` only starts words after spaces, so ``mogi-guacu`` and ``d'oeste``
+would keep a lower-case second word.  Text whose only separators are spaces
+goes straight to ``initcap``; other text first gets a marker (a control
+character and a space) after every separator, so ``initcap`` starts a word
+there, and the markers are removed afterwards.  Every step is a built-in
+expression with generated code, so the projection stays in whole-stage
+code generation.
 """
 
 from __future__ import annotations
@@ -12,10 +16,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Zero-width split point after any character that is not a letter, mark or digit.
-WORD_BREAK = r"(?<=[^\p{L}\p{M}\p{N}])"
+# A character that is not a letter, mark or digit, captured so a marker can follow it.
+SEPARATOR = r"([^\p{L}\p{M}\p{N}])"
 
-_REST = 1 << 30
+# Text made only of letters, marks, digits and spaces.
+SPACE_SEPARATED = r"^[\p{L}\p{M}\p{N} ]*$"
+
+# Inserted after each separator.  Every original separator is followed by a
+# marker, so an original control character is never directly followed by an
+# original space and removing the markers restores the text exactly.
+_MARKER = "\u0001 "
 
 
 def _col(c: Column | str) -> Column:
@@ -23,13 +33,17 @@ def _col(c: Column | str) -> Column:
 
 
 def title_case(c: Column | str) -> Column:
-    """Title-case text; trailing spaces go, NULL becomes the empty string."""
-    pieces = F.split(F.rtrim(_col(c)), WORD_BREAK, -1)
-    cased = F.transform(
-        pieces,
-        lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, _REST))),
-    )
-    return F.coalesce(F.array_join(cased, ""), F.lit(""))
+    """Title-case text; trailing spaces go, NULL becomes the empty string.
+
+    Word starts take their title-case form, which is the upper-case letter
+    except for the few characters that differ (``ß``, ligatures, ``ǅ``-style
+    digraphs).
+    """
+    text = F.rtrim(_col(c))
+    marked = F.regexp_replace(text, SEPARATOR, "$1" + _MARKER)
+    any_separator = F.replace(F.initcap(marked), F.lit(_MARKER), F.lit(""))
+    cased = F.when(text.rlike(SPACE_SEPARATED), F.initcap(text)).otherwise(any_separator)
+    return F.coalesce(cased, F.lit(""))
 
 
 def normalised(c: Column | str) -> Column:

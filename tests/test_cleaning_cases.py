@@ -103,6 +103,9 @@ def test_order_checks(orders):
         ("são josé", "São José"),
         ("", ""),
         (None, ""),
+        # Made-up text holding the marker's own control character followed by a space.
+        ("a-\u0001 b\u0001\u0001 c", "A-\u0001 B\u0001\u0001 C"),
+        ("3rd district/sp", "3rd District/Sp"),
     ],
 )
 def test_title_case(spark, raw, expected):
