@@ -34,14 +34,18 @@ def null_rows(df: DataFrame, column: str) -> DataFrame:
 def missing_required(df: DataFrame, columns: Sequence[str], label: str = "missing_column") -> DataFrame:
     """Each row once per required column it lacks, with that column's name.
 
-    One scan: the names of the missing columns are gathered into an array and
-    exploded, so a row missing two values appears twice.
+    One scan: the ``IS NULL`` tests reach the Parquet reader, so only rows
+    missing something are read on; each is exploded into one row per column
+    name and the columns it does have are dropped, so a row missing two
+    values appears twice.
     """
-    missing = F.filter(
-        F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]),
-        lambda x: x.isNotNull(),
-    )
-    return df.select(*df.columns, F.explode(missing).alias(label))
+    any_missing = None
+    for c in columns:
+        term = F.col(c).isNull()
+        any_missing = term if any_missing is None else (any_missing | term)
+    names = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns])
+    exploded = df.where(any_missing).select(*df.columns, F.explode(names).alias(label))
+    return exploded.where(F.col(label).isNotNull())
 
 
 def future_dates(df: DataFrame, column, as_of=None) -> DataFrame:
