@@ -113,10 +113,18 @@ class Stopwatch:
 
 
 def append_load_log(wh: Warehouse, records: list[tuple]) -> DataFrame:
-    """Append load records (rows of ``LOAD_LOG_SCHEMA``) to ``bronze.load_log``; returns them."""
+    """Append load records (rows of ``LOAD_LOG_SCHEMA``) to ``bronze.load_log``; returns them.
+
+    The records are appended to the log's folder and the catalog table is
+    (re)declared over it, so a new session whose catalog is empty keeps the
+    earlier records instead of starting the table afresh.
+    """
     spark = wh.spark
     df = spark.createDataFrame(records, LOAD_LOG_SCHEMA)
-    df.write.mode("append").format("parquet").option("path", wh.location("bronze", "load_log")).saveAsTable(
-        wh.name("bronze", "load_log")
-    )
+    location = wh.location("bronze", "load_log")
+    df.write.mode("append").parquet(location)
+    name = wh.name("bronze", "load_log")
+    escaped = location.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{escaped}'")
+    spark.catalog.refreshTable(name)
     return df

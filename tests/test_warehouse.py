@@ -113,3 +113,13 @@ def test_csv_exports_reach_gold_twice_with_the_same_result(spark):
         assert audit[bronze] == read_raw(spark, data_dir("sf0.001"), name).count()
     second = _rows(W.refresh_warehouse(wh, W.csv_sources(spark, exports)))
     assert first == second and len(first) > 0
+
+
+def test_load_log_survives_a_catalog_that_lost_the_table(spark):
+    wh = _wh(spark, "logkeep")
+    create_layers(wh)
+    sources = W.parquet_sources(spark, data_dir("sf0.001"))
+    W.load_bronze(wh, {"sellers": sources["sellers"]})
+    spark.sql(f"DROP TABLE {wh.name('bronze', 'load_log')}")
+    W.load_bronze(wh, {"sellers": sources["sellers"]})
+    assert W.load_audit(wh).count() == 2
