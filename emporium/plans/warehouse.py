@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from emporium.plans import gold, silver
 from emporium.plans.validation import RawFeeds, SilverFrames, validation_summary
+from emporium.session import checkpoint_dir
 from emporium.sources.catalog import (
     Stopwatch,
     Warehouse,
@@ -169,6 +170,7 @@ def load_silver(wh: Warehouse, bronze: BronzeFrames | None = None, on_violation:
                 + ", ".join(f"{r['table_name']}.{r['rule']}={r['violations']}" for r in per_rule if r["violations"])
             )
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {wh.silver}")
+        checkpoint_dir(spark)  # resolved once, before the writer threads number their keys
 
         def write(table: str, build: Callable[[], DataFrame]) -> tuple:
             with Stopwatch() as sw:
