@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from emporium.functions.text import is_status
 from emporium.functions.times import calendar_days, one_hour_after, to_time
 from emporium.operators import checks as ops
-from emporium.operators.lookup import bounded_broadcast
+from emporium.operators.lookup import BROADCAST_ROW_LIMIT, bounded_broadcast
 from emporium.plans.silver import clean_orders, parsed_orders
 
 PURCHASE = "order_purchase_timestamp"
@@ -200,20 +200,31 @@ def translation_coverage(products: DataFrame, lookup: DataFrame) -> DataFrame:
     return pairs.agg(F.count(F.lit(1)).alias("total_products"))
 
 
-def categories_not_in_english(products: DataFrame, lookup: DataFrame) -> DataFrame:
+def categories_not_in_english(
+    products: DataFrame, lookup: DataFrame, max_broadcast_rows: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
     """Product rows whose source category is not among the English names.
 
     SQL ``NOT IN`` semantics: a NULL category never qualifies, and one NULL
-    English name empties the result.  Spark plans it as a null-aware anti join
-    against the broadcast lookup.
+    English name empties the result.  For a lookup of at most
+    ``max_broadcast_rows`` rows Spark plans it as a null-aware anti join, which
+    always broadcasts the lookup.  A larger list is handled without a
+    broadcast: no rows if it holds a NULL name, otherwise a shuffle anti join
+    on equal names.
     """
     spark = products.sparkSession
-    return spark.sql(
-        "SELECT * FROM {p} WHERE product_category_name NOT IN "
-        "(SELECT product_category_name_english FROM {l})",
-        p=products,
-        l=lookup,
-    )
+    names = lookup.select(F.col("product_category_name_english").alias("__english"))
+    if names.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return spark.sql(
+            "SELECT * FROM {p} WHERE product_category_name NOT IN "
+            "(SELECT product_category_name_english FROM {l})",
+            p=products,
+            l=lookup,
+        )
+    if names.where(F.col("__english").isNull()).limit(1).count() > 0:
+        return products.limit(0)
+    category = F.col("product_category_name")
+    return products.where(category.isNotNull()).join(names, category == F.col("__english"), "left_anti")
 
 
 def untranslated_products(products: DataFrame, lookup: DataFrame) -> DataFrame:

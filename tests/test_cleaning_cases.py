@@ -187,6 +187,9 @@ def test_products_and_lookup_rules(spark):
     assert not_english == ["p2", "p3", "p5"]
     with_null = lookup.unionByName(spark.createDataFrame([("z", None)], RAW_SCHEMAS["raw_category_names"]))
     assert checks.categories_not_in_english(products, with_null).count() == 0
+    unbroadcast = checks.categories_not_in_english(products, lookup, max_broadcast_rows=1)
+    assert sorted(r["product_id"] for r in unbroadcast.collect()) == ["p2", "p3", "p5"]
+    assert checks.categories_not_in_english(products, with_null, max_broadcast_rows=1).count() == 0
     assert sorted(r[0] for r in checks.untranslated_categories(products, lookup).collect()) == ["b", "pc_gamer"]
 
 
