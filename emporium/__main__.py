@@ -32,6 +32,29 @@ def available_jobs() -> dict:
     return jobs
 
 
+_DOC_SOURCES = (
+    "emporium.plans.checks",
+    "emporium.plans.silver",
+    "emporium.plans.gold",
+    "emporium.plans.analytics",
+    "emporium.plans.validation",
+    "emporium.plans.warehouse",
+    "emporium.operators.profile",
+)
+
+
+def purpose(name: str, fn) -> str:
+    """First docstring line of the job, or of the library function it wraps."""
+    doc = fn.__doc__
+    if not doc:
+        for module_name in _DOC_SOURCES:
+            target = getattr(importlib.import_module(module_name), name, None)
+            if callable(target) and target.__doc__:
+                doc = target.__doc__
+                break
+    return (doc or "").strip().splitlines()[0] if doc else ""
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m emporium")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -44,8 +67,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.command == "list":
+        width = max(map(len, jobs))
         for name in sorted(jobs):
-            print(name)
+            print(f"{name:<{width}}  {purpose(name, jobs[name])}".rstrip())
         return 0
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see 'list'")

@@ -89,11 +89,13 @@ def zip_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_buyers_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct persons per customer state (HyperLogLog++)."""
     customers = silver.clean_customers(RawTables(spark, source_dir).customers)
     return sketches.approx_distinct(customers, ["customer_state"], "customer_unique_id", "buyers")
 
 
 def approx_distinct_products_per_seller(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct products each seller sold (HyperLogLog++)."""
     return sketches.approx_distinct(_units(RawTables(spark, source_dir)), ["seller_id"], "product_id", "products")
 
 

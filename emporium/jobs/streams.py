@@ -38,6 +38,7 @@ def orders_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def items_stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream raw item rows into running units, revenue and freight per shipping day."""
     run = _run_folder(spark, "items_stream_daily_revenue")
     q = stream_daily_revenue(spark, source_dir, f"{run}/daily", f"{run}/checkpoint", file_glob="raw_order_items.parquet")
     run_until_caught_up(q)
@@ -47,6 +48,7 @@ def items_stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def incremental_orders_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream raw orders into a keyed current-orders table; the last arriving version wins."""
     run = _run_folder(spark, "incremental_orders_upsert")
     table = KeyedSnapshots(spark, f"{run}/current_orders")
     q = upsert_orders(spark, source_dir, table, f"{run}/checkpoint", file_glob="raw_orders.parquet")
@@ -60,6 +62,7 @@ def incremental_orders_upsert(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def quarantine_bad_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Split raw orders into valid rows and a quarantine with the first rule each breaks."""
     wh = default_warehouse(spark)
     create_layers(wh)
     written = quarantine.write_split(wh, read_raw(spark, source_dir, "raw_orders"))

@@ -40,6 +40,7 @@ def type_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_validation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violations per silver table and rule over the silver frames built from the raw feeds."""
     return V.validation_summary(_feeds(spark, source_dir))
 
 

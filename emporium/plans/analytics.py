@@ -70,6 +70,7 @@ def seller_performance(lines: DataFrame) -> DataFrame:
 
 
 def top_sellers_by_revenue(lines: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` sellers with the highest goods revenue, ties broken by seller id."""
     perf = seller_performance(lines).where(F.col("seller_id").isNotNull())
     ranked = top_n(perf, [F.col("revenue").desc(), F.col("seller_id").asc()], n)
     return ranked.select(F.col("rank").cast("int"), "seller_id", "revenue")
@@ -89,6 +90,7 @@ def customer_states(customers: DataFrame) -> DataFrame:
 
 
 def top_sellers_per_state(lines: DataFrame, sellers: DataFrame, n: int = 3) -> DataFrame:
+    """Per seller state, the ``n`` sellers with the highest goods revenue."""
     perf = seller_performance(lines).where(F.col("seller_id").isNotNull())
     states = seller_states(sellers).where(F.col("seller_state").isNotNull())
     joined = perf.join(states, "seller_id")

@@ -31,6 +31,7 @@ def _parsed(orders: DataFrame, name: str):
 
 
 def approved_before_purchase(orders: DataFrame) -> DataFrame:
+    """Orders whose parsed approval precedes the parsed purchase: id and both times."""
     p = parsed_orders(orders)
     return p.where(F.col(APPROVED) < F.col(PURCHASE)).select("order_id", PURCHASE, APPROVED)
 
@@ -81,6 +82,7 @@ def carrier_shift_preview(orders: DataFrame) -> DataFrame:
 
 
 def unapproved_not_canceled(orders: DataFrame) -> DataFrame:
+    """Raw orders without a valid approval whose status is set and is not canceled."""
     status = F.col("order_status")
     return orders.where(
         _parsed(orders, APPROVED).isNull() & status.isNotNull() & ~is_status(status, "canceled")
@@ -93,6 +95,7 @@ def unapproved_created(orders: DataFrame) -> DataFrame:
 
 
 def invoiced_not_shipped(orders: DataFrame) -> DataFrame:
+    """Approved, invoiced raw orders without a valid carrier time."""
     return orders.where(
         _parsed(orders, CARRIER).isNull()
         & _parsed(orders, APPROVED).isNotNull()
@@ -101,10 +104,12 @@ def invoiced_not_shipped(orders: DataFrame) -> DataFrame:
 
 
 def received_without_carrier(orders: DataFrame) -> DataFrame:
+    """Raw orders with a valid receipt time but no valid carrier time."""
     return orders.where(_parsed(orders, CARRIER).isNull() & _parsed(orders, RECEIVED).isNotNull())
 
 
 def delivered_without_date(orders: DataFrame) -> DataFrame:
+    """Raw orders marked delivered that have no valid receipt time."""
     return orders.where(_parsed(orders, RECEIVED).isNull() & is_status("order_status", "delivered"))
 
 
@@ -119,6 +124,7 @@ def orders_missing_required(orders: DataFrame) -> DataFrame:
 
 
 def duplicate_order_ids(orders: DataFrame) -> DataFrame:
+    """Order ids on more than one raw order row, with the row count; NULL ids form one group."""
     return ops.duplicate_keys(orders, ["order_id"])
 
 
@@ -126,6 +132,7 @@ def duplicate_order_ids(orders: DataFrame) -> DataFrame:
 
 
 def invalid_price(items: DataFrame) -> DataFrame:
+    """Raw item rows whose price is missing, zero or negative."""
     price = F.col("price")
     return items.where(price.isNull() | (price <= 0))
 
@@ -142,15 +149,18 @@ def future_shipping_limits(items: DataFrame, as_of=None) -> DataFrame:
 
 
 def shipping_limit_range(items: DataFrame) -> DataFrame:
+    """Earliest and latest valid shipping limit over all raw item rows."""
     parsed = _parsed(items, "shipping_limit_date")
     return items.agg(F.min(parsed).alias("earliest"), F.max(parsed).alias("latest"))
 
 
 def items_missing_required(items: DataFrame) -> DataFrame:
+    """Raw item rows lacking an order, product, seller or shipping limit, once per missing column."""
     return ops.missing_required(items, ["order_id", "product_id", "seller_id", "shipping_limit_date"])
 
 
 def multi_item_orders(items: DataFrame) -> DataFrame:
+    """Order ids with more than one raw item row, with the row count."""
     return ops.duplicate_keys(items, ["order_id"])
 
 
@@ -161,18 +171,22 @@ TESTED_MEASURES = ("product_photos_qty", "product_weight_g", "product_height_cm"
 
 
 def nonpositive_measures(products: DataFrame) -> DataFrame:
+    """Raw products with photo count, weight, height or width of zero or less."""
     return ops.nonpositive_measures(products, TESTED_MEASURES)
 
 
 def duplicate_product_ids(products: DataFrame) -> DataFrame:
+    """Product ids on more than one raw product row, with the row count."""
     return ops.duplicate_keys(products, ["product_id"])
 
 
 def products_without_category(products: DataFrame) -> DataFrame:
+    """Raw products without a category."""
     return ops.null_rows(products, "product_category_name")
 
 
 def category_fill_counts(products: DataFrame) -> DataFrame:
+    """All raw product rows, and the rows that carry a category."""
     return products.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count("product_category_name").alias("rows_with_category"),

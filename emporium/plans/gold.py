@@ -60,10 +60,12 @@ GOLD_VIEWS = {
 
 
 def dim_customer(customer: DataFrame) -> DataFrame:
+    """Customer dimension: customer id with its standardised city and state."""
     return customer.sparkSession.sql(DIM_CUSTOMER_SQL, customer=customer)
 
 
 def dim_product(products: DataFrame) -> DataFrame:
+    """Product dimension: product id with its English category name."""
     return products.sparkSession.sql(DIM_PRODUCT_SQL, products=products)
 
 
@@ -73,6 +75,7 @@ def fact_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:
 
 
 def fact_order_items(order_items: DataFrame) -> DataFrame:
+    """Order-line facts: order, product, quantity, unit price and line total."""
     return order_items.sparkSession.sql(FACT_ORDER_ITEMS_SQL, order_items=order_items)
 
 

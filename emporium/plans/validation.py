@@ -159,6 +159,7 @@ def orphan_line_products(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def domain_violations(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Order statuses and payment types outside their allowed names; NULL passes."""
     return _union(
         [
             C.domain_violations(orders, "order_status", ORDER_STATUSES, "orders"),

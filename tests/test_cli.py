@@ -10,9 +10,12 @@ from tests.compare import data_dir
 
 def test_lists_every_job(capsys):
     assert main(["list"]) == 0
-    listed = capsys.readouterr().out.split()
+    lines = capsys.readouterr().out.splitlines()
+    listed = [line.split()[0] for line in lines]
     assert "refresh_warehouse" in listed and "approved_before_purchase" in listed
     assert sorted(listed) == sorted(available_jobs())
+    described = [line for line in lines if len(line.split()) > 1]
+    assert len(described) >= len(lines) // 2
 
 
 def test_runs_a_job_into_parquet(spark):
