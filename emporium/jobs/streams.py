@@ -1,14 +1,15 @@
 """Streaming and incremental jobs over one source folder.
 
-Each call works in a fresh run folder under
-``<spark.sql.warehouse.dir>/emporium_runs`` holding its output table and its
-stream checkpoint, so one call never resumes another's stream.  Calling the
-library functions with the same folders resumes from the checkpoint.
+Each job keeps its output and its stream checkpoint in a folder named after
+the job and the source folder, under ``<spark.sql.warehouse.dir>/emporium_streams``.
+Calling a job again resumes its stream from the checkpoint: files already
+processed are not read again and files that arrived since are added.
 """
 
 from __future__ import annotations
 
-import uuid
+import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,13 +24,25 @@ from emporium.streaming.sources import run_until_caught_up
 from emporium.streaming.upsert import KeyedSnapshots, upsert_orders
 
 
-def _run_folder(spark: SparkSession, job: str) -> str:
-    return f"{warehouse_dir(spark)}/emporium_runs/{job}-{uuid.uuid4().hex}"
+# Version of each stream's state and output layout.  A change that a stream
+# could not resume from (a different de-duplication key, new state columns)
+# bumps the version, so the job starts a new checkpoint instead of failing.
+STREAM_VERSIONS = {
+    "orders_stream_ingest": 2,
+    "items_stream_daily_revenue": 1,
+    "incremental_orders_upsert": 1,
+}
+
+
+def _stream_folder(spark: SparkSession, job: str, source_dir: str) -> str:
+    """Output and checkpoint folder of ``job`` reading ``source_dir``."""
+    source = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:16]
+    return f"{warehouse_dir(spark)}/emporium_streams/{job}/v{STREAM_VERSIONS[job]}/{source}"
 
 
 def orders_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream raw orders into ``bronze.orders_stream``, each distinct row once."""
-    run = _run_folder(spark, "orders_stream_ingest")
+    run = _stream_folder(spark, "orders_stream_ingest", source_dir)
     q = ingest_orders(spark, source_dir, f"{run}/bronze_orders", f"{run}/checkpoint", file_glob="raw_orders.parquet")
     run_until_caught_up(q)
     wh = default_warehouse(spark)
@@ -39,7 +52,7 @@ def orders_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def items_stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream raw item rows into running units, revenue and freight per shipping day."""
-    run = _run_folder(spark, "items_stream_daily_revenue")
+    run = _stream_folder(spark, "items_stream_daily_revenue", source_dir)
     q = stream_daily_revenue(spark, source_dir, f"{run}/daily", f"{run}/checkpoint", file_glob="raw_order_items.parquet")
     run_until_caught_up(q)
     return spark.read.parquet(f"{run}/daily").select(
@@ -49,7 +62,7 @@ def items_stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFram
 
 def incremental_orders_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream raw orders into a keyed current-orders table; the last arriving version wins."""
-    run = _run_folder(spark, "incremental_orders_upsert")
+    run = _stream_folder(spark, "incremental_orders_upsert", source_dir)
     table = KeyedSnapshots(spark, f"{run}/current_orders")
     q = upsert_orders(spark, source_dir, table, f"{run}/checkpoint", file_glob="raw_orders.parquet")
     run_until_caught_up(q)

@@ -161,3 +161,18 @@ def test_daily_revenue_counts_every_row_once_across_restarts(spark):
             fr = fr if q is None else (q if fr is None else fr + q)
             expected[t[:10]] = (units + 1, rev, fr)
     assert got == expected
+
+
+def test_stream_jobs_resume_instead_of_repeating(spark):
+    from emporium.jobs import streams
+    from tests.compare import data_dir
+
+    src = data_dir("sf0.001")
+    raw = spark.read.parquet(f"{src}/raw_orders.parquet")
+    first = streams.orders_stream_ingest(spark, src).count()
+    second = streams.orders_stream_ingest(spark, src).count()
+    assert first == second == raw.distinct().count()
+    upserted = streams.incremental_orders_upsert(spark, src).count()
+    assert streams.incremental_orders_upsert(spark, src).count() == upserted
+    daily = sorted(map(repr, streams.items_stream_daily_revenue(spark, src).collect()))
+    assert sorted(map(repr, streams.items_stream_daily_revenue(spark, src).collect())) == daily
