@@ -172,3 +172,55 @@ def test_consolidated_lines_sum_to_the_unit_rows(spark, rows):
         for r in consolidate_lines(df).collect()
     )
     assert got == expected
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["o1", "o2", "o3", None]),
+            st.sampled_from(["c1", "c2"]),
+            st.sampled_from(STATUSES),
+            *[st.sampled_from(TIMES) for _ in range(5)],
+        ),
+        min_size=1,
+        max_size=12,
+    ),
+    st.lists(
+        st.tuples(
+            st.sampled_from(["o1", "o2", "o4", None]),
+            st.integers(1, 3),
+            st.sampled_from(["p1", "p2"]),
+            st.sampled_from(["s1"]),
+            st.sampled_from(["2022-01-01 10:00:00"]),
+            st.sampled_from([10.0, None, 2.5]),
+            st.sampled_from([1.0, None]),
+        ),
+        max_size=20,
+    ),
+)
+def test_fact_orders_join_then_group(spark, orders, items):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from emporium.plans.gold import fact_orders
+    from emporium.plans.silver import clean_orders, consolidate_lines
+    from emporium.sources.raw import RAW_SCHEMAS
+
+    def money(v):
+        return None if v is None else Decimal(repr(v)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+    cleaned = [r for r in map(brute_clean_order, orders) if r is not None]
+    groups = {}
+    for o in cleaned:
+        key = (o[0], o[1], o[3], o[2], o[8])
+        acc = groups.setdefault(key, [None, None])
+        for it in items:
+            if o[0] is not None and it[0] == o[0]:
+                p, f = money(it[5]), money(it[6])
+                acc[0] = acc[0] if p is None else (p if acc[0] is None else acc[0] + p)
+                acc[1] = acc[1] if f is None else (f if acc[1] is None else acc[1] + f)
+    expected = sorted(repr((k[0], k[1], k[2], k[3], v[0], v[1], k[4])) for k, v in groups.items())
+    o_df = spark.createDataFrame(orders, RAW_SCHEMAS["raw_orders"])
+    i_df = spark.createDataFrame(items, RAW_SCHEMAS["raw_order_items"])
+    got = sorted(repr(tuple(r)) for r in fact_orders(clean_orders(o_df), consolidate_lines(i_df)).collect())
+    assert got == expected
