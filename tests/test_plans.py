@@ -49,3 +49,11 @@ def test_projection_prunes_the_scan(spark):
     plan = _plan(checks.approved_before_purchase(spark, data_dir("sf0.001")))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "order_status" not in scan and "order_delivered_customer_date" not in scan
+
+
+@pytest.mark.parametrize("name", ["clean_customers", "clean_sellers", "items_missing_required"])
+def test_row_level_jobs_stay_in_generated_code(spark, name):
+    module = silver if name.startswith("clean_") else checks
+    plan = _plan(getattr(module, name)(spark, data_dir("sf0.001")))
+    operators = [line.strip() for line in plan.splitlines() if "FileScan" not in line and line.strip()]
+    assert operators and all(line.lstrip("+- :").startswith("*(") for line in operators), plan
