@@ -97,3 +97,19 @@ def test_line_aggregation_combines_before_the_shuffle(skewed):
     plan = analytics.seller_performance(silver.consolidate_lines(items))._jdf.queryExecution().executedPlan().toString()
     first_exchange = plan.rfind("Exchange")
     assert "partial_count(1)" in plan[first_exchange:]
+
+
+def test_latest_version_of_a_hot_key_combines_before_the_shuffle(spark):
+    from emporium.operators.merge import latest_by_key
+
+    rows = spark.range(N).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), F.col("id").cast("string"))).alias("key"),
+        F.col("id").cast("string").alias("value"),
+        F.col("id").alias("seq"),
+    )
+    latest = latest_by_key(rows, "key", [F.col("seq")], ["key", "value"])
+    got = {r["key"]: r["value"] for r in latest.collect()}
+    assert got["hot"] == str(max(i for i in range(N) if i % 3 == 0))
+    assert len(got) == 1 + sum(1 for i in range(N) if i % 3)
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max_by" in plan[plan.rfind("Exchange"):]
