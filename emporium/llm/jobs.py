@@ -2,16 +2,80 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import chat, line_dedup, mixing
+from emporium.llm import chat, decontaminate, line_dedup, mixing, quality, simhash, substrings, topk, warc
+from emporium.llm.columns import text_key
+from emporium.session import checkpoint_dir
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def repeated_strings_removed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, what is left without the 50-byte strings that documents of smaller id hold too."""
+    cut = substrings.remove_repeats(table(spark, source_dir, "documents"), window=50)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["size"])
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, its SimHash fingerprint and the group of documents within 4 bits of one another."""
+    docs = table(spark, source_dir, "documents").withColumn("text_key", text_key(F.col("text")))
+    groups = simhash.near_duplicates(docs, words=4, max_bits=4)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, whole or edited, with the alignment score of each item."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    found = decontaminate.with_benchmark_matches(docs, table(spark, source_dir, "benchmark"))
+    return found.select("doc_id", F.explode("matches").alias("found")).select("doc_id", "found.item_id", "found.score")
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per page, its record as read back from WARC archives in which equal payloads are stored once.
+
+    The archives stay in the shared checkpoint folder.
+    """
+    archives = f"{checkpoint_dir(spark)}/warc-{uuid.uuid4().hex}"
+    warc.write_archives(table(spark, source_dir, "pages"), archives, min_bytes=0)
+    header = lambda name: F.col("headers")[name]
+    return warc.read_archives(spark, archives).where("problem IS NULL").select(
+        warc.page_number(header("warc-record-id")).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        header("warc-type").alias("record_type"),
+        warc.page_number(header("warc-refers-to")).alias("refers_to"),
+    )
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, the probability that its text is of good quality, learned from the labels."""
+    features = quality.with_statistics(table(spark, source_dir, "documents"))
+    model = quality.fit_on_labels(features, table(spark, source_dir, "labels"))
+    scored = features.select(
+        "doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), quality.score(model, F.col("features")).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= quality.GOOD).cast("int"))
+
+
+def best_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every hundredth vector by id, the ten others with the highest inner product."""
+    vectors = topk.whole_vectors(table(spark, source_dir, "embeddings"))
+    return topk.top_matches(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
 def common_lines_removed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, its lines, those dropped as common to 10 documents or more, and a digest of the rest."""
     cleaned = line_dedup.drop_common_lines(table(spark, source_dir, "documents"), min_docs=10, min_chars=1)
