@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import gc
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.session import checkpoint_dir
@@ -28,12 +31,24 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(text.isNull(), text)
 
 
-def same_document(left: DataFrame, right: DataFrame) -> Column:
-    """Join condition on ``doc_id`` (NULL equals NULL) and ``text_key``."""
-    return left["doc_id"].eqNullSafe(right["doc_id"]) & (left["text_key"] == right["text_key"])
+def join_documents(left: DataFrame, right: DataFrame, how: str = "inner", on: Sequence[str] = ()) -> DataFrame:
+    """Join on ``doc_id`` (NULL equals NULL), ``text_key`` and the columns ``on``, which the result has once."""
+    keys = {name: f"__{name}" for name in ("doc_id", "text_key", *on)}
+    same = [F.col(name).eqNullSafe(F.col(other)) for name, other in keys.items()]
+    return left.join(right.withColumnsRenamed(keys), same, how).drop(*keys.values())
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """The rows written to the shared checkpoint folder, so that lost executors cost no recomputation."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files behind written results now rather than at its next garbage collection.
+
+    Spark removes them once the driver has collected the frames that read them, which may be long
+    after the disks of the executors are full.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm import chat, decontaminate, line_dedup, mixing, quality, simhash, substrings, topk, warc
-from emporium.llm.columns import text_key
 from emporium.session import checkpoint_dir
 
 
@@ -31,8 +30,7 @@ def repeated_strings_removed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, its SimHash fingerprint and the group of documents within 4 bits of one another."""
-    docs = table(spark, source_dir, "documents").withColumn("text_key", text_key(F.col("text")))
-    groups = simhash.near_duplicates(docs, words=4, max_bits=4)
+    groups = simhash.near_duplicates(table(spark, source_dir, "documents"), words=4, max_bits=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -86,9 +84,9 @@ def common_lines_removed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, the words that a mix of the sources at weights 5, 2, 1 takes from it."""
-    mixed = mixing.mix_sizes(table(spark, source_dir, "documents"), weights=(5, 2, 1), max_repeats=3)
+    mixed = mixing.mix(table(spark, source_dir, "documents"), weights=(5, 2, 1), max_repeats=3)
     return mixed.select(
-        "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
 
 

@@ -146,3 +146,9 @@ def score(model: Discriminant, features: Column) -> Column:
         return pa.array(model.score(values))
 
     return scored(features)
+
+
+def keep_good(docs: DataFrame, model: Discriminant, least: float = GOOD) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores ``least`` or more."""
+    scored = docs.select(F.struct("*").alias("row"), score(model, text_statistics("text")).alias("score"))
+    return scored.where(F.col("score") >= least).select("row.*")

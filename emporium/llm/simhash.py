@@ -9,10 +9,10 @@ from math import comb, log2
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporium.llm.columns import checkpointed
+from emporium.llm.columns import checkpointed, join_documents, text_key
 from emporium.llm.components import connected_components
 
 BITS = 64
@@ -158,13 +158,14 @@ def near_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
 def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
     """``doc_id``, ``text_key``, ``fingerprint`` and ``component_id`` of every row of ``docs``.
 
-    ``docs`` has ``doc_id``, ``text`` and ``text_key``.  Documents are linked if their fingerprints
+    Documents are linked if their fingerprints
     differ in ``max_bits`` or fewer bits; ``component_id`` is the smallest id reachable, and
     ``group`` names the component by its smallest fingerprint.  NULL and empty texts have
     fingerprint 0 and are linked like others.  NULL ids are ignored unless a component has no
     other, which then has NULL.  Repeated rows are all returned.
     """
-    own = checkpointed(fingerprints(docs, words).select("doc_id", "text_key", "fingerprint"))
+    texts = docs.select("doc_id", "text", text_key(F.col("text")).alias("text_key"))
+    own = checkpointed(fingerprints(texts, words).select("doc_id", "text_key", "fingerprint"))
     prints = checkpointed(own.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
     roots = connected_components(near_links(prints.select("fingerprint"), max_bits))
     placed = prints.join(roots, prints["fingerprint"] == roots["node"], "left").select(
@@ -174,3 +175,17 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataF
     return own.join(placed.select("fingerprint", "group").join(ids, "group"), "fingerprint").select(
         "doc_id", "text_key", "fingerprint", "group", "component_id"
     )
+
+
+def keep_one_of_each_group(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
+    """One row of ``docs``, with all its columns, of each group of near-duplicates.
+
+    It is the one with the smallest id; NULL ids come last, and repeated rows count once.
+    """
+    groups = near_duplicates(docs, words, max_bits)
+    first = groups.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first"))
+    first = first.select("first.doc_id", "first.text_key")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", text_key(F.col("text")).alias("text_key"))
+    kept = join_documents(rows, first, "left_semi")
+    again = F.row_number().over(Window.partitionBy("doc_id", "text_key").orderBy("text_key"))
+    return kept.withColumn("again", again).where("again = 1").select("row.*")
