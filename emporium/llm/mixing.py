@@ -7,12 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporium.llm.columns import checkpointed, word_count
+from emporium.llm.columns import checkpointed, join_documents, text_key, word_count
 
 #: Slices of one source's shuffled documents whose running totals are taken apart.
 SLICE_BITS = 12
-#: Steps of the search for the virtual time at which the budget is spent; each divides it further.
-TIME_STEPS, TIME_LEVELS = 4096, 3
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int = 3) -> DataFrame:
@@ -44,47 +42,35 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), max_r
     )
 
 
-def _budget_time(queue: DataFrame, budget: int) -> float:
-    """The latest virtual time, in steps of 4096**-3, by which copies of ``budget`` words or fewer finish."""
-    copies = queue.select("size", F.explode("finish").alias("at"))
-    start, width = 0.0, 1.0
-    for level in range(TIME_LEVELS + 1):
-        step = F.floor((F.col("at") - start) / width)
-        inside = copies.where(F.col("at") >= start)
-        if level:
-            inside = inside.where(F.col("at") < start + width * TIME_STEPS)
-        totals = inside.groupBy(step.alias("step")).agg(F.sum("size").alias("size"))
-        running = totals.withColumn("total", F.sum("size").over(Window.orderBy("step")))
-        over = running.where(F.col("total") > budget).orderBy("step").select("step", F.col("total") - F.col("size")).head()
-        if over is None:
-            return start + width * TIME_STEPS if level else float("inf")
-        start, budget = start + over[0] * width, budget - over[1]
-        width /= TIME_STEPS
-    return start
-
-
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int = 3, seed: int = 0) -> DataFrame:
     """How often each document enters a mix whose sources come near their target words.
 
     Documents are shuffled by hash.  Each copy gets a virtual finish time: the words of its source
-    up to and including it, divided by the source's target.  In the order of these times copies
-    enter until the words of all sources are spent.  Returns, per row of ``docs``, ``row`` (its
-    columns), ``size`` and ``source_size`` in words, ``target``, ``copies`` and ``finish``, the
-    times of the copies that enter.
-
-    NULL and empty texts have no words and enter never.  NULL is a source of its own.  Repeated
+    up to and including it, divided by the source's target.  The targets add up to the budget, the
+    words of all sources, so it is spent at time 1, where the order of these times is cut.  A copy
+    that is under way then enters if half of it or more fits, so each source comes within half a
+    document of its target.  Returns, per row of ``docs``, ``doc_id``,
+    ``text_key``, ``source``, ``size`` and ``source_size`` in words, ``target``, ``copies`` and
+    ``finish``, the times of the copies that enter.
+
+    NULL and empty texts have no words and never enter.  NULL is a source of its own.  Repeated
     rows each count.  The outcome depends only on the rows and ``seed``.
     """
-    order = F.xxhash64(F.lit(seed), "doc_id", "text")
-    sized = docs.select(F.struct(*docs.columns).alias("row"), "source", word_count(F.col("text")).alias("size"), order.alias("shuffle"))
-    return _schedule(sized, weights, max_repeats)
+    key = text_key(F.col("text"))
+    sized = docs.select("doc_id", key.alias("text_key"), "source", word_count(F.col("text")).alias("size"))
+    return _schedule(sized.withColumn("shuffle", F.xxhash64(F.lit(seed), "doc_id", "text_key")), weights, max_repeats)
 
 
-def mix_sizes(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int = 3, seed: int = 0) -> DataFrame:
-    """As ``mix``, with only ``doc_id`` and ``source`` in ``row``: no text is shuffled."""
-    order = F.xxhash64(F.lit(seed), "doc_id", "text")
-    sized = docs.select(F.struct("doc_id", "source").alias("row"), "source", word_count(F.col("text")).alias("size"), order.alias("shuffle"))
-    return _schedule(sized, weights, max_repeats)
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int = 3, seed: int = 0) -> DataFrame:
+    """The mix itself: the rows of ``docs``, one for each copy that enters, sorted by finish time."""
+    again = F.row_number().over(Window.partitionBy("doc_id", "text_key").orderBy("source")).alias("again")
+    planned = mix(docs, weights, max_repeats, seed)
+    planned = planned.select("doc_id", "text_key", again, "finish").where(F.size("finish") > 0)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", text_key(F.col("text")).alias("text_key"))
+    rows = rows.select("row", "doc_id", "text_key", again)
+    copies = join_documents(rows, planned, on=["again"])
+    copies = copies.select("row", F.explode("finish").alias("at"))
+    return copies.repartitionByRange("at").sortWithinPartitions("at").select("row.*")
 
 
 def _schedule(sized: DataFrame, weights: Sequence[float], max_repeats: int) -> DataFrame:
@@ -110,10 +96,7 @@ def _schedule(sized: DataFrame, weights: Sequence[float], max_repeats: int) -> D
                 ),
             ).otherwise(F.array().cast("array<double>")),
         )
-        .select("row", "size", "source_size", "target", "finish")
+        .select("doc_id", "text_key", "source", "size", "source_size", "target", "finish")
     )
-    queue = checkpointed(queue)
-    budget = queue.agg(F.sum("size")).head()[0] or 0
-    end = _budget_time(queue, budget)
-    taken = F.filter("finish", lambda at: at < F.lit(end))
-    return queue.withColumn("finish", taken).withColumn("copies", F.size("finish").cast("long"))
+    fits = lambda at: at - F.col("size") / (2 * F.col("target")) <= 1
+    return queue.withColumn("finish", F.filter("finish", fits)).withColumn("copies", F.size("finish").cast("long"))
