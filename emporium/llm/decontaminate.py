@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +23,15 @@ _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[*range(33), *_PUNCTUATION]] = True
 _VALUES = text_bytes.mix(np.arange(1, 257, dtype=np.uint64))
-_VALUES[ord("A") : ord("Z") + 1] = _VALUES[ord("a") : ord("z") + 1]
 _FACTORS = text_bytes.mix(np.arange(1001, 1033, dtype=np.uint64)) | np.uint64(1)
 
 
+def _pieces(column: pa.Array) -> Iterator[text_bytes.Texts]:
+    return text_bytes.pieces(pc.utf8_lower(column))
+
+
 def _tokens(texts: text_bytes.Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and text number of each word, without case (A-Z) and punctuation."""
+    """Hash and text number of each word of lower-case texts, without punctuation."""
     start, end, of = text_bytes.words(texts, _SEPARATOR)
     return text_bytes.word_hashes(texts.data, start, end, _VALUES), of
 
@@ -42,6 +46,18 @@ def _grams(word: np.ndarray, of: np.ndarray, n: int) -> tuple[np.ndarray, np.nda
     return text_bytes.mix(total[at]), at
 
 
+def _find(known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Positions of the ``values`` that are among the sorted ``known``."""
+    if not len(known):
+        return np.zeros(0, np.int64)
+    filled = np.zeros(1 << max(16, len(known).bit_length() + 4), bool)
+    low = np.uint64(len(filled) - 1)
+    filled[known & low] = True
+    likely = np.flatnonzero(filled[values & low])
+    at = np.minimum(np.searchsorted(known, values[likely]), len(known) - 1)
+    return likely[known[at] == values[likely]]
+
+
 @dataclass
 class Items:
     """Benchmark items of one block: their words, and their word n-grams in order of hash."""
@@ -56,7 +72,7 @@ class Items:
 
     @classmethod
     def read(cls, rows: pa.Table, n: int) -> Items:
-        parts = [(t.first, *_tokens(t)) for t in text_bytes.pieces(rows["text"].combine_chunks())]
+        parts = [(t.first, *_tokens(t)) for t in _pieces(rows["text"].combine_chunks())]
         word = np.concatenate([np.zeros(0, np.uint64), *(w for _, w, _ in parts)])
         of = np.concatenate([np.zeros(0, np.int64), *(first + o for first, _, o in parts)])
         length = np.bincount(of, minlength=len(rows))
@@ -65,22 +81,18 @@ class Items:
         order = np.argsort(gram, kind="stable")
         return cls(rows["item_id"].to_pylist(), word, start, length, gram[order], of[at][order], (at - start[of[at]])[order])
 
-    def find(self, gram: np.ndarray) -> np.ndarray:
-        """Positions in ``gram`` that hold an n-gram of an item."""
-        bits = np.uint64(max(16, int(len(self.gram)).bit_length() + 4))
-        filled = np.zeros(1 << int(bits), bool)
-        filled[self.gram & np.uint64(len(filled) - 1)] = True
-        likely = np.flatnonzero(filled[gram & np.uint64(len(filled) - 1)])
-        at = np.minimum(np.searchsorted(self.gram, gram[likely]), max(0, len(self.gram) - 1))
-        return likely[self.gram[at] == gram[likely]] if len(self.gram) else likely[:0]
-
-    def rarer_half(self, counts: dict[int, int]) -> Items:
-        """Only the n-grams that are, within their item, among the rarer half in the corpus."""
-        seen = np.array([counts.get(g, 0) for g in self.gram.view(np.int64).tolist()], np.int64)
-        order = np.lexsort((self.gram, seen, self.item))
+    def rare(self, vocabulary: np.ndarray, counts: np.ndarray, n: int) -> Items:
+        """Without the quarter of each item's n-grams whose words are the most frequent in the corpus.
+
+        Words tell what is common by chance; the n-grams' own counts would tell what was copied most.
+        """
+        weight = np.log1p(counts)[np.searchsorted(vocabulary, self.word)]
+        first = self.start[self.item] + self.at
+        common = sum(weight[first + i] for i in range(n))
         size = np.bincount(self.item, minlength=len(self.ids))
-        rank = np.arange(len(order)) - np.repeat(np.cumsum(size) - size, size)
-        keep = np.sort(order[rank < (size[self.item[order]] + 1) // 2])
+        ordered = np.append(common[np.lexsort((common, self.item))], 0)
+        most = ordered[np.cumsum(size) - size + np.maximum(3 * size - 1, 0) // 4]
+        keep = common <= most[self.item]
         return Items(self.ids, self.word, self.start, self.length, self.gram[keep], self.item[keep], self.at[keep])
 
 
@@ -110,7 +122,7 @@ def _found(texts: text_bytes.Texts, items: Items, n: int, least: float) -> Itera
     """Text number, item number and score of each item found in a text."""
     word, of = _tokens(texts)
     gram, first = _grams(word, of, n)
-    hit = items.find(gram)
+    hit = _find(items.gram, gram)
     low, high = np.searchsorted(items.gram, gram[hit]), np.searchsorted(items.gram, gram[hit], "right")
     times = high - low
     seed = np.repeat(low, times) + np.arange(int(times.sum())) - np.repeat(np.cumsum(times) - times, times)
@@ -138,29 +150,31 @@ def _found(texts: text_bytes.Texts, items: Items, n: int, least: float) -> Itera
 
 
 def _seeds(docs: DataFrame, items: Items, n: int) -> Items:
-    """The items with their rare n-grams only, after one pass that counts all of them in the corpus."""
-    shared = docs.sparkSession.sparkContext.broadcast(items)
+    """The items with their rare n-grams only, after one pass that counts their words in the corpus."""
+    vocabulary = np.unique(items.word)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        totals = np.zeros(len(known.gram), np.int64)
+        totals = np.zeros(len(known), np.int64)
         for batch in batches:
-            for texts in text_bytes.pieces(batch["text"]):
-                gram, _ = _grams(*_tokens(texts), n)
-                gram = gram[known.find(gram)]
-                totals += np.bincount(np.searchsorted(known.gram, gram), minlength=len(totals))
+            for texts in _pieces(batch["text"]):
+                word, _ = _tokens(texts)
+                totals += np.bincount(np.searchsorted(known, word[_find(known, word)]), minlength=len(totals))
         some = np.flatnonzero(totals)
-        yield pa.record_batch({"gram": known.gram[some].view(np.int64), "n": totals[some]})
+        yield pa.record_batch({"word": some, "n": totals[some]})
 
-    counts = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    return items.rarer_half({r["gram"]: r["n"] for r in counts.collect()})
+    counts = np.zeros(len(vocabulary), np.int64)
+    for row in docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect():
+        counts[row["word"]] = row["n"]
+    return items.rare(vocabulary, counts, n)
 
 
 def _matches(items: Broadcast, n: int, least: float):
     @F.arrow_udf("array<struct<item_id:long,score:double>>")
     def matches(column: pa.Array) -> pa.Array:
         known, rows = items.value, [[] for _ in range(len(column))]
-        for texts in text_bytes.pieces(column):
+        for texts in _pieces(column):
             for text, item, score in _found(texts, known, n, least):
                 rows[texts.first + text].append({"item_id": known.ids[item], "score": score})
         return pa.array(rows, pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64())])))
@@ -168,10 +182,10 @@ def _matches(items: Broadcast, n: int, least: float):
     return matches
 
 
-def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, n: int = 4, least: float = 0.5) -> DataFrame:
+def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, n: int = 3, least: float = 0.5) -> DataFrame:
     """``docs`` with ``matches``: the benchmark items each text holds, with alignment scores.
 
-    Of each item's word n-grams those in the rarer half by their count in all texts are seeds.
+    Of each item's word n-grams all but the quarter of the most common words in all texts are seeds.
     Where a text has a seed, the item is aligned with the words around it; it is held if the
     alignment reaches ``least`` of the item's length.  ``matches`` is an array of structs of
     ``item_id`` and ``score``; it is empty for NULL and empty texts.  Items of fewer than ``n``
@@ -190,3 +204,9 @@ def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, n: int = 4, le
 
         found.append(_matches(shared, n, least)("text"))
     return docs.withColumn("matches", F.concat(*found))
+
+
+def keep_clean(docs: DataFrame, benchmark: DataFrame, n: int = 3, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that hold no benchmark item."""
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return with_benchmark_matches(rows, benchmark, n, least).where(F.size("matches") == 0).select("row.*")
