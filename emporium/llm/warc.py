@@ -93,6 +93,8 @@ def _record(data: bytes, start: int) -> tuple[Record, int] | str:
     end = data.find(b"\r\n\r\n", start)
     if end < 0:
         return "header without end"
+    if _VERSION.search(data, start + 1, end):
+        return "header runs into another record"
     pairs = (line.partition(":") for line in data[start:end].decode("utf-8", "replace").split("\r\n")[1:])
     headers = {key.strip().lower(): value.strip() for key, _, value in pairs}
     if not headers.get("content-length", "").isdecimal():
