@@ -4,17 +4,18 @@
   trimmed) and records one audit row per source.  A source whose read or
   write fails is recorded and the others still load.
 * ``load_silver`` builds the six silver frames, validates all of them and
-  only then overwrites the six tables.  In ``fail`` mode any violation
+  only then replaces the six tables.  In ``fail`` mode any violation
   raises and silver is left untouched; ``report`` mode writes and records.
+  The catalog shows the new tables only after all six are written.
 * ``publish_gold`` replaces the four gold views, which read current silver.
-* ``refresh_warehouse`` runs the steps in dependency order.  Every write is an
-  overwrite of a fixed folder, so running again after a stop reaches the same
-  bronze, silver and gold; only the load log grows.
+* ``refresh_warehouse`` runs the steps in dependency order.  Running it again
+  after a stop reaches the same bronze, silver and gold; only the load log
+  gets more rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -28,9 +29,14 @@ from emporium.session import checkpoint_dir
 from emporium.sources.catalog import (
     Stopwatch,
     Warehouse,
+    Written,
     append_load_log,
     create_layers,
+    register_table,
     replace_table,
+    replace_view,
+    show_version,
+    write_version,
 )
 from emporium.sources.csv import csv_scan, trim_headers
 from emporium.sources.raw import RAW_SCHEMAS
@@ -55,26 +61,50 @@ class ValidationFailed(RuntimeError):
 
 
 def parquet_sources(spark: SparkSession, source_dir: str) -> dict[str, Callable[[], DataFrame]]:
-    """Readers for the nine raw sources stored as Parquet, each with its declared schema."""
+    """Readers for the nine raw sources stored as Parquet.
+
+    Column names are trimmed, declared columns get their declared types and
+    further columns stay as they are.  Reading a source that lacks a declared
+    column raises.
+    """
     base = source_dir.rstrip("/")
     return {
-        BRONZE_NAMES[name]: (lambda n=name: spark.read.schema(RAW_SCHEMAS[n]).parquet(f"{base}/{n}.parquet"))
+        BRONZE_NAMES[name]: (lambda n=name: _declared(spark.read.parquet(f"{base}/{n}.parquet"), RAW_SCHEMAS[n]))
         for name in RAW_SCHEMAS
     }
 
 
+def _declared(source: DataFrame, schema: T.StructType) -> DataFrame:
+    df = trim_headers(source)
+    missing = [f.name for f in schema if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"columns missing from the source: {', '.join(missing)}")
+    types = {f.name: f.dataType for f in schema}
+    present = {f.name: f.dataType for f in df.schema}
+    cast = {name: F.col(f"`{name}`").cast(kind) for name, kind in types.items() if present[name] != kind}
+    return df.withColumns(cast) if cast else df
+
+
+# Feeds whose text fields hold line breaks; the files of all others can be split.
+MULTI_LINE_FEEDS = ("raw_reviews",)
+
+
 def csv_sources(
-    spark: SparkSession, source_dir: str, file_name: str = "{name}.csv", multi_line: bool = True
+    spark: SparkSession,
+    source_dir: str,
+    file_name: str = "{name}.csv",
+    multi_line: Collection[str] = MULTI_LINE_FEEDS,
 ) -> dict[str, Callable[[], DataFrame]]:
     """Readers for the nine raw sources exported as header CSV files or folders.
 
     ``file_name`` is the path of each export under ``source_dir``, with
-    ``{name}`` standing for the raw table name.
+    ``{name}`` standing for the raw table name.  ``multi_line`` names the feeds
+    with line breaks inside fields, whose files are read by one task each.
     """
     base = source_dir.rstrip("/")
     return {
         BRONZE_NAMES[name]: (
-            lambda n=name: csv_scan(spark, f"{base}/{file_name.format(name=n)}", RAW_SCHEMAS[n], multi_line)
+            lambda n=name: csv_scan(spark, f"{base}/{file_name.format(name=n)}", RAW_SCHEMAS[n], n in multi_line)
         )
         for name in RAW_SCHEMAS
     }
@@ -150,7 +180,7 @@ def silver_frames(feeds: RawFeeds) -> dict[str, Callable[[], DataFrame]]:
 
 
 def load_silver(wh: Warehouse, bronze: BronzeFrames | None = None, on_violation: str = "fail") -> DataFrame:
-    """Validate the six silver frames, then overwrite the six silver tables.
+    """Validate the six silver frames, write them, then show all six as the silver tables.
 
     Returns ``table_name``, ``rows_written`` and ``violations`` per table.
     """
@@ -172,14 +202,16 @@ def load_silver(wh: Warehouse, bronze: BronzeFrames | None = None, on_violation:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {wh.silver}")
         checkpoint_dir(spark)  # resolved once, before the writer threads number their keys
 
-        def write(table: str, build: Callable[[], DataFrame]) -> tuple:
+        def write(table: str, build: Callable[[], DataFrame]) -> tuple[Written, tuple]:
             with Stopwatch() as sw:
-                rows = replace_table(build(), wh.name("silver", table), wh.location("silver", table))
-            return ("silver", table, True, rows, None, None, sw.finished_at, sw.elapsed)
+                version = write_version(build(), wh.location("silver", table))
+            return version, ("silver", table, True, version.rows, None, None, sw.finished_at, sw.elapsed)
 
         with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
             futures = [pool.submit(write, t, b) for t, b in silver_frames(bronze.feeds).items()]
-            records = [f.result() for f in futures]
+            versions, records = (list(x) for x in zip(*[f.result() for f in futures]))
+        for version, record in zip(versions, records):
+            show_version(spark, wh.name("silver", record[1]), version)
         written = {r[1]: r[3] for r in records}
         replace_table(
             spark.createDataFrame(per_rule, summary.schema),
@@ -200,7 +232,7 @@ def publish_gold(wh: Warehouse) -> DataFrame:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {wh.gold}")
     counts = []
     for view in gold.GOLD_VIEWS:
-        spark.sql(gold.view_statement(view, wh.silver, wh.gold))
+        replace_view(spark, gold.view_statement(view, wh.silver, wh.gold))
         counts.append((view, spark.table(wh.name("gold", view)).count()))
     return spark.createDataFrame(counts, "view_name string, row_count long")
 
@@ -242,6 +274,49 @@ def latest_loads(wh: Warehouse) -> DataFrame:
     )
 
 
+# Bronze tables that later deliveries add to, with the key that tells which rows they replace.
+DELIVERY_KEYS = {
+    "customers": "customer_id",
+    "orders": "order_id",
+    "order_items": "order_id",
+    "order_payments": "order_id",
+}
+
+
+def merge_delivery(existing: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
+    """Existing rows whose key was not delivered, and all delivered rows; NULL keys replace nothing."""
+    keys = delivered.select(F.col(key).alias("__delivered")).where(F.col("__delivered").isNotNull())
+    kept = existing.join(keys, F.col(key) == F.col("__delivered"), "left_anti")
+    return kept.unionByName(delivered, allowMissingColumns=True)
+
+
+def apply_delivery(wh: Warehouse, delivery: Mapping[str, DataFrame]) -> DataFrame:
+    """Merge a delivery into the bronze tables, then bring silver and gold up to date; returns order facts.
+
+    ``delivery`` has rows for each table of ``DELIVERY_KEYS``.  A delivered key
+    replaces all earlier rows of that key, so applying a delivery again, also
+    after a stop halfway, ends in the same tables.
+    """
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        merged = {t: merge_delivery(wh.table("bronze", t), delivery[t], key) for t, key in DELIVERY_KEYS.items()}
+        written = {t: pool.submit(write_version, df, wh.location("bronze", t)) for t, df in merged.items()}
+        for table, version in written.items():
+            show_version(wh.spark, wh.name("bronze", table), version.result())
+    load_silver(wh, on_violation="report")
+    publish_gold(wh)
+    return wh.table("gold", "fact_orders")
+
+
+def store_sales_mart(wh: Warehouse, mart: DataFrame) -> DataFrame:
+    """Replace the table ``gold.sales_mart``, partitioned by month of purchase; returns its stored rows."""
+    month = F.date_format("purchase_date", "yyyy-MM").alias("purchase_month")
+    version = write_version(mart.select("*", month), wh.location("gold", "sales_mart"), partition_by=["purchase_month"])
+    name = wh.name("gold", "sales_mart")
+    register_table(wh.spark, name, version.folder)
+    wh.spark.sql(f"MSCK REPAIR TABLE {name}")
+    return wh.spark.table(name).select(*mart.columns)
+
+
 def refresh_warehouse(wh: Warehouse, sources: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
     """Create layers, load bronze, refresh silver (report mode), publish gold; return order facts."""
     create_layers(wh)

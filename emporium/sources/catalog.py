@@ -1,14 +1,20 @@
 """Catalog layers and table sinks.
 
-Layer tables are external Parquet tables: each has a fixed folder under the
-warehouse root, so a full refresh is an overwrite of that folder and a new
-session (whose catalog may be empty) can recreate the table over it.
+Layer tables are external Parquet tables.  Every write goes to a new folder
+under the table's place in the warehouse root, and the catalog table is pointed
+at it once it is complete.  Readers that opened the table before keep the files
+they know, and several refreshes can run at once; the last one to finish is
+current.  Folders of earlier writes stay until the owner of the storage expires
+them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import time
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -53,15 +59,59 @@ def create_layers(wh: Warehouse, reset: bool = False, silver_schemas: dict[str,
     )
 
 
-def replace_table(df: DataFrame, name: str, location: str) -> int:
-    """Overwrite table ``name`` at ``location`` with ``df``; returns the rows written.
+@dataclass(frozen=True)
+class Written:
+    """A complete copy of a table that the catalog does not show yet."""
+
+    folder: str
+    schema: T.StructType
+    rows: int
+
+
+def write_version(df: DataFrame, location: str, partition_by: Sequence[str] = ()) -> Written:
+    """Write ``df`` to a new folder under ``location``.
 
     The row count is observed while writing, so the data is read once.
     """
-    obs = Observation(f"write:{name}")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
-    return int(obs.get["rows"])
+    obs = Observation()
+    folder = f"{location}/v-{uuid.uuid4().hex}"
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.partitionBy(*partition_by).parquet(folder)
+    return Written(folder, df.schema, int(obs.get["rows"]))
+
+
+# Threads of one session share its catalog, where a table is looked up and then changed.
+_CATALOG = threading.RLock()
+
+
+def show_version(spark: SparkSession, name: str, written: Written) -> None:
+    """Point catalog table ``name`` at a written version.
+
+    A table whose columns stay is only given the new location, so it is there
+    for readers throughout.
+    """
+    columns = lambda schema: [(f.name, f.dataType) for f in schema]
+    with _CATALOG:
+        if spark.catalog.tableExists(name):
+            if columns(spark.table(name).schema) == columns(written.schema):
+                escaped = written.folder.replace("'", "\\'")
+                spark.sql(f"ALTER TABLE {name} SET LOCATION '{escaped}'")
+                spark.catalog.refreshTable(name)
+                return
+            spark.sql(f"DROP TABLE {name}")
+        spark.catalog.createTable(name, path=written.folder, source="parquet", schema=written.schema)
+
+
+def replace_view(spark: SparkSession, statement: str) -> None:
+    """Run a ``CREATE OR REPLACE VIEW`` statement; two at once for one view would fail."""
+    with _CATALOG:
+        spark.sql(statement)
+
+
+def replace_table(df: DataFrame, name: str, location: str) -> int:
+    """Make ``df`` the content of table ``name``, whose versions lie under ``location``; returns its rows."""
+    written = write_version(df, location)
+    show_version(df.sparkSession, name, written)
+    return written.rows
 
 
 def register_table(spark: SparkSession, name: str, location: str) -> DataFrame:
@@ -70,10 +120,11 @@ def register_table(spark: SparkSession, name: str, location: str) -> DataFrame:
     Streaming sink folders keep a commit log; reads through the table see only
     committed files.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
     escaped = location.replace("'", "\\'")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{escaped}'")
-    return spark.table(name)
+    with _CATALOG:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{escaped}'")
+        return spark.table(name)
 
 
 def replace_table_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
@@ -115,16 +166,20 @@ class Stopwatch:
 def append_load_log(wh: Warehouse, records: list[tuple]) -> DataFrame:
     """Append load records (rows of ``LOAD_LOG_SCHEMA``) to ``bronze.load_log``; returns them.
 
-    The records are appended to the log's folder and the catalog table is
-    (re)declared over it, so a new session whose catalog is empty keeps the
-    earlier records instead of starting the table afresh.
+    Each call writes a folder of its own within the log, so loads that end at
+    the same time do not disturb each other.  The catalog table is declared over
+    the whole log, so a new session whose catalog is empty keeps the earlier
+    records instead of starting the table afresh.
     """
     spark = wh.spark
     df = spark.createDataFrame(records, LOAD_LOG_SCHEMA)
     location = wh.location("bronze", "load_log")
-    df.write.mode("append").parquet(location)
+    df.write.parquet(f"{location}/load-{uuid.uuid4().hex}")
     name = wh.name("bronze", "load_log")
-    escaped = location.replace("'", "\\'")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{escaped}'")
-    spark.catalog.refreshTable(name)
+    with _CATALOG:
+        if not spark.catalog.tableExists(name):
+            spark.catalog.createTable(
+                name, path=location, source="parquet", schema=LOAD_LOG_SCHEMA, recursiveFileLookup="true"
+            )
+        spark.catalog.refreshTable(name)
     return df

@@ -100,15 +100,18 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
+# Feeds of the next delivery, in the form of the raw feeds.
+NEXT_TABLES = ("next_customers", "next_orders", "next_order_items", "next_payments")
+
 
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one raw feed stored as ``<source_dir>/<name>.parquet``.
+    """Read one raw feed, or its next delivery, stored as ``<source_dir>/<name>.parquet``.
 
     Columns are selected and cast to the declared schema, so extra columns in
     the files are ignored and a narrower physical type (an int32 count) is
     widened the same way on every run.
     """
-    schema = RAW_SCHEMAS[name]
+    schema = RAW_SCHEMAS[name.replace("next_", "raw_") if name in NEXT_TABLES else name]
     df = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
     present = {f.name: f.dataType for f in df.schema.fields}
     cols = []

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -123,3 +126,67 @@ def test_load_log_survives_a_catalog_that_lost_the_table(spark):
     spark.sql(f"DROP TABLE {wh.name('bronze', 'load_log')}")
     W.load_bronze(wh, {"sellers": sources["sellers"]})
     assert W.load_audit(wh).count() == 2
+
+
+def test_a_result_can_be_read_after_a_later_refresh(spark):
+    wh = _wh(spark, "reader")
+    facts = W.refresh_warehouse(wh, W.parquet_sources(spark, data_dir("sf0.001")))
+    expected = _rows(facts)
+    W.refresh_warehouse(wh, W.parquet_sources(spark, data_dir("odd")))
+    assert _rows(facts) == expected
+    assert _rows(wh.table("gold", "fact_orders")) != expected
+
+
+def test_two_refreshes_at_once(spark):
+    wh = _wh(spark, "twice")
+    create_layers(wh)
+    with ThreadPoolExecutor(2) as pool:
+        runs = [pool.submit(W.refresh_warehouse, wh, W.parquet_sources(spark, data_dir("sf0.001"))) for _ in range(2)]
+        first, second = (_rows(r.result()) for r in runs)
+    assert first == second and first
+
+
+def test_another_process_can_refresh_the_same_folder(spark, tmp_path):
+    script = """
+import sys
+from emporium.plans import warehouse as W
+from emporium.session import local_session
+from emporium.sources.catalog import Warehouse
+spark = local_session(2, spark__sql__warehouse__dir=sys.argv[3])
+for _ in range(2):
+    print(W.refresh_warehouse(Warehouse(spark, sys.argv[1]), W.parquet_sources(spark, sys.argv[2])).count())
+"""
+    wh = _wh(spark, "shared")
+    other = subprocess.Popen(
+        [sys.executable, "-c", script, wh.root, data_dir("sf0.001"), str(tmp_path)], stdout=subprocess.PIPE, text=True
+    )
+    counts = []
+    while other.poll() is None or not counts:
+        counts.append(W.refresh_warehouse(wh, W.parquet_sources(spark, data_dir("sf0.001"))).count())
+    assert other.returncode == 0
+    assert set(other.stdout.read().split()) == {str(n) for n in counts}
+
+
+def test_bronze_keeps_padded_names_and_extra_columns_and_reports_missing_ones(spark, tmp_path):
+    wh = _wh(spark, "columns")
+    create_layers(wh)
+    sellers = spark.createDataFrame([("s1", 1001, "city", "SP", 7)], "` seller_id ` string, seller_zip_code_prefix int, `seller_city ` string, seller_state string, extra int")
+    sellers.write.parquet(str(tmp_path / "raw_sellers.parquet"))
+    spark.createDataFrame([("c1",)], "customer_id string").write.parquet(str(tmp_path / "raw_customers.parquet"))
+    sources = W.parquet_sources(spark, str(tmp_path))
+    audit = {r["table_name"]: r for r in W.load_bronze(wh, {t: sources[t] for t in ("sellers", "customers")}).collect()}
+    assert audit["sellers"]["loaded"] and audit["sellers"]["columns_loaded"] == 5
+    assert wh.table("bronze", "sellers").head().asDict() == {
+        "seller_id": "s1", "seller_zip_code_prefix": "1001", "seller_city": "city", "seller_state": "SP", "extra": 7
+    }
+    assert not audit["customers"]["loaded"] and "customer_city" in audit["customers"]["error"]
+
+
+def test_a_delivery_applied_twice_changes_nothing(spark):
+    from emporium.jobs.warehouse import _next_delivery
+
+    wh = _wh(spark, "delivery")
+    W.refresh_warehouse(wh, W.parquet_sources(spark, data_dir("odd")))
+    delivery = _next_delivery(spark, data_dir("odd"))
+    facts = _rows(W.apply_delivery(wh, delivery))
+    assert _rows(W.apply_delivery(wh, delivery)) == facts
