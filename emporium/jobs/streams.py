@@ -3,14 +3,12 @@
 Each job keeps its output and its stream checkpoint in a folder named after
 the job and the source folder, under ``<spark.sql.warehouse.dir>/emporium_streams``.
 Calling a job again resumes its stream from the checkpoint: files already
-processed are not read again and files that arrived since are added.
+processed are not read again and files that arrived since are added.  If a
+processed file was replaced, the job starts anew from the present files.
 """
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.jobs.warehouse import default_warehouse
@@ -21,6 +19,7 @@ from emporium.sources.raw import RAW_SCHEMAS, read_raw
 from emporium.streaming.daily_revenue import stream_daily_revenue
 from emporium.streaming.ingest import ingest_orders
 from emporium.streaming.sources import run_until_caught_up
+from emporium.streaming.state import Feed, stream_folder
 from emporium.streaming.upsert import KeyedSnapshots, upsert_orders
 
 
@@ -28,22 +27,22 @@ from emporium.streaming.upsert import KeyedSnapshots, upsert_orders
 # could not resume from (a different de-duplication key, new state columns)
 # bumps the version, so the job starts a new checkpoint instead of failing.
 STREAM_VERSIONS = {
-    "orders_stream_ingest": 2,
-    "items_stream_daily_revenue": 1,
-    "incremental_orders_upsert": 1,
+    "orders_stream_ingest": 3,
+    "items_stream_daily_revenue": 2,
+    "incremental_orders_upsert": 2,
 }
 
 
-def _stream_folder(spark: SparkSession, job: str, source_dir: str) -> str:
-    """Output and checkpoint folder of ``job`` reading ``source_dir``."""
-    source = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:16]
-    return f"{warehouse_dir(spark)}/emporium_streams/{job}/v{STREAM_VERSIONS[job]}/{source}"
+def _stream(spark: SparkSession, job: str, source_dir: str, name: str) -> tuple[str, Feed]:
+    """Output and checkpoint folder of ``job``, and the feed it reads."""
+    feed = Feed.find(spark, source_dir, name)
+    return stream_folder(spark, f"{warehouse_dir(spark)}/emporium_streams/{job}/v{STREAM_VERSIONS[job]}", feed), feed
 
 
 def orders_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream raw orders into ``bronze.orders_stream``, each distinct row once."""
-    run = _stream_folder(spark, "orders_stream_ingest", source_dir)
-    q = ingest_orders(spark, source_dir, f"{run}/bronze_orders", f"{run}/checkpoint", file_glob="raw_orders.parquet")
+    run, feed = _stream(spark, "orders_stream_ingest", source_dir, "raw_orders")
+    q = ingest_orders(spark, feed.folder, f"{run}/bronze_orders", f"{run}/checkpoint", file_glob=feed.file_glob)
     run_until_caught_up(q)
     wh = default_warehouse(spark)
     create_layers(wh)
@@ -52,8 +51,8 @@ def orders_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def items_stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream raw item rows into running units, revenue and freight per shipping day."""
-    run = _stream_folder(spark, "items_stream_daily_revenue", source_dir)
-    q = stream_daily_revenue(spark, source_dir, f"{run}/daily", f"{run}/checkpoint", file_glob="raw_order_items.parquet")
+    run, feed = _stream(spark, "items_stream_daily_revenue", source_dir, "raw_order_items")
+    q = stream_daily_revenue(spark, feed.folder, f"{run}/daily", f"{run}/checkpoint", file_glob=feed.file_glob)
     run_until_caught_up(q)
     return spark.read.parquet(f"{run}/daily").select(
         "ship_date", "units", "revenue", "freight"
@@ -62,9 +61,9 @@ def items_stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFram
 
 def incremental_orders_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream raw orders into a keyed current-orders table; the last arriving version wins."""
-    run = _stream_folder(spark, "incremental_orders_upsert", source_dir)
+    run, feed = _stream(spark, "incremental_orders_upsert", source_dir, "raw_orders")
     table = KeyedSnapshots(spark, f"{run}/current_orders")
-    q = upsert_orders(spark, source_dir, table, f"{run}/checkpoint", file_glob="raw_orders.parquet")
+    q = upsert_orders(spark, feed.folder, table, f"{run}/checkpoint", file_glob=feed.file_glob)
     run_until_caught_up(q)
     versions = table.versions()
     if not versions:

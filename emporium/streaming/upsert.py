@@ -6,7 +6,8 @@ is the current table.  Each batch merges its rows with the current snapshot
 (the last arriving version of every order id wins) and writes the next
 snapshot, never the one it reads.  Re-running a batch after a failure
 rewrites the same snapshot from the same inputs, so the result does not
-depend on retries, restarts or how rows were split into batches.
+depend on retries, restarts or how rows were split into batches.  Snapshots that
+a stream wrote are removed once two newer ones are complete.
 
 A table format with ``MERGE INTO`` (Delta Lake, Iceberg) would rewrite only
 the files holding changed keys; without one, a batch rewrites the table.
@@ -14,7 +15,7 @@ the files holding changed keys; without one, a batch rewrites the table.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ class KeyedSnapshots:
     path: str
     key: str = "order_id"
     columns: tuple[str, ...] = ORDER_COLUMNS
+    #: Batches written through this object, whose snapshots are its own to remove.
+    own: list[int] = field(default_factory=list)
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -80,6 +83,11 @@ class KeyedSnapshots:
             incoming = older.unionByName(incoming)
         merged = latest_by_key(incoming, self.key, [F.col(c) for c in ARRIVAL], self.columns)
         merged.write.mode("overwrite").parquet(f"{self.path}/v={batch}")
+        if batch not in self.own:  # a batch that runs again writes its snapshot again
+            self.own.append(batch)
+        fs, _, jvm = self._fs()
+        while len(self.own) > 2:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(f"{self.path}/v={self.own.pop(0)}"), True)
 
 
 def upsert_files(

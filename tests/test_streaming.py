@@ -176,3 +176,45 @@ def test_stream_jobs_resume_instead_of_repeating(spark):
     assert streams.incremental_orders_upsert(spark, src).count() == upserted
     daily = sorted(map(repr, streams.items_stream_daily_revenue(spark, src).collect()))
     assert sorted(map(repr, streams.items_stream_daily_revenue(spark, src).collect())) == daily
+
+
+def _feed(folder, orders, items):
+    """Both feeds of a source folder, each a folder of parts."""
+    for name, rows in (("raw_orders", orders), ("raw_order_items", items)):
+        rows.repartition(3).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+
+
+def test_stream_jobs_read_folders_and_notice_replaced_files(spark, tmp_path):
+    from emporium.jobs import streams
+    from emporium.sources.raw import read_raw
+    from tests.compare import data_dir
+
+    jobs = (streams.orders_stream_ingest, streams.items_stream_daily_revenue, streams.incremental_orders_upsert)
+    rows = lambda job, folder: sorted(map(repr, job(spark, folder).collect()))
+    source, parts = data_dir("sf0.001"), str(tmp_path / "parts")
+    orders, items = read_raw(spark, source, "raw_orders"), read_raw(spark, source, "raw_order_items")
+    # Each order once, so that the order of the parts does not decide which version is last.
+    orders = orders.dropDuplicates(["order_id"]).checkpoint()
+    _feed(parts, orders, items)
+    single = str(tmp_path / "single")
+    os.makedirs(single)
+    for name, frame in (("raw_orders", orders), ("raw_order_items", items)):
+        pq.write_table(frame.toArrow(), f"{single}/{name}.parquet")
+    for job in jobs:
+        assert rows(job, parts) == rows(job, single) != []
+    _feed(parts, orders.limit(5), items.limit(5))
+    assert len(rows(streams.orders_stream_ingest, parts)) == 5
+    assert len(rows(streams.incremental_orders_upsert, parts)) == orders.limit(5).where("order_id IS NOT NULL").count()
+    assert sum(r["units"] for r in streams.items_stream_daily_revenue(spark, parts).collect()) <= 5
+
+
+def test_a_stream_resumes_from_another_working_folder(spark, tmp_path, monkeypatch):
+    from emporium.streaming.state import Feed, stream_folder
+
+    spark.range(3).write.parquet(str(tmp_path / "in" / "raw_orders.parquet"))
+    place = lambda: stream_folder(spark, str(tmp_path / "state"), Feed.find(spark, f"file://{tmp_path}/in", "raw_orders"))
+    first = place()
+    monkeypatch.chdir(tmp_path)
+    assert place() == first
+    spark.range(1).write.mode("append").parquet(str(tmp_path / "in" / "raw_orders.parquet"))
+    assert place() == first
