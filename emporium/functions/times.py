@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-# Exact shape of a valid time text: four-digit year, two-digit fields.
-TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+# Exact shape of a valid time text: four-digit year, two-digit fields, and no line break after them.
+TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -2,7 +2,7 @@
 SELECT order_id, reason FROM (
   SELECT order_id,
     CASE WHEN order_id IS NULL THEN 'null_key'
-         WHEN length(rtrim(order_id)) > 50 THEN 'key_too_long'
+         WHEN length(order_id) > 50 THEN 'key_too_long'
          WHEN order_status IS NOT NULL AND lower(rtrim(order_status)) NOT IN
               ('approved','delivered','created','invoiced','processing','unavailable','canceled','shipped') THEN 'bad_status'
          WHEN (order_purchase_timestamp IS NOT NULL AND NOT coalesce(regexp_full_match(order_purchase_timestamp, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') AND try_strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') IS NOT NULL, false)) OR (order_approved_at IS NOT NULL AND NOT coalesce(regexp_full_match(order_approved_at, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') AND try_strptime(order_approved_at, '%Y-%m-%d %H:%M:%S') IS NOT NULL, false)) OR (order_delivered_carrier_date IS NOT NULL AND NOT coalesce(regexp_full_match(order_delivered_carrier_date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') AND try_strptime(order_delivered_carrier_date, '%Y-%m-%d %H:%M:%S') IS NOT NULL, false))

@@ -1,7 +1,7 @@
 """Split raw order rows into valid rows and a quarantine of rows breaking silver rules.
 
 A row is quarantined with the first rule it breaks, in this order:
-``null_key`` (no order id), ``key_too_long`` (id over 50 characters),
+``null_key`` (no order id), ``key_too_long`` (id over 50 characters, spaces at its end included),
 ``bad_status`` (status outside the allowed names; NULL passes) and
 ``bad_time`` (a time text that is set but not a valid time).
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.functions.text import normalised, text_length
+from emporium.functions.text import normalised
 from emporium.functions.times import parse_time
 from emporium.plans.validation import ORDER_STATUSES
 from emporium.sources.raw import ORDER_TIMES
@@ -26,7 +26,7 @@ def quarantine_reason(orders: DataFrame) -> F.Column:
         bad_time = term if bad_time is None else (bad_time | term)
     return (
         F.when(F.col("order_id").isNull(), "null_key")
-        .when(text_length("order_id") > 50, "key_too_long")
+        .when(F.length("order_id") > 50, "key_too_long")
         .when(status.isNotNull() & ~normalised(status).isin(list(ORDER_STATUSES)), "bad_status")
         .when(bad_time, "bad_time")
     )
