@@ -95,8 +95,11 @@ def approx_distinct_buyers_by_state(spark: SparkSession, source_dir: str) -> Dat
 
 
 def approx_distinct_products_per_seller(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate distinct products each seller sold (HyperLogLog++)."""
-    return sketches.approx_distinct(_units(RawTables(spark, source_dir)), ["seller_id"], "product_id", "products")
+    """Distinct products each seller sold, counted exactly.
+
+    Most sellers have few products, so distinct pairs take less memory than a sketch per seller.
+    """
+    return A.distinct_products_per_seller(RawTables(spark, source_dir).order_items)
 
 
 def approx_delivery_days_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -40,23 +40,41 @@ def foreign_key_violations(
     """One row per child row whose non-NULL key has no parent; NULL keys pass.
 
     A left anti join: both sides shuffle on the key, and adaptive execution
-    splits a child partition that one hot key has made too large.
+    splits a child partition that one hot key has made too large.  It can do so
+    only if ``parent`` has plain rows: an aggregate would need its keys whole.
     """
+    return _orphans(child, parent, child_key, parent_key).select(
+        F.lit(relation).alias("relation"), F.col(child_key).cast("string").alias("key_value")
+    )
+
+
+def count_orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
+    """``violations``: how many rows ``foreign_key_violations`` has.
+
+    Child rows are counted per key first, so a hot key is one row per task.
+    """
+    per_key = child.groupBy(child_key).agg(F.count(F.lit(1)).alias("row_count"))
+    total = _orphans(per_key, parent, child_key, parent_key).agg(F.sum("row_count").alias("violations"))
+    return total.select(F.coalesce("violations", F.lit(0)).alias("violations"))
+
+
+def _orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
     keys = parent.select(F.col(parent_key).alias("__parent_key"))
-    orphans = child.where(F.col(child_key).isNotNull()).join(
+    return child.where(F.col(child_key).isNotNull()).join(
         keys, F.col(child_key) == F.col("__parent_key"), "left_anti"
     )
-    return orphans.select(
-        F.lit(relation).alias("relation"), F.col(child_key).cast("string").alias("key_value")
-    )
+
+
+def outside_domain(column: str, allowed: Iterable[str]) -> Column:
+    """Predicate: a set value is none of ``allowed``, compared lower-cased without trailing spaces."""
+    return F.col(column).isNotNull() & ~normalised(column).isin([a.lower() for a in allowed])
 
 
 def domain_violations(
     df: DataFrame, column: str, allowed: Iterable[str], table_name: str
 ) -> DataFrame:
     """Values outside ``allowed`` after lower-casing and trailing-space removal; NULL passes."""
-    names = [a.lower() for a in allowed]
-    bad = df.where(F.col(column).isNotNull() & ~normalised(column).isin(names))
+    bad = df.where(outside_domain(column, allowed))
     return bad.select(
         F.lit(table_name).alias("table_name"),
         F.lit(column).alias("column_name"),

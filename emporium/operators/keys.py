@@ -2,18 +2,17 @@
 
 A global ``row_number()`` window moves every row into a single partition.
 Instead the frame is checkpointed so its partitions are fixed, each row takes
-its position inside its partition from ``monotonically_increasing_id`` and the
-per-partition row counts (one small row per partition) give each partition's
-starting offset.  The numbering is therefore a dense 1..n whatever the
+its position inside its partition from ``monotonically_increasing_id`` and a
+running total of the row counts per partition gives each partition's starting
+offset.  These offsets, one row per partition, are joined.  The numbering is therefore a dense 1..n whatever the
 partition count, and a lost executor re-reads the same checkpointed rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.session import checkpoint_dir
@@ -33,16 +32,13 @@ def surrogate_keys(df: DataFrame, name: str, order_by: Sequence[str] | None = No
     if order_by:
         df = df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
     stable = df.checkpoint(eager=True)
-    counts = dict(
-        (r[0], r[1])
-        for r in stable.groupBy(F.spark_partition_id().alias("p")).count().collect()
-    )
-    n_parts = stable.rdd.getNumPartitions()
-    sizes = [counts.get(p, 0) for p in range(n_parts)]
-    starts = [0, *accumulate(sizes)][:n_parts] or [0]
-    offsets = F.array(*[F.lit(s).cast("long") for s in starts])
     mid = F.monotonically_increasing_id()
-    partition = F.shiftright(mid, _POSITION_BITS).cast("int")
-    position = mid.bitwiseAND((1 << _POSITION_BITS) - 1)
-    key = (F.element_at(offsets, partition + 1) + position + 1).alias(name)
-    return stable.select(key, *[F.col(c) for c in stable.columns])
+    placed = stable.select(F.struct("*").alias("__row"), mid.alias("__id"))
+    partition = F.shiftright("__id", _POSITION_BITS)
+    sizes = stable.select(F.shiftright(mid, _POSITION_BITS).alias("__of")).groupBy("__of").count()
+    before = F.sum("count").over(Window.orderBy("__of")) - F.col("count")
+    # One row per partition, 16 bytes each: small enough to broadcast at any data size.
+    offsets = F.broadcast(sizes.select("__of", before.alias("__before")))
+    position = F.col("__id").bitwiseAND((1 << _POSITION_BITS) - 1)
+    key = (F.col("__before") + position + 1).alias(name)
+    return placed.join(offsets, partition == F.col("__of")).select(key, "__row.*")

@@ -169,10 +169,14 @@ def state_freight_flows(
         .groupBy("order_id")
         .agg(F.min("customer_state").alias("customer_state"))
     )
-    per_pair = lines.groupBy("order_id", "seller_id").agg(
+    per_order = lines.groupBy("order_id", "seller_id").agg(
         F.sum("quantity").alias("units"), F.sum("total_freight_value").alias("freight")
     )
-    joined = per_pair.join(order_state, "order_id", "left").join(seller_states(sellers), "seller_id", "left")
+    # Summed per seller and customer state before the seller's state is joined: a large seller has a row per state.
+    per_state = per_order.join(order_state, "order_id", "left").groupBy("seller_id", "customer_state").agg(
+        F.sum("units").alias("units"), F.sum("freight").alias("freight")
+    )
+    joined = per_state.join(seller_states(sellers), "seller_id", "left")
     return joined.groupBy("seller_state", "customer_state").agg(
         F.sum("units").cast("long").alias("units"), _money_sum("freight").alias("freight")
     )
@@ -231,3 +235,9 @@ def zip_centroids(geolocation: DataFrame) -> DataFrame:
         F.avg("geolocation_lat").alias("lat"),
         F.avg("geolocation_lng").alias("lng"),
     )
+
+
+def distinct_products_per_seller(items: DataFrame) -> DataFrame:
+    """Number of distinct non-NULL products per seller, NULL seller included."""
+    pairs = items.select("seller_id", "product_id").distinct()
+    return pairs.groupBy("seller_id").agg(F.count("product_id").alias("products"))

@@ -22,7 +22,8 @@ FROM {products}
 # Order facts.  Lines are summed per order first (a map-side combined
 # aggregation), then joined: equal to joining first and summing per order row
 # group, because every row of a group shares its order_id.  Orders without
-# lines keep NULL totals.
+# lines keep NULL totals.  Orders without an id have no lines; they stay out of
+# the join, where all of them would meet in one task.
 FACT_ORDERS_SQL = """
 WITH line_totals AS (
   SELECT order_id,
@@ -41,8 +42,14 @@ SELECT o.order_id,
        o.days_from_purchase_to_delivery
 FROM {orders} o
 LEFT JOIN line_totals t ON o.order_id = t.order_id
+WHERE o.order_id IS NOT NULL
 GROUP BY o.order_id, o.customer_id, o.order_purchase_timestamp, o.order_status,
          o.days_from_purchase_to_delivery
+UNION ALL
+SELECT DISTINCT n.order_id, n.customer_id, n.order_purchase_timestamp, n.order_status,
+       CAST(NULL AS DECIMAL(18,2)), CAST(NULL AS DECIMAL(18,2)), n.days_from_purchase_to_delivery
+FROM {orders} n
+WHERE n.order_id IS NULL
 """
 
 FACT_ORDER_ITEMS_SQL = """

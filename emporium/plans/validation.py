@@ -98,20 +98,16 @@ class SilverFrames:
 
 
 def key_counts(s: SilverFrames) -> dict[str, DataFrame]:
-    """Rows per natural key value of each keyed silver table.
-
-    The primary-key rule filters these counts and the foreign-key rules use
-    their keys as the parent side, already one row per key.
-    """
+    """Rows per natural key value of each keyed silver table."""
     frames = {"customer": s.customer, "orders": s.orders, "products": s.products, "sellers": s.sellers}
     return {
         t: frames[t].groupBy(key).agg(F.count(F.lit(1)).alias("row_count")) for t, key in NATURAL_KEYS
     }
 
 
-def primary_key_violations(s: SilverFrames, counts: dict[str, DataFrame] | None = None) -> DataFrame:
+def primary_key_violations(s: SilverFrames) -> DataFrame:
     """Per silver table, key values that are NULL or held by several rows."""
-    counts = counts or key_counts(s)
+    counts = key_counts(s)
     parts = []
     for t, key in NATURAL_KEYS:
         bad = counts[t].where(F.col(key).isNull() | (F.col("row_count") > 1))
@@ -128,19 +124,20 @@ def unique_customer_violations(customer: DataFrame) -> DataFrame:
     return C.key_violations(customer, "customer_unique_id")
 
 
-def foreign_key_violations(s: SilverFrames, counts: dict[str, DataFrame] | None = None) -> DataFrame:
+def references(s: SilverFrames) -> list[tuple[str, DataFrame, DataFrame, str]]:
+    """The references between silver tables: child table, child and parent rows, and their shared key."""
+    return [
+        ("orders", s.orders, s.customer, "customer_id"),
+        ("order_items", s.order_lines, s.orders, "order_id"),
+        ("order_items", s.order_lines, s.sellers, "seller_id"),
+        ("orders_payments", s.orders_payments, s.orders, "order_id"),
+    ]
+
+
+def foreign_key_violations(s: SilverFrames) -> DataFrame:
     """Child rows whose non-NULL reference has no parent row in silver."""
-    counts = counts or key_counts(s)
-    customers, orders, sellers = counts["customer"], counts["orders"], counts["sellers"]
     return _union(
-        [
-            C.foreign_key_violations(s.orders, customers, "customer_id", "customer_id", "orders.customer_id"),
-            C.foreign_key_violations(s.order_lines, orders, "order_id", "order_id", "order_items.order_id"),
-            C.foreign_key_violations(s.order_lines, sellers, "seller_id", "seller_id", "order_items.seller_id"),
-            C.foreign_key_violations(
-                s.orders_payments, orders, "order_id", "order_id", "orders_payments.order_id"
-            ),
-        ]
+        [C.foreign_key_violations(child, parent, key, key, f"{table}.{key}") for table, child, parent, key in references(s)]
     )
 
 
@@ -225,14 +222,12 @@ SILVER_TYPES = {
 }
 
 
-def type_violations(feeds: RawFeeds) -> DataFrame:
-    """Counts of raw values that would not fit their declared silver column types.
+def _typed_sources(feeds: RawFeeds) -> dict[str, DataFrame]:
+    """The raw rows behind each silver table.
 
-    Each raw table is scanned once; every column rule of the table is a
-    ``count_if`` in the same aggregation.  Products are checked after the
-    category lookup, since silver stores the English name.
+    Products come after the category lookup, since silver stores the English name.
     """
-    sources = {
+    return {
         "customer": feeds.customers,
         "orders": feeds.orders,
         "products": silver.translate_categories(feeds.products, feeds.category_names),
@@ -240,6 +235,15 @@ def type_violations(feeds: RawFeeds) -> DataFrame:
         "order_items": feeds.order_items,
         "orders_payments": feeds.payments,
     }
+
+
+def type_violations(feeds: RawFeeds) -> DataFrame:
+    """Counts of raw values that would not fit their declared silver column types.
+
+    Each raw table is scanned once; every column rule of the table is a
+    ``count_if`` in the same aggregation.
+    """
+    sources = _typed_sources(feeds)
     return _union([C.type_violations(sources[t], SILVER_TYPES[t], t) for t in SILVER_TABLES])
 
 
@@ -251,21 +255,44 @@ def _count_by_table(df: DataFrame, rule: str, table: Column | str, weight: Colum
     )
 
 
+def row_rule_counts(feeds: RawFeeds) -> DataFrame:
+    """Violations of the domain, check and type rules, with one scan of each raw table.
+
+    Domain and check rules hold for raw rows as they do for silver ones: the
+    orders that silver drops have no status or an allowed one, and no payment
+    is dropped.
+    """
+    rules = {
+        "orders": [("domain", C.outside_domain("order_status", ORDER_STATUSES))],
+        "orders_payments": [
+            ("domain", C.outside_domain("payment_type", PAYMENT_TYPES)),
+            ("check", F.col("payment_installments").try_cast("int") <= 0),
+        ],
+    }
+    parts = []
+    for table, rows in _typed_sources(feeds).items():
+        types = [("type", C.does_not_fit(source, declared)) for _, declared, source in SILVER_TYPES[table]]
+        parts.append(C.count_rule_failures(rows, [(table, rule, fails) for rule, fails in rules.get(table, []) + types]))
+    failures = _union(parts).withColumnRenamed("column_name", "rule")
+    return failures.groupBy("table_name", "rule").agg(F.sum("row_count").cast("long").alias("violations"))
+
+
 def validation_summary(feeds: RawFeeds, s: SilverFrames | None = None) -> DataFrame:
     """Violations per silver table and rule; all 36 combinations appear, 0 where none."""
     s = s or SilverFrames.from_raw(feeds, keyed_payments=False)
     spark: SparkSession = s.customer.sparkSession
-    keys = key_counts(s)
+    orphans = _union(
+        [
+            C.count_orphans(child, parent, key, key).select(F.lit(table).alias("table_name"), "violations")
+            for table, child, parent, key in references(s)
+        ]
+    )
     counts = _union(
         [
-            _count_by_table(primary_key_violations(s, keys), "primary_key", "table_name"),
+            _count_by_table(primary_key_violations(s), "primary_key", "table_name"),
             _count_by_table(unique_customer_violations(s.customer), "unique", F.lit("customer")),
-            _count_by_table(
-                foreign_key_violations(s, keys), "foreign_key", F.split(F.col("relation"), r"\.").getItem(0)
-            ),
-            _count_by_table(domain_violations(s.orders, s.orders_payments), "domain", "table_name"),
-            _count_by_table(installment_violations(s.orders_payments), "check", F.lit("orders_payments")),
-            _count_by_table(type_violations(feeds), "type", "table_name", F.col("row_count")),
+            _count_by_table(orphans, "foreign_key", "table_name", F.col("violations")),
+            row_rule_counts(feeds),
         ]
     )
     grid = spark.createDataFrame(

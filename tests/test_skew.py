@@ -113,3 +113,56 @@ def test_latest_version_of_a_hot_key_combines_before_the_shuffle(spark):
     assert len(got) == 1 + sum(1 for i in range(N) if i % 3)
     plan = latest._jdf.queryExecution().executedPlan().toString()
     assert "partial_max_by" in plan[plan.rfind("Exchange"):]
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    """Small partitions and no broadcast joins, so that adaptive execution has hot keys to split."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in saved.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_orphans_of_a_hot_seller_are_split_over_tasks(spark, without_broadcasts):
+    from emporium.operators import constraints
+
+    rows = 200_000
+    child = spark.range(rows, numPartitions=8).select(
+        F.when(F.col("id") % 2 == 0, "hot").otherwise(F.sha1(F.col("id").cast("string"))).alias("seller_id")
+    )
+    parent = spark.range(1000).select(F.sha1(F.concat(F.lit("s"), F.col("id").cast("string"))).alias("seller_id"))
+    orphans = constraints.foreign_key_violations(child.repartition(8), parent, "seller_id", "seller_id", "items.seller_id")
+    tasks = orphans.withColumn("task", F.spark_partition_id()).where("key_value = 'hot'").groupBy("task").count().collect()
+    assert sum(t["count"] for t in tasks) == rows // 2
+    assert max(t["count"] for t in tasks) < rows // 4
+    assert constraints.count_orphans(child, parent, "seller_id", "seller_id").head()[0] == rows
+
+
+def test_orders_without_an_id_stay_out_of_the_join(spark, skewed, without_broadcasts):
+    from emporium.plans.gold import fact_orders
+
+    items, orders = skewed
+    facts = fact_orders(silver.clean_orders(orders.checkpoint()), silver.unit_lines(items))
+    facts.collect()
+    plan = facts._jdf.queryExecution().executedPlan().toString()
+    assert "isnotnull(order_id" in plan and "isnull(order_id" in plan
+
+
+def test_keys_over_many_partitions_cost_the_driver_little(spark):
+    from emporium.operators.keys import surrogate_keys
+
+    rows = spark.range(40_000, numPartitions=2000)
+    keyed = surrogate_keys(rows, "key")
+    assert keyed.selectExpr("min(key)", "max(key)", "count(DISTINCT key)").head()[:] == (1, 40_000, 40_000)
+    assert len(keyed._jdf.queryExecution().analyzed().toString()) < 5000
