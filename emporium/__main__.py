@@ -37,6 +37,7 @@ _DOC_SOURCES = (
     "emporium.plans.silver",
     "emporium.plans.gold",
     "emporium.plans.analytics",
+    "emporium.plans.reports",
     "emporium.plans.validation",
     "emporium.plans.warehouse",
     "emporium.operators.profile",

@@ -1,23 +1,6 @@
 -- Persons per first-purchase month and how many buy in each later month.
-WITH p AS (
-  SELECT order_id, customer_id, order_status,
-    CASE WHEN regexp_full_match(order_purchase_timestamp, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') END AS pu,
-    CASE WHEN regexp_full_match(order_approved_at, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(order_approved_at, '%Y-%m-%d %H:%M:%S') END AS ap,
-    CASE WHEN regexp_full_match(order_delivered_carrier_date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(order_delivered_carrier_date, '%Y-%m-%d %H:%M:%S') END AS ca,
-    CASE WHEN regexp_full_match(order_delivered_customer_date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(order_delivered_customer_date, '%Y-%m-%d %H:%M:%S') END AS re,
-    CASE WHEN regexp_full_match(order_estimated_delivery_date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(order_estimated_delivery_date, '%Y-%m-%d %H:%M:%S') END AS es,
-    raw_orders.*
-  FROM raw_orders
-), orders AS (
-SELECT order_id, customer_id, order_status,
-  pu AS order_purchase_timestamp,
-  CASE WHEN ap IS NULL AND lower(rtrim(order_status)) = 'delivered' THEN pu ELSE ap END AS order_approved_at,
-  CASE WHEN ca < pu THEN pu + INTERVAL 1 HOUR ELSE coalesce(ca, re, es) END AS order_delivered_carrier_date,
-  CASE WHEN re IS NULL AND lower(rtrim(order_status)) = 'delivered' THEN es ELSE re END AS order_delivered_customer_date,
-  es AS order_estimated_delivery_date,
-  CAST(date_diff('day', pu, es) AS INTEGER) AS days_from_purchase_to_delivery
-FROM p
-WHERE NOT coalesce(ap IS NULL AND (order_status IS NULL OR lower(rtrim(order_status)) = 'created'), false)
+WITH orders AS (
+SELECT * FROM {{clean_orders}}
 ), lines AS (
   SELECT order_id, CAST(NULL AS INTEGER) AS order_item_id, product_id, seller_id, sh AS shipping_limit_date,
          TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(10,2)) AS price, TRY_CAST(CAST(freight_value AS VARCHAR) AS DECIMAL(10,2)) AS freight_value,

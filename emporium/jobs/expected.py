@@ -2,18 +2,21 @@
 
 Each ``<job>.sql`` file in this folder reads the raw feeds as views named
 after them (``raw_orders``, ``raw_order_items``, ...).  Tests run the job and
-the statement over the same files and compare the rows.
+the statement over the same files and compare the rows.  ``{{name}}`` stands for
+the rows of another statement, such as ``{{clean_orders}}``.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).resolve().parent
 
 
 def expected_sql(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text(encoding="utf-8")
+    text = (_HERE / f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda other: f"(\n{expected_sql(other[1])})", text)
 
 
 def expected_names() -> list[str]:

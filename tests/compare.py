@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-from emporium.sources.raw import RAW_TABLES
+from emporium.sources.raw import NEXT_TABLES, RAW_TABLES
 
 
 def data_dir(name: str) -> str:
@@ -20,7 +20,7 @@ def data_dir(name: str) -> str:
 
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for t in RAW_TABLES:
+    for t in (*RAW_TABLES, *NEXT_TABLES):
         path = os.path.join(source_dir, f"{t}.parquet").replace("'", "''")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
