@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporium.llm.columns import ASCII_SPACE, ascii_lower, same_document, text_key
+from emporium.llm.columns import ASCII_SPACE, ascii_lower, checkpointed, join_documents, text_key
 
 #: Slices of one line's documents that are sorted apart, so that no task sorts all of a common line.
 SLICES = 64
@@ -57,7 +57,7 @@ def keep_bitmaps(docs: DataFrame, min_docs: int = 10, min_chars: int = 1) -> Dat
     Columns ``doc_id``, ``text_key`` and ``keep``, a map from word number to 64 bits: bit ``p % 64``
     of word ``p / 64`` is set if line ``p`` stays.  Words of lines that all stay are left out.
     """
-    lines = line_hashes(docs, min_chars)
+    lines = checkpointed(line_hashes(docs, min_chars))  # read by three passes, and far smaller than the texts
     dropped = lines.join(common_lines(lines, min_docs), ["h1", "h2"], "left_semi")
     bit = F.expr(f"shiftleft(1L, pos % {WORD_BITS})")
     return (
@@ -80,28 +80,31 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1) -
     rows are all returned.  An empty table gives an empty table.
     """
     bitmaps = keep_bitmaps(docs, min_docs, min_chars)
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", text_key(F.col("text")).alias("text_key"))
-    joined = rows.join(bitmaps, same_document(rows, bitmaps), "left").select("row", "keep")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", text_key(F.col("text")).alias("text_key"))
+    joined = join_documents(rows, bitmaps, "left").select("row", "keep", _lines(F.col("row.text")).alias("lines"))
     words = F.transform(
-        F.sequence(F.lit(0), F.expr(f"(n_lines - 1) div {WORD_BITS}").cast("int")),
+        F.sequence(F.lit(0), F.expr(f"(size(lines) - 1) div {WORD_BITS}").cast("int")),
         lambda w: F.coalesce(F.col("keep")[w.cast("long")], F.lit(-1).cast("long")),
     )
     kept = F.expr(
         f"filter(lines, (line, i) -> getbit(words[cast(i div {WORD_BITS} as int)], cast(i % {WORD_BITS} as int)) = 1)"
     )
-    split = joined.select("row", "keep", _lines(F.col("row.text")).alias("lines")).withColumn("n_lines", F.size("lines"))
-    whole = split.where("keep IS NULL").select(
-        "row", F.col("row.text").alias("text"), F.col("n_lines").cast("long").alias("n_lines"), F.lit(0).cast("long").alias("n_dropped")
-    )
-    cut = (
-        split.where("keep IS NOT NULL")
-        .withColumn("words", words)
-        .select("row", "n_lines", kept.alias("kept"))
+    return (
+        joined.withColumn("words", F.when(F.col("keep").isNotNull(), words))
+        .select("row", F.size("lines").cast("long").alias("n_lines"), F.when(F.col("keep").isNotNull(), kept).alias("kept"))
         .select(
             "row",
-            F.array_join("kept", "\n").alias("text"),
-            F.col("n_lines").cast("long").alias("n_lines"),
-            (F.col("n_lines") - F.size("kept")).cast("long").alias("n_dropped"),
+            F.when(F.col("kept").isNull(), F.col("row.text")).otherwise(F.array_join("kept", "\n")).alias("text"),
+            "n_lines",
+            F.when(F.col("kept").isNull(), 0).otherwise(F.col("n_lines") - F.size("kept")).cast("long").alias("n_dropped"),
         )
     )
-    return whole.unionByName(cut)
+
+
+def without_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1) -> DataFrame:
+    """``docs`` with all columns, the common lines gone from ``text``, and ``n_chars``, if there, counted anew."""
+    cut = drop_common_lines(docs, min_docs, min_chars)
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        row = F.when(F.col("n_dropped") > 0, row.withField("n_chars", F.length("text").cast("long"))).otherwise(F.col("row"))
+    return cut.select(row.alias("row")).select("row.*")
