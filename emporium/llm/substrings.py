@@ -6,21 +6,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporium.llm import text_bytes
-from emporium.llm.columns import checkpointed, text_key
+from emporium.llm.columns import release_shuffles, text_key, written
 
 #: Bytes of the short strings whose least hash names a window.
 ANCHOR = 16
+#: Least number of groups that keys are dealt to; with more shuffle partitions there are as many.
+BUCKETS = 64
+#: Bytes of open strings whose suffixes are sorted together.
+STRING_BYTES = 1 << 22
 #: Windows hashed at once.
-_SLICE = 1 << 20
+_SLICE = 1 << 19
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _BASE = 0xD6E8FEB86659FD93
 _LAST = (1 << 63) - 1
-RUNS = "key array<long>, seg array<long>, start array<int>, size array<int>"
+#: Longest run in windows, so that its size fits in 16 bits.
+_LONGEST = 1 << 14
 
 
 def _least_in_window(values: np.ndarray, width: int) -> np.ndarray:
@@ -64,11 +70,12 @@ def runs(texts: text_bytes.Texts, window: int) -> Iterator[tuple[np.ndarray, ...
         inside = np.arange(low, low + count) + window <= texts.end[of]
         new = np.ones(count, bool)
         new[1:] = (key[1:] != key[:-1]) | (of[1:] != of[:-1]) | (inside[1:] != inside[:-1])
+        new |= (np.arange(low, low + count) - texts.start[of]) % _LONGEST == 0
         first = np.flatnonzero(new)
         after = np.append(first[1:], count)
         first, after = first[inside[first]], after[inside[first]]
         end = after + window - 1
-        yield of[first], key[first], _string_hashes(data, first, end), first + low - texts.start[of[first]], end - first
+        yield of[first], text_bytes.mix(key[first]), _string_hashes(data, first, end), first + low - texts.start[of[first]], end - first
 
 
 def _lists(counts: np.ndarray, values: np.ndarray, kind: pa.DataType) -> pa.Array:
@@ -88,7 +95,7 @@ def _groups(*columns: np.ndarray) -> np.ndarray:
 def _packed_runs(docs: DataFrame, window: int, buckets: int) -> DataFrame:
     """All runs, packed by bucket: the documents of a bucket, and the runs of each.
 
-    Runs are dealt by key.  Of equal strings in a batch only those of the smallest document are;
+    Runs are dealt by key.  Of equal strings in a piece only those of the smallest document are;
     the others are repeats already, have a negative ``size`` and are dealt by document, so a
     string that very many documents hold is no burden to the bucket of its key.
     """
@@ -96,37 +103,42 @@ def _packed_runs(docs: DataFrame, window: int, buckets: int) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch["doc"].to_numpy(), batch["text_key"].to_numpy()
-            parts = []
             for piece in text_bytes.pieces(batch["text"]):
-                parts += [(of + piece.first, *rest) for of, *rest in runs(piece, window)]
-            if not parts:
-                continue
-            of, key, seg, start, size = map(np.concatenate, zip(*parts))
-            order = np.lexsort((ids[of], seg, key))
-            same = _groups(key[order], seg[order])
-            settled = np.zeros(len(of), bool)
-            settled[order] = ids[of[order]] > np.repeat(ids[of[order[same]]], np.diff(np.append(same, len(of))))
-            key, seg, size = np.where(settled, texts[of].view(np.uint64), key), np.where(settled, 0, seg), np.where(settled, -size, size)
-            bucket = (key % np.uint64(buckets)).astype(np.int32)
-            order = np.lexsort((start, of, bucket))
-            of, key, seg, start, size, bucket = (x[order] for x in (of, key, seg, start, size, bucket))
-            doc_at, bucket_at = _groups(bucket, of), _groups(bucket)
-            docs_in = np.diff(np.append(np.searchsorted(doc_at, bucket_at), len(doc_at)))
-            runs_in = np.diff(np.append(bucket_at, len(of)))
-            yield pa.record_batch(
-                {
-                    "bucket": pa.array(bucket[bucket_at]),
-                    "doc": _lists(docs_in, ids[of[doc_at]], pa.int64()),
-                    "text_key": _lists(docs_in, texts[of[doc_at]], pa.int64()),
-                    "runs": _lists(docs_in, np.diff(np.append(doc_at, len(of))), pa.int32()),
-                    "key": _lists(runs_in, key.view(np.int64), pa.int64()),
-                    "seg": _lists(runs_in, seg.view(np.int64), pa.int64()),
-                    "start": _lists(runs_in, start, pa.int32()),
-                    "size": _lists(runs_in, size, pa.int32()),
-                }
-            )
+                if parts := list(runs(piece, window)):
+                    of, *rest = map(np.concatenate, zip(*parts))
+                    yield packed(ids, texts, of + piece.first, *rest)
+
+    def packed(ids, texts, of, key, seg, start, size) -> pa.RecordBatch:
+        order = np.lexsort((ids[of], seg, key))
+        same = _groups(key[order], seg[order])
+        settled = np.zeros(len(of), bool)
+        settled[order] = ids[of[order]] > np.repeat(ids[of[order[same]]], np.diff(np.append(same, len(of))))
+        key, seg, size = np.where(settled, texts[of].view(np.uint64), key), np.where(settled, 0, seg), np.where(settled, -size, size)
+        # The bucket and the upper half of a key name it; a chance match only opens a string in vain.
+        bucket = (key % np.uint64(1 << 32) % np.uint64(buckets)).astype(np.int32)
+        key = (key >> np.uint64(32)).astype(np.uint32)
+        order = np.lexsort((start, of, bucket))
+        of, key, seg, start, size, bucket = (x[order] for x in (of, key, seg, start, size, bucket))
+        doc_at, bucket_at = _groups(bucket, of), _groups(bucket)
+        docs_in = np.diff(np.append(np.searchsorted(doc_at, bucket_at), len(doc_at)))
+        runs_in = np.diff(np.append(bucket_at, len(of)))
+        return pa.record_batch(
+            {
+                "bucket": pa.array(bucket[bucket_at]),
+                "doc": _lists(docs_in, ids[of[doc_at]], pa.int64()),
+                "text_key": _lists(docs_in, texts[of[doc_at]], pa.int64()),
+                "runs": _lists(docs_in, np.diff(np.append(doc_at, len(of))), pa.int32()),
+                "key": _lists(runs_in, key.view(np.int32), pa.int32()),
+                "seg": _lists(runs_in, seg.view(np.int64), pa.int64()),
+                "start": _lists(runs_in, start, pa.int32()),
+                "size": _lists(runs_in, size, pa.int16()),
+            }
+        )
 
-    schema = f"bucket int, doc array<long>, text_key array<long>, runs array<int>, {RUNS}"
+    schema = (
+        "bucket int, doc array<long>, text_key array<long>, runs array<int>, "
+        "key array<int>, seg array<long>, start array<int>, size array<short>"
+    )
     return docs.select("doc", "text_key", "text").mapInArrow(pack, schema)
 
 
@@ -142,6 +154,7 @@ def _sort_out(table: pa.Table) -> pa.Table:
     """
     doc, text, count, key, seg, start, size = _flat(table, "doc", "text_key", "runs", "key", "seg", "start", "size")
     doc, text = np.repeat(doc, count), np.repeat(text, count)
+    key = (table["bucket"][0].as_py() << 32) + key.view(np.uint32).astype(np.int64)
     settled = size < 0
     repeats = [x[settled] for x in (doc, text, key, start, -size)]
     doc, text, key, seg, start, size = (x[~settled] for x in (doc, text, key, seg, start, size))
@@ -177,6 +190,17 @@ def _gather(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray
     return data[np.repeat(start - before, size) + np.arange(int(size.sum()))]
 
 
+@F.arrow_udf(T.BinaryType())
+def _compressed(text: pa.Array) -> pa.Array:
+    """Texts at less than half their size, since the shuffle's own compression gains little on text."""
+    compress = zstandard.ZstdCompressor(level=3).compress
+    return pa.array([compress(t.as_buffer()) for t in text], pa.binary())
+
+
+def _unpacked(text: pa.BinaryScalar) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(text.as_buffer())
+
+
 def _open_strings(buckets: int):
     """Text of the open runs, packed by bucket of their key."""
 
@@ -186,9 +210,9 @@ def _open_strings(buckets: int):
             lengths = batch["start"].value_lengths().to_numpy()
             key, start, size = _flat(table, "key", "start", "size")
             of = np.repeat(np.arange(len(batch)), lengths)
-            text = batch["text"].cast(pa.large_binary())
-            offsets = np.frombuffer(text.buffers()[1], np.int64)[text.offset : text.offset + len(text)]
-            data = np.frombuffer(text.buffers()[2] or b"", np.uint8)
+            texts = [_unpacked(t) for t in batch["text"]]
+            offsets = np.cumsum([0, *map(len, texts)])
+            data = np.frombuffer(b"".join(texts), np.uint8)
             bucket = (key.view(np.uint64) % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             order = order[size[order] > 0]
@@ -199,7 +223,8 @@ def _open_strings(buckets: int):
             strings = []
             for low, count in zip(at, counts):
                 some = order[low : low + count]
-                strings.append(_gather(data, offsets[of[some]] + start[some], size[some].astype(np.int64)).tobytes())
+                text = _gather(data, offsets[of[some]] + start[some], size[some].astype(np.int64))
+                strings.append(zstandard.ZstdCompressor(level=3).compress(text))
             yield pa.record_batch(
                 {
                     "bucket": bucket[order[at]],
@@ -258,14 +283,19 @@ def _repeats(window: int):
 
     def find(table: pa.Table) -> pa.Table:
         doc, text, start, size = _flat(table, "doc", "text_key", "start", "size")
-        raw = b"".join(table["strings"].to_pylist())
+        raw = b"".join(map(_unpacked, table["strings"]))
         data = np.frombuffer(raw, np.uint8)
         base = np.cumsum(size, dtype=np.int64) - size
         windows = size - window + 1
         of = np.repeat(np.arange(len(size)), windows)
         at = np.arange(len(of)) - np.repeat(np.cumsum(windows) - windows, windows)
         place = base[of] + at
-        hashes = _string_hashes(data, place, place + window)
+        hashes = np.empty(len(place), np.uint64)
+        cuts = np.unique(np.append(np.searchsorted(base, np.arange(0, len(data), _SLICE)), len(size)))
+        for a, b in zip(cuts, cuts[1:]):
+            some, first = slice(*np.searchsorted(of, [a, b])), base[a]
+            here = place[some] - first
+            hashes[some] = _string_hashes(data[first : base[b - 1] + size[b - 1]], here, here + window)
         # A string that every occurrence continues to the left by the same byte lies in a longer one.
         left = np.where(at > 0, data[place - 1].astype(np.int16), np.int16(256))
         order = np.argsort(hashes)
@@ -299,19 +329,19 @@ def _repeats(window: int):
 _SPANS = T.ArrayType(T.StructType().add("start", "integer").add("size", "integer"))
 
 
-@F.arrow_udf(T.StructType().add("kept", T.BinaryType()).add("spans", _SPANS))
+@F.arrow_udf(T.StructType().add("n_bytes", T.LongType()).add("kept", T.BinaryType()).add("spans", _SPANS))
 def _without(text: pa.Array, start: pa.Array, size: pa.Array) -> pa.Array:
     rows = []
     for whole, starts, sizes in zip(text, start, size):
-        data = np.frombuffer(whole.as_buffer() if whole.is_valid else b"", np.uint8)
+        data = np.frombuffer(_unpacked(whole), np.uint8)
         change = np.zeros(len(data) + 1, np.int32)
         begins = starts.values.to_numpy()
         np.add.at(change, begins, 1)
         np.add.at(change, begins + sizes.values.to_numpy(), -1)
         gone = np.cumsum(change[:-1]) > 0
         edges = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2).tolist()
-        rows.append({"kept": data[~gone].tobytes(), "spans": [{"start": a, "size": b - a} for a, b in edges]})
-    kind = pa.struct([("kept", pa.binary()), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("size", pa.int32())])))])
+        rows.append({"n_bytes": len(data), "kept": data[~gone].tobytes(), "spans": [{"start": a, "size": b - a} for a, b in edges]})
+    kind = pa.struct([("n_bytes", pa.int64()), ("kept", pa.binary()), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("size", pa.int32())])))])
     return pa.array(rows, kind)
 
 
@@ -331,15 +361,20 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     each other; repeated rows give repeated results.
     """
     spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
     texts = docs.select(
-        "doc_id", F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), text_key(F.col("text")).alias("text_key"), F.coalesce("text", F.lit("")).alias("text")
+        F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), text_key(F.col("text")).alias("text_key"), F.coalesce("text", F.lit("")).alias("text")
     )
-    found = checkpointed(
+    found = written(
         _packed_runs(texts, window, buckets)
         .groupBy("bucket")
         .applyInArrow(_sort_out, "doc long, text_key long, key array<long>, start array<int>, size array<int>")
     )
+    open_bytes = found.select(F.aggregate("size", F.lit(0).cast("long"), lambda t, s: t + F.greatest(s, F.lit(0))).alias("n")).agg(F.sum("n")).head()[0]
+    strings = max(buckets, (open_bytes or 0) // STRING_BYTES)
+    release_shuffles(spark)
+    # Both joins below read these three columns, so the texts are shuffled once.
+    packed = texts.select("doc", "text_key", _compressed("text").alias("text"))
     merged = lambda name: F.flatten(F.transform("parts", lambda p: p[name])).alias(name)
     by_doc = lambda rows, *names: rows.groupBy("doc", "text_key").agg(F.collect_list(F.struct(*names)).alias("parts")).select(
         "doc", "text_key", *map(merged, names)
@@ -351,10 +386,9 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     )
     still_open = still_open.select("doc", "text_key", "open.key", "open.start", "open.size")
     shared = (
-        texts.select("doc", "text_key", "text")
-        .join(by_doc(still_open, "key", "start", "size"), ["doc", "text_key"])
+        packed.join(by_doc(still_open, "key", "start", "size"), ["doc", "text_key"])
         .mapInArrow(
-            _open_strings(buckets),
+            _open_strings(strings),
             "bucket int, doc array<long>, text_key array<long>, start array<int>, size array<int>, strings binary",
         )
         .groupBy("bucket")
@@ -366,7 +400,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     removed = by_doc(covered.unionByName(shared), "start", "size")
     none = F.array().cast("array<int>")
     return (
-        texts.join(removed, ["doc", "text_key"], "left")
-        .select("doc_id", "text", _without("text", F.coalesce("start", none), F.coalesce("size", none)).alias("left"))
-        .select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "left.kept", "left.spans")
+        packed.join(removed, ["doc", "text_key"], "left")
+        .select("doc", _without("text", F.coalesce("start", none), F.coalesce("size", none)).alias("left"))
+        .select(F.nullif("doc", F.lit(_LAST)).alias("doc_id"), "left.n_bytes", "left.kept", "left.spans")
     )
