@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from emporium.functions.text import is_status
 from emporium.functions.times import calendar_days, one_hour_after, to_time
 from emporium.operators import checks as ops
+from emporium.operators import profile
 from emporium.operators.lookup import BROADCAST_ROW_LIMIT, bounded_broadcast
 from emporium.plans.silver import clean_orders, parsed_orders
 
@@ -144,14 +145,12 @@ def invalid_freight(items: DataFrame) -> DataFrame:
 
 def future_shipping_limits(items: DataFrame, as_of=None) -> DataFrame:
     """Raw item rows whose parsed shipping limit is at or after ``as_of`` (default: now)."""
-    limit = F.localtimestamp() if as_of is None else F.lit(as_of).cast("timestamp_ntz")
-    return items.where(_parsed(items, "shipping_limit_date") >= limit)
+    return ops.future_dates(items, _parsed(items, "shipping_limit_date"), as_of)
 
 
 def shipping_limit_range(items: DataFrame) -> DataFrame:
     """Earliest and latest valid shipping limit over all raw item rows."""
-    parsed = _parsed(items, "shipping_limit_date")
-    return items.agg(F.min(parsed).alias("earliest"), F.max(parsed).alias("latest"))
+    return profile.value_range(items, _parsed(items, "shipping_limit_date"))
 
 
 def items_missing_required(items: DataFrame) -> DataFrame:
@@ -187,10 +186,7 @@ def products_without_category(products: DataFrame) -> DataFrame:
 
 def category_fill_counts(products: DataFrame) -> DataFrame:
     """All raw product rows, and the rows that carry a category."""
-    return products.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count("product_category_name").alias("rows_with_category"),
-    )
+    return profile.row_counts(products, "product_category_name").withColumnRenamed("rows_with_value", "rows_with_category")
 
 
 def _names(lookup: DataFrame) -> DataFrame:

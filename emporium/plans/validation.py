@@ -97,26 +97,10 @@ class SilverFrames:
         )
 
 
-def key_counts(s: SilverFrames) -> dict[str, DataFrame]:
-    """Rows per natural key value of each keyed silver table."""
-    frames = {"customer": s.customer, "orders": s.orders, "products": s.products, "sellers": s.sellers}
-    return {
-        t: frames[t].groupBy(key).agg(F.count(F.lit(1)).alias("row_count")) for t, key in NATURAL_KEYS
-    }
-
-
 def primary_key_violations(s: SilverFrames) -> DataFrame:
     """Per silver table, key values that are NULL or held by several rows."""
-    counts = key_counts(s)
-    parts = []
-    for t, key in NATURAL_KEYS:
-        bad = counts[t].where(F.col(key).isNull() | (F.col("row_count") > 1))
-        parts.append(
-            bad.select(
-                F.lit(t).alias("table_name"), F.col(key).cast("string").alias("key_value"), "row_count"
-            )
-        )
-    return _union(parts)
+    frames = {"customer": s.customer, "orders": s.orders, "products": s.products, "sellers": s.sellers}
+    return _union([C.primary_key_violations(frames[table], key, table) for table, key in NATURAL_KEYS])
 
 
 def unique_customer_violations(customer: DataFrame) -> DataFrame:
