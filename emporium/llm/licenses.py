@@ -32,21 +32,46 @@ TEMPLATES = {
     "GPL-3.0": [
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License, either version 3 of the License, or any later version.",
         "This work is licensed under the GNU General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "GNU General Public License Version 3, 29 June 2007",
     ],
     "GPL-2.0": [
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License; either version 2 of the License, or any later version.",
         "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+        "GNU General Public License Version 2, June 1991",
     ],
-    "LGPL-3.0": ["This library is licensed under the GNU Lesser General Public License, version 3."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "CC0-1.0": ["To the extent possible under law, the author has waived all copyright under CC0 1.0 Universal."],
+    "AGPL-3.0": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "GNU Affero General Public License Version 3, 19 November 2007",
+    ],
+    "LGPL-3.0": [
+        "This library is licensed under the GNU Lesser General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "GNU Lesser General Public License Version 3, 29 June 2007",
+    ],
+    "LGPL-2.1": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+        "GNU Lesser General Public License Version 2.1, February 1999",
+    ],
+    "LGPL-2.0": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+        "GNU Library General Public License Version 2, June 1991",
+    ],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Mozilla Public License Version 2.0",
+    ],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License.", "Creative Commons Attribution 4.0 International Public License"],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "Creative Commons Attribution-ShareAlike 4.0 International Public License"],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "Creative Commons Attribution-NonCommercial 4.0 International Public License"],
+    "CC0-1.0": ["To the extent possible under law, the author has waived all copyright under CC0 1.0 Universal.", "Creative Commons Legal Code CC0 1.0 Universal"],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
 #: File names that hold the licence of their folder.
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)([-._][^/]*)?$"
+#: Words of runs that are compared with the templates together.
+BLOCK_WORDS = 1 << 20
 _SEPARATOR = np.ones(256, bool)
 _SEPARATOR[[*b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", *range(128, 256)]] = False
 _VALUES = text_bytes.mix(np.arange(1, 257, dtype=np.uint64))
@@ -65,11 +90,16 @@ def _tokens(texts: text_bytes.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 @dataclass
 class Notices:
-    """Template vectors over their own vocabulary; ``weight`` is the inverse document frequency of each word."""
+    """Template vectors over their own vocabulary; ``weight`` is the inverse document frequency of each word.
+
+    ``needed`` marks the words of a template that are in its licence's identifier, like ``mit`` or
+    the version.  Without them a text speaks of another licence, however near it is.
+    """
 
     names: list[str]
     vocabulary: np.ndarray
     counts: np.ndarray
+    needed: np.ndarray
     weight: np.ndarray
     unknown: float
 
@@ -77,15 +107,26 @@ class Notices:
     def read(cls, templates: Mapping[str, list[str]]) -> Notices:
         names = [name for name, texts in templates.items() for _ in texts]
         column = pa.array([text.replace("\n", " ") for texts in templates.values() for text in texts], pa.string())
-        word, _, of = [], [], []
-        for texts in text_bytes.pieces(column):
-            hashes, line, text = _tokens(texts)
-            word.append(hashes)
-            of.append(texts.first + text[line])
-        vocabulary, at = np.unique(np.concatenate(word), return_inverse=True)
+        # A version may be written without its last zero.
+        identifiers = pa.array([name.removesuffix(".0") for name in names], pa.string())
+
+        def read(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            word, of = [], []
+            for texts in text_bytes.pieces(column):
+                hashes, line, text = _tokens(texts)
+                word.append(hashes)
+                of.append(texts.first + text[line])
+            return np.concatenate(word), np.concatenate(of)
+
+        word, of = read(column)
+        vocabulary, at = np.unique(word, return_inverse=True)
         counts = np.zeros((len(names), len(vocabulary)))
-        np.add.at(counts, (np.concatenate(of), at), 1)
-        return cls(names, vocabulary, counts, np.ones(len(vocabulary)), 1.0)
+        np.add.at(counts, (of, at), 1)
+        word, of = read(identifiers)
+        named = np.zeros(counts.shape, bool)
+        known = np.isin(word, vocabulary)
+        named[of[known], np.searchsorted(vocabulary, word[known])] = True
+        return cls(names, vocabulary, counts, named & (counts > 0), np.ones(len(vocabulary)), 1.0)
 
     def find(self, word: np.ndarray) -> np.ndarray:
         """Vocabulary number of each word, -1 for others."""
@@ -95,41 +136,95 @@ class Notices:
     def weighted(self, lines_with_word: Mapping[int, int], lines: int) -> Notices:
         """With weights from the corpus; a word of no template counts as one that a single line has."""
         seen = np.array([lines_with_word.get(i, 0) for i in range(len(self.vocabulary))])
-        return Notices(self.names, self.vocabulary, self.counts, np.log((1 + lines) / (1 + seen)) + 1, float(np.log((1 + lines) / 2) + 1))
+        return Notices(self.names, self.vocabulary, self.counts, self.needed, np.log((1 + lines) / (1 + seen)) + 1, float(np.log((1 + lines) / 2) + 1))
 
-    def best(self, texts: text_bytes.Texts, least: float) -> Iterator[tuple[int, int, float]]:
-        """Text, template and cosine of the best line of each text that has one of ``least`` or more."""
-        word, line, text_of = _tokens(texts)
-        at = self.find(word)
-        known = np.bincount(line, weights=at >= 0, minlength=len(text_of))
-        total = np.bincount(line, minlength=len(text_of))
-        # With fewer than a third of its words known, no line comes near a template.
-        likely = np.flatnonzero((known > 0) & (3 * known >= total))
-        if not len(likely):
-            return
-        row = np.full(len(text_of), -1)
-        row[likely] = np.arange(len(likely))
-        inside = row[line] >= 0
-        row, at, word = row[line][inside], at[inside], word[inside]
+    def _runs(self, at: np.ndarray, line: np.ndarray, text: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """First word and end of each run of words that may reach ``least`` with a template.
+
+        Runs are single lines, neighbouring lines of up to twice a template's length together, and
+        windows of a template's length at every word.  With each repeated word counted as another
+        one, norms come out too small and cosines too high, so no run is passed over wrongly.
+        """
+        total = lambda values, other=0.0: np.append(0.0, np.cumsum(np.append(values, other)[at]))
+        square = total(self.weight**2, self.unknown**2)
+        opens = np.flatnonzero(np.append(True, line[1:] != line[:-1]))
+        closes = np.append(opens[1:], len(at))
+        found = []
+        for template, length in zip(self.directions(), self.counts.sum(axis=1).astype(np.int64)):
+            product, share = total(template * self.weight), total(template**2)
+
+            def add(first: np.ndarray, end: np.ndarray) -> None:
+                near = (product[end] - product[first]) ** 2 >= (least**2 - 1e-9) * (square[end] - square[first])
+                found.append(first[near] * (len(at) + 1) + end[near])
+
+            add(opens, closes)
+            first = np.arange(max(0, len(at) - length + 1))
+            add(*(side[text[first] == text[first + length - 1]] for side in (first, first + length)))
+            # A run that reaches ``least`` has words that make up its square of the template.
+            begin = np.flatnonzero(share[np.minimum(opens + 2 * length, len(at))] - share[opens] >= least**2 - 1e-9)
+            last = begin + 1
+            while len(begin):
+                inside = last < len(opens)
+                begin, last = begin[inside], last[inside]
+                inside = (text[opens[last]] == text[opens[begin]]) & (closes[last] - opens[begin] <= 2 * length)
+                begin, last = begin[inside], last[inside]
+                add(opens[begin], closes[last])
+                last = last + 1
+        return np.divmod(np.unique(np.concatenate(found)), len(at) + 1)
+
+    def directions(self) -> np.ndarray:
+        """The weighted templates, each of length 1."""
+        templates = self.counts * self.weight
+        return templates / np.linalg.norm(templates, axis=1)[:, None]
+
+    def _cosines(self, word: np.ndarray, at: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Highest cosine of each run of words with a template, and that template."""
+        length = end - first
+        row = np.repeat(np.arange(len(first)), length)
+        place = np.arange(len(row)) + np.repeat(first - np.cumsum(length) + length, length)
+        at, word = at[place], word[place]
         order = np.lexsort((word, row))
         row, at, word = row[order], at[order], word[order]
         new = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (word[1:] != word[:-1])))
         times = np.diff(np.append(new, len(row)))
         row, at = row[new], at[new]
         value = times * np.where(at >= 0, self.weight[at], self.unknown)
-        norm = np.sqrt(np.bincount(row, weights=value**2, minlength=len(likely)))
-        templates = self.counts * self.weight
-        templates /= np.linalg.norm(templates, axis=1)[:, None]
+        norm = np.sqrt(np.bincount(row, weights=value**2, minlength=len(first)))
         known = at >= 0
-        highest, name = np.zeros(len(likely)), np.zeros(len(likely), np.int64)
-        for number, template in enumerate(templates):
-            cosine = np.bincount(row[known], weights=value[known] * template[at[known]], minlength=len(likely)) / norm
-            better = cosine > highest + 1e-12
+        highest, name = np.zeros(len(first)), np.zeros(len(first), np.int64)
+        for number, template in enumerate(self.directions()):
+            cosine = np.bincount(row[known], weights=value[known] * template[at[known]], minlength=len(first)) / norm
+            needed = self.needed[number]
+            named = np.bincount(row[known], weights=needed[at[known]], minlength=len(first)) == needed.sum()
+            better = named & (cosine > highest + 1e-12)
             highest[better], name[better] = cosine[better], number
-        for i in np.lexsort((likely, -highest)):
-            if highest[i] < least:
-                return
-            yield int(text_of[likely[i]]), int(name[i]), float(highest[i])
+        return highest, name
+
+    def best(self, texts: text_bytes.Texts, least: float) -> Iterator[tuple[int, int, float]]:
+        """Text, template and cosine of the best run of words of each text that has one of ``least`` or more."""
+        word, line, text_of = _tokens(texts)
+        if not len(word):
+            return
+        at, text = self.find(word), text_of[line]
+        # A text with a match has words that make up its square of the template, and the needed ones.
+        present = np.zeros((len(texts.start), len(self.vocabulary) + 1))
+        present[text, at] = 1
+        present = present[:, :-1]
+        likely = (present @ (self.directions() ** 2).T >= least**2 - 1e-9) & (present @ self.needed.T == self.needed.sum(axis=1))
+        inside = likely.any(axis=1)[text]
+        word, line, at, text = word[inside], line[inside], at[inside], text[inside]
+        if not len(word):
+            return
+        first, end = self._runs(at, line, text, least)
+        if not len(first):
+            return
+        block = np.cumsum(end - first) // BLOCK_WORDS
+        parts = [self._cosines(word, at, first[block == b], end[block == b]) for b in np.unique(block)]
+        highest, name = (np.concatenate(side) for side in zip(*parts))
+        order = np.lexsort((first, -np.round(highest, 12), text[first]))
+        for i in order[np.append(True, np.diff(text[first[order]]) > 0)]:
+            if highest[i] >= least:
+                yield int(text[first[i]]), int(name[i]), float(highest[i])
 
 
 def _word_lines(files: DataFrame, notices: Notices) -> Notices:
@@ -159,9 +254,9 @@ def folder(path: Column) -> Column:
 def scan(files: DataFrame, templates: Mapping[str, list[str]] = TEMPLATES, least: float = 0.8) -> DataFrame:
     """The licence of each file, from a notice in it or from the nearest folder above that has one.
 
-    ``files`` has ``doc_id``, ``path`` and ``text``.  Every line of the whole text is compared with
-    the templates by the cosine of their TF-IDF vectors; the best one of ``least`` or more is the
-    file's ``license``, with ``score`` and ``origin`` ``notice``.  A file without one takes the
+    ``files`` has ``doc_id``, ``path`` and ``text``.  Lines, neighbouring lines together and windows of
+    a template's length, all over the text, are compared with the templates by the cosine of their
+    TF-IDF vectors; the best one of ``least`` or more is the file's ``license``, with ``score`` and ``origin`` ``notice``.  A file without one takes the
     licence of the licence file (``LICENSE``, ``COPYING``, ``NOTICE``) in its folder or the nearest
     one above, with ``origin`` ``folder``.  If a folder has several, the best score counts, then
     the name.  The rest have NULL.
@@ -176,7 +271,7 @@ def scan(files: DataFrame, templates: Mapping[str, list[str]] = TEMPLATES, least
         rows: list[dict | None] = [None] * len(column)
         for texts in text_bytes.pieces(column):
             for text, name, score in notices.best(texts, least):
-                rows[texts.first + text] = rows[texts.first + text] or {"license": notices.names[name], "score": score}
+                rows[texts.first + text] = {"license": notices.names[name], "score": score}
         return pa.array(rows, pa.struct([("license", pa.string()), ("score", pa.float64())]))
 
     own = checkpointed(files.select("doc_id", "path", folder(F.col("path")).alias("folder"), notice("text").alias("own")))

@@ -1,4 +1,5 @@
 import random
+import textwrap
 
 from emporium.llm import licenses
 from tests.llm.rows import prose
@@ -55,5 +56,43 @@ def test_files_inherit_from_the_nearest_licence_file_above(spark):
     assert licenses.scan(spark.createDataFrame(rows, FILES)).count() == len(rows)
 
 
+def test_wrapped_notices_and_whole_licence_files(spark):
+    rng = random.Random(2)
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,"""
+    go = "// Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file."
+    bsd = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions
+ * are met:"""
+    mit = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
+        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software."
+    )
+    shorter = "This program is free software: you can redistribute it\nunder the GNU General Public License, either version 3\nof the License, or any later version."
+    around = lambda notice: f"{prose(rng, 40)}\n{notice}\n{prose(rng, 300)}"
+    rows = [
+        (1, "a/gpl.py", around(gpl)),
+        (2, "a/gpl2.py", around(gpl.replace("version 3", "version 2"))),
+        (3, "a/lgpl.py", around(gpl.replace("GNU General", "GNU Lesser General"))),
+        (4, "a/go.go", around(go)),
+        (5, "a/bsd.c", around(bsd)),
+        (6, "a/shorter.c", around(shorter)),
+        (7, "b/LICENSE", "MIT License\n\nCopyright (c) 2020 Somebody\n\n" + mit),
+        (8, "b/c/main.py", "code"),
+        (9, "d/LICENSE", textwrap.fill(mit, 30)),
+        (10, "d/main.py", "code"),
+        (11, "e/other.py", "Released under the terms of this License.\nEverything else is released\nunder the other License."),
+        (12, "e/long.py", prose(rng, 500).replace("\n", " ") + " released under the MIT License. " + prose(rng, 500).replace("\n", " ")),
+    ]
+    names = ["GPL-3.0", "GPL-2.0", "LGPL-3.0", "BSD-3-Clause", "BSD-3-Clause", "GPL-3.0", "MIT", "MIT", "MIT", "MIT", None, "MIT"]
+    origins = {8: "folder", 10: "folder", 11: None}
+    assert licence_of(spark, rows) == {i: (name, origins.get(i, "notice")) for i, name in enumerate(names, 1)}
+
+
 def test_empty_table(spark):
     assert licence_of(spark, []) == {}
