@@ -19,6 +19,8 @@ BLOCK_BYTES = 1 << 25
 #: Alignments computed together.
 BATCH = 2048
 MISMATCH, GAP = -0.5, -0.5
+#: An alignment of so many words is no chance, whatever share of the item it is.
+PASSAGE = 30
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[*range(33), *_PUNCTUATION]] = True
@@ -84,6 +86,7 @@ class Items:
     def rare(self, vocabulary: np.ndarray, counts: np.ndarray, n: int) -> Items:
         """Without the quarter of each item's n-grams whose words are the most frequent in the corpus.
 
+        The rarest n-gram of each stretch stays, so that any ``PASSAGE`` words of a long item have one.
         Words tell what is common by chance; the n-grams' own counts would tell what was copied most.
         """
         weight = np.log1p(counts)[np.searchsorted(vocabulary, self.word)]
@@ -93,6 +96,10 @@ class Items:
         ordered = np.append(common[np.lexsort((common, self.item))], 0)
         most = ordered[np.cumsum(size) - size + np.maximum(3 * size - 1, 0) // 4]
         keep = common <= most[self.item]
+        # A passage has a whole stretch, wherever it begins.
+        stretch = self.at // max(1, (PASSAGE - n + 2) // 2)
+        order = np.lexsort((common, stretch, self.item))
+        keep[order[np.append(True, (np.diff(self.item[order]) != 0) | (np.diff(stretch[order]) != 0))[: len(order)]]] = True
         return Items(self.ids, self.word, self.start, self.length, self.gram[keep], self.item[keep], self.at[keep])
 
 
@@ -142,7 +149,7 @@ def _found(texts: text_bytes.Texts, items: Items, n: int, least: float) -> Itera
             sides[0].append(items.word[items.start[k] : items.start[k] + items.length[k]])
             sides[1].append(word[max(begins[text], origin[p] - room) : min(begins[text + 1], origin[p] + items.length[k] + room)])
         for p, score in zip(chosen, align(*sides)):
-            if score >= least:
+            if score >= least or score * items.length[item[p]] >= PASSAGE - 1e-6:
                 key = (int(of[at[p]]), int(item[p]))
                 best[key] = max(best.get(key, 0.0), float(score))
     for (text, k), score in best.items():
@@ -187,7 +194,7 @@ def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, n: int = 3, le
 
     Of each item's word n-grams all but the quarter of the most common words in all texts are seeds.
     Where a text has a seed, the item is aligned with the words around it; it is held if the
-    alignment reaches ``least`` of the item's length.  ``matches`` is an array of structs of
+    alignment reaches ``least`` of the item's length, or a score of ``PASSAGE`` words.  ``matches`` is an array of structs of
     ``item_id`` and ``score``; it is empty for NULL and empty texts.  Items of fewer than ``n``
     words have no n-gram and are never found.  Repeated items are each reported.
 

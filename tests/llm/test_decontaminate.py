@@ -58,6 +58,22 @@ def test_copies_edited_copies_and_clean_texts(spark):
     assert kept.count() == len(rows) - 91
 
 
+def test_passages_of_long_items(spark):
+    rng = random.Random(4)
+    items = [(i, prose(rng, 300)) for i in range(8)]
+    rows = []
+    for i, text in items:
+        begin, length = rng.randrange(170), (120, 31)[i % 2]
+        rows.append((i, prose(rng, 100) + " " + " ".join(text.split()[begin : begin + length]) + " " + prose(rng, 100), "en", "a", 0))
+    # Words that all documents have: the passage of the last item is what its seeds would leave out.
+    common = prose(rng, 31)
+    items.append((8, prose(rng, 150) + " " + common + " " + prose(rng, 150)))
+    rows += [(100 + i, " ".join(rng.sample(common.split(), 31)), "en", "a", 0) for i in range(50)]
+    rows.append((8, common, "en", "a", 0))
+    found = decontaminate.with_benchmark_matches(spark.createDataFrame(rows, DOCUMENTS), spark.createDataFrame(items, ITEMS)).collect()
+    assert {(r["doc_id"], m["item_id"]) for r in found for m in r["matches"]} == {(i, i) for i in range(9)}
+
+
 def test_a_large_benchmark_is_read_in_blocks(spark, monkeypatch):
     rng = random.Random(3)
     items = [(i, prose(rng, 30)) for i in range(20)]
