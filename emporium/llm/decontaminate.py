@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,14 +29,35 @@ _VALUES = text_bytes.mix(np.arange(1, 257, dtype=np.uint64))
 _FACTORS = text_bytes.mix(np.arange(1001, 1033, dtype=np.uint64)) | np.uint64(1)
 
 
+#: Spaces and punctuation beyond ASCII, and characters of scripts that put no spaces between words.
+_MARKS = "[" + "".join(c for c in map(chr, range(128, 1 << 16)) if unicodedata.category(c)[0] in "PZ") + "]"
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\x{30fc}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+#: Stands before each such character in the texts that are split into words.
+_SINGLE = 127
+
+
 def _pieces(column: pa.Array) -> Iterator[text_bytes.Texts]:
-    return text_bytes.pieces(pc.utf8_lower(column))
+    """Lower-case texts with only ASCII between words, and characters of unspaced scripts set apart."""
+    column = pc.replace_substring_regex(pc.utf8_lower(column), _MARKS, " ")
+    return text_bytes.pieces(pc.replace_substring_regex(column, f"({_UNSPACED})", f" {chr(_SINGLE)}\\1 "))
+
 
+def _tokens(texts: text_bytes.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and text number of each word, without punctuation, and whether it is of an unspaced script.
 
-def _tokens(texts: text_bytes.Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and text number of each word of lower-case texts, without punctuation."""
+    There each two neighbouring characters are a word: one alone is too common to tell anything.
+    """
     start, end, of = text_bytes.words(texts, _SEPARATOR)
-    return text_bytes.word_hashes(texts.data, start, end, _VALUES), of
+    word, single = text_bytes.word_hashes(texts.data, start, end, _VALUES), texts.data[start] == _SINGLE
+    if not single.any():
+        return word, of, single
+    pair = np.append(single[:-1] & single[1:] & (of[:-1] == of[1:]), False)
+    first = np.flatnonzero(pair)
+    joined = word.copy()
+    joined[first] = text_bytes.mix(word[first] * _FACTORS[0] + word[first + 1] * _FACTORS[1])
+    # The last character of a run is in the pair before it.
+    keep = pair | ~np.append(False, pair[:-1])
+    return joined[keep], of[keep], single[keep]
 
 
 def _grams(word: np.ndarray, of: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,12 +84,16 @@ def _find(known: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Items:
-    """Benchmark items of one block: their words, and their word n-grams in order of hash."""
+    """Benchmark items of one block: their words, and their word n-grams in order of hash.
+
+    ``enough`` is the score that is no chance for an item of any length.
+    """
 
     ids: list
     word: np.ndarray
     start: np.ndarray
     length: np.ndarray
+    enough: np.ndarray
     gram: np.ndarray
     item: np.ndarray
     at: np.ndarray
@@ -75,13 +101,16 @@ class Items:
     @classmethod
     def read(cls, rows: pa.Table, n: int) -> Items:
         parts = [(t.first, *_tokens(t)) for t in _pieces(rows["text"].combine_chunks())]
-        word = np.concatenate([np.zeros(0, np.uint64), *(w for _, w, _ in parts)])
-        of = np.concatenate([np.zeros(0, np.int64), *(first + o for first, _, o in parts)])
+        word = np.concatenate([np.zeros(0, np.uint64), *(w for _, w, _, _ in parts)])
+        of = np.concatenate([np.zeros(0, np.int64), *(first + o for first, _, o, _ in parts)])
+        single = np.concatenate([np.zeros(0, bool), *(s for _, _, _, s in parts)])
         length = np.bincount(of, minlength=len(rows))
         start = np.cumsum(length) - length
+        # Two characters say about a third of what a word says.
+        enough = PASSAGE * (1 + 2 * np.bincount(of, weights=single, minlength=len(rows)) / np.maximum(length, 1))
         gram, at = _grams(word, of, n)
         order = np.argsort(gram, kind="stable")
-        return cls(rows["item_id"].to_pylist(), word, start, length, gram[order], of[at][order], (at - start[of[at]])[order])
+        return cls(rows["item_id"].to_pylist(), word, start, length, enough, gram[order], of[at][order], (at - start[of[at]])[order])
 
     def rare(self, vocabulary: np.ndarray, counts: np.ndarray, n: int) -> Items:
         """Without the quarter of each item's n-grams whose words are the most frequent in the corpus.
@@ -100,7 +129,7 @@ class Items:
         stretch = self.at // max(1, (PASSAGE - n + 2) // 2)
         order = np.lexsort((common, stretch, self.item))
         keep[order[np.append(True, (np.diff(self.item[order]) != 0) | (np.diff(stretch[order]) != 0))[: len(order)]]] = True
-        return Items(self.ids, self.word, self.start, self.length, self.gram[keep], self.item[keep], self.at[keep])
+        return Items(self.ids, self.word, self.start, self.length, self.enough, self.gram[keep], self.item[keep], self.at[keep])
 
 
 def align(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
@@ -127,7 +156,7 @@ def align(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
 
 def _found(texts: text_bytes.Texts, items: Items, n: int, least: float) -> Iterator[tuple[int, int, float]]:
     """Text number, item number and score of each item found in a text."""
-    word, of = _tokens(texts)
+    word, of, _ = _tokens(texts)
     gram, first = _grams(word, of, n)
     hit = _find(items.gram, gram)
     low, high = np.searchsorted(items.gram, gram[hit]), np.searchsorted(items.gram, gram[hit], "right")
@@ -149,7 +178,7 @@ def _found(texts: text_bytes.Texts, items: Items, n: int, least: float) -> Itera
             sides[0].append(items.word[items.start[k] : items.start[k] + items.length[k]])
             sides[1].append(word[max(begins[text], origin[p] - room) : min(begins[text + 1], origin[p] + items.length[k] + room)])
         for p, score in zip(chosen, align(*sides)):
-            if score >= least or score * items.length[item[p]] >= PASSAGE - 1e-6:
+            if score >= least or score * items.length[item[p]] >= items.enough[item[p]] - 1e-6:
                 key = (int(of[at[p]]), int(item[p]))
                 best[key] = max(best.get(key, 0.0), float(score))
     for (text, k), score in best.items():
@@ -166,7 +195,7 @@ def _seeds(docs: DataFrame, items: Items, n: int) -> Items:
         totals = np.zeros(len(known), np.int64)
         for batch in batches:
             for texts in _pieces(batch["text"]):
-                word, _ = _tokens(texts)
+                word, _, _ = _tokens(texts)
                 totals += np.bincount(np.searchsorted(known, word[_find(known, word)]), minlength=len(totals))
         some = np.flatnonzero(totals)
         yield pa.record_batch({"word": some, "n": totals[some]})
@@ -194,7 +223,9 @@ def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, n: int = 3, le
 
     Of each item's word n-grams all but the quarter of the most common words in all texts are seeds.
     Where a text has a seed, the item is aligned with the words around it; it is held if the
-    alignment reaches ``least`` of the item's length, or a score of ``PASSAGE`` words.  ``matches`` is an array of structs of
+    alignment reaches ``least`` of the item's length, or a score of ``PASSAGE`` words.
+    In scripts without spaces, as Chinese, Japanese and Thai, each two neighbouring characters are a
+    word; a passage has three times as many.  ``matches`` is an array of structs of
     ``item_id`` and ``score``; it is empty for NULL and empty texts.  Items of fewer than ``n``
     words have no n-gram and are never found.  Repeated items are each reported.
 

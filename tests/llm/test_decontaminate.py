@@ -74,6 +74,24 @@ def test_passages_of_long_items(spark):
     assert {(r["doc_id"], m["item_id"]) for r in found for m in r["matches"]} == {(i, i) for i in range(9)}
 
 
+def test_scripts_without_spaces_and_punctuation_beyond_ascii(spark):
+    rng = random.Random(5)
+    items = [
+        (1, "世界上最高的山峰是哪一座？"),
+        (2, "日本で一番長い川は何ですか。"),
+        (3, "ประเทศไทยมีกี่จังหวัด"),
+        (4, "Who wrote “Red—Green”?"),
+        (5, "水的沸点"),
+    ]
+    alphabets = {1: (0x4E00, 0x5600), 2: (0x3041, 0x3090), 3: (0xE01, 0xE2F), 5: (0x4E00, 0x5600)}
+    letters = lambda i, count: "".join(chr(rng.randrange(*alphabets[i])) for _ in range(count)) if i in alphabets else prose(rng, count)
+    texts = {1: items[0][1], 2: items[1][1][:-1], 3: items[2][1], 4: ' who wrote "red - green" ', 5: items[4][1]}
+    rows = [(i, letters(i, 80) + text + letters(i, 80), "xx", "a", 0) for i, text in texts.items()]
+    rows += [(100 + i, letters(i % 3 + 1, 400), "xx", "a", 0) for i in range(60)]
+    found = decontaminate.with_benchmark_matches(spark.createDataFrame(rows, DOCUMENTS), spark.createDataFrame(items, ITEMS)).collect()
+    assert {(r["doc_id"], m["item_id"]) for r in found for m in r["matches"]} == {(i, i) for i in texts}
+
+
 def test_a_large_benchmark_is_read_in_blocks(spark, monkeypatch):
     rng = random.Random(3)
     items = [(i, prose(rng, 30)) for i in range(20)]
