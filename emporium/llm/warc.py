@@ -6,8 +6,10 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass, field
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 
 END = "\r\n\r\n"
 RECORDS_PER_FILE = 20_000
+#: Compressed bytes that are read at once.
+CHUNK = 1 << 14
 _ID = "urn:page:"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _NEXT = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
@@ -113,43 +117,72 @@ def _record(data: bytes, start: int) -> tuple[Record, int] | str:
     return Record(start, stop + 4 - start, headers, payload), stop + 4
 
 
-def _member(data: bytes, start: int) -> tuple[Record, int] | str:
-    """The record in the gzip member at ``start``."""
-    member = zlib.decompressobj(31)
-    try:
-        plain = member.decompress(data[start:])
-    except zlib.error as error:
-        return f"damaged member: {error}"
-    if not member.eof:
-        return "member without end"
-    end = len(data) - len(member.unused_data)
-    found = _record(plain, 0)
-    if isinstance(found, str):
-        return found
-    return Record(start, end - start, found[0].headers, found[0].payload), end
+def _unzip(data: bytes, start: int) -> tuple[bytes, int, str | None]:
+    """What can be read of the gzip member at ``start``, where reading ended, and what is wrong with it."""
+    member, plain, at = zlib.decompressobj(31), [], start
+    while not member.eof:
+        if at == len(data):
+            return b"".join(plain), at, "member without end"
+        before, end = member.copy(), min(at + CHUNK, len(data))
+        try:
+            plain.append(member.decompress(data[at:end]))
+        except zlib.error as error:
+            with suppress(zlib.error):
+                # Up to the byte that is damaged.
+                while at < end:
+                    plain.append(before.decompress(data[at : at + 1]))
+                    at += 1
+            return b"".join(plain), at, f"damaged member: {error}"
+        at = end
+    return b"".join(plain), at - len(member.unused_data), None
+
+
+def _member(data: bytes, start: int) -> tuple[Iterable[Record], int, str | None]:
+    """The records and gaps in the gzip member at ``start``, where it ends, and what is wrong with it."""
+    plain, end, damage = _unzip(data, start)
+    inner = salvage(plain)
+    placed = lambda r: Record(start, end - start, r.headers, r.payload, r.problem)
+    if damage:
+        # Only a digest tells that bytes before the damage are right; the record that the damage is in or next to is lost.
+        checked = lambda r: r.problem is None and r.headers.get("warc-payload-digest", "").startswith("sha1:") and r.headers.get("warc-type") != "revisit"
+        return [placed(r) for r in inner if checked(r) and r.offset + r.length < len(plain)], end, damage
+    first = next(inner, None)
+    if first is None or first.problem and first.length == len(plain):
+        return [], end, first.problem if first else "no version line"
+    return map(placed, chain([first], inner)), end, None
 
 
 def salvage(data: bytes) -> Iterator[Record]:
-    """The records of an archive, plain or with a gzip member each, and the gaps between them.
+    """The records of an archive, plain or in gzip members of one or more each, and the gaps between them.
 
     A record counts if its version line, length, end and payload digest are right.  After one that
     fails, reading goes on at the next version line or member that starts a sound record; the
-    bytes between are a gap with the ``problem`` of its first failure.
+    bytes between are a gap with the ``problem`` of its first failure.  Records and gaps of one
+    member all have the offset and length of the member.  Of a damaged member, the records before
+    the damage that their digests prove are returned, and the member is a gap besides.
     """
-    start, gap, problem = 0, None, ""
+    start, gap, problem, returned = 0, None, "", 0
     while start < len(data):
-        found = _member(data, start) if data[start : start + 3] == b"\x1f\x8b\x08" else _record(data, start)
-        if isinstance(found, str):
-            if gap is None:
-                gap, problem = start, found
-            following = _NEXT.search(data, start + 1)
-            start = following.start() if following else len(data)
-            continue
-        if gap is not None:
+        if data[start : start + 3] == b"\x1f\x8b\x08":
+            records, end, failure = _member(data, start)
+        else:
+            found = _record(data, start)
+            records, end, failure = ([], start, found) if isinstance(found, str) else ([found[0]], found[1], None)
+        if records and gap is not None:
             yield Record(gap, start - gap, problem=problem)
             gap = None
-        record, start = found
-        yield record
+        yield from records
+        if failure is None:
+            start = end
+            continue
+        if gap is None:
+            gap, problem = start, failure
+        # A member may store its records as they are; those returned are not read again.
+        returned = end if records else returned
+        following = _NEXT.search(data, start + 1)
+        while following and following.start() < returned and following[0].startswith(b"WARC"):
+            following = _NEXT.search(data, following.end())
+        start = following.start() if following else len(data)
     if gap is not None:
         yield Record(gap, len(data) - gap, problem=problem)
 

@@ -83,6 +83,25 @@ def test_damaged_archives_lose_only_the_damaged_records(spark, tmp_path):
         assert [r.offset for r in found] == [sum(x.length for x in found[:i]) for i in range(len(found))]
 
 
+def test_members_of_several_records(spark, tmp_path):
+    data = archive(spark, str(tmp_path / "archives"))
+    records = list(warc.salvage(data))
+    starts = [r.offset for r in records] + [len(data)]
+    payloads = [r.payload for r in records]
+    whole = gzip.compress(data)
+    assert [(r.payload, r.problem, r.offset, r.length) for r in warc.salvage(whole)] == [(p, None, 0, len(whole)) for p in payloads]
+    two = gzip.compress(data[: starts[2]]) + gzip.compress(data[starts[2] :])
+    assert [(r.payload, r.problem) for r in warc.salvage(two)] == [(p, None) for p in payloads]
+    # Deliberately corrupted: junk between the records of a member, and a member that is cut in its last record.
+    junk = list(warc.salvage(gzip.compress(data[: starts[3]] + b"junk" + data[starts[3] :])))
+    assert [r.payload for r in junk if r.problem is None] == payloads
+    assert [r.problem for r in junk if r.problem] == ["no version line"]
+    stored = gzip.compress(data, 0)
+    cut = list(warc.salvage(stored[: len(stored) - 100]))
+    assert [r.payload for r in cut if r.problem is None] == payloads[:5]
+    assert [r.problem for r in cut if r.problem] == ["member without end"]
+
+
 def test_empty_input(spark, tmp_path):
     assert list(warc.salvage(b"")) == []
     assert round_trip(spark, [], str(tmp_path / "archives")) == []
