@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import chat, decontaminate, line_dedup, mixing, quality, simhash, substrings, topk, warc
+from emporium.llm import chat, decontaminate, line_dedup, mixing, quality, simhash, substrings, topk, turn_repair, warc, whitening
+from emporium.llm.columns import written
 from emporium.session import checkpoint_dir
 
 
@@ -110,3 +111,44 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         F.sha2("trained", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def repaired_conversations(conversations: DataFrame, turns: DataFrame) -> DataFrame:
+    """Per conversation of ``conversations``, the faults among its ``turns``, the cheapest edits and a digest of the outcome.
+
+    A conversation without turns has none of these and the digest of an empty text.
+    """
+    mended = turn_repair.repair(turns)
+    lines = F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    mended = mended.withColumn("repaired_sha256", F.sha2(F.array_join(lines, "\n"), 256)).drop("repaired")
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    every = conversations.select(F.col("conv_id").alias("__conv")).distinct()
+    return every.join(mended, F.col("__conv").eqNullSafe(F.col("conv_id")), "left").select(
+        F.col("__conv").alias("conv_id"),
+        *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts],
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per embedding and component, of the 8 of greatest variance, its coordinate in standard deviations from the mean.
+
+    ``deviation`` is NULL where it is too great for a long.
+    """
+    vectors = whitening.whole_vectors(table(spark, source_dir, "embeddings"))
+    model = whitening.fit(vectors, components=8)
+    whitened = written(whitening.whiten(vectors, model))
+    error = whitening.identity_error(whitened, len(model.components))
+    explained = F.array(*[F.lit(float(e)) for e in model.explained]).cast("array<double>")
+    return whitened.select(
+        "vec_id", F.expr("try_cast(deviation AS long)").alias("deviation"), F.posexplode("whitened").alias("position", "whitened")
+    ).select(
+        "vec_id",
+        (F.col("position") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("position")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
