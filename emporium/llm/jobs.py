@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import chat, decontaminate, line_dedup, mixing, quality, simhash, substrings, topk, turn_repair, warc, whitening
+from emporium.llm import chat, class_model, decontaminate, line_dedup, mixing, quality, simhash, substrings, topk, turn_repair, warc, whitening
 from emporium.llm.columns import written
 from emporium.session import checkpoint_dir
 
@@ -152,3 +152,10 @@ def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
         F.get(explained, F.col("position")).alias("explained"),
         F.lit(error).alias("identity_error"),
     )
+
+
+def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, its log10 probability by single words and by a class-based model, learned from six documents in seven."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = class_model.score(table(spark, source_dir, "documents"), held_out)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
