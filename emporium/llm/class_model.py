@@ -26,7 +26,7 @@ ROUNDS = 6
 #: Words that share a key share a class; their counts stay apart.
 KEY_BITS = 22
 #: Bytes of text that share a dictionary, and bytes split into words at once.
-CHUNK, SLICE = 1 << 24, 1 << 20
+CHUNK, SLICE = 1 << 26, 1 << 20
 #: Ends each text and precedes its first word.
 END = b""
 _SPACE = re.compile(rb"[\x20\x09-\x0d]")
@@ -64,43 +64,60 @@ def _texts(batch: pa.RecordBatch) -> Iterator[tuple]:
     yield from zip(batch["doc_id"].to_pylist(), batch["held_out"].to_pylist(), (t.as_py() for t in text))
 
 
+_ENCODED = pa.schema(
+    [("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("lengths", pa.list_(pa.int32())), ("packed", pa.binary())]
+    + [("id", pa.int32()), ("word", pa.binary()), ("count", pa.int64())]
+)
+
+
+def _encoded(rows: int, **columns: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(rows, f.type)).cast(f.type) for f in _ENCODED], schema=_ENCODED)
+
+
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts as word numbers that hold within a chunk, and each chunk's words with their counts in training texts."""
-    schema = pa.schema([("chunk", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("words", pa.list_(pa.int32())), ("id", pa.int32()), ("word", pa.binary()), ("count", pa.int64())])
-    whole = lambda columns, rows: pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(rows, f.type)) for f in schema], schema=schema)
-    chunk = TaskContext.get().partitionId() << 32
+    chunk, size = TaskContext.get().partitionId() << 32, 0
+    ids, counts, texts = _Numbers(lambda _, known: len(known)), np.zeros(0, np.int64), []
+
+    def packed() -> pa.RecordBatch:
+        nonlocal counts
+        doc_ids, held_out, words = zip(*texts)
+        trained = [w for w, held in zip(words, held_out) if not held]
+        more = np.bincount(np.concatenate(trained), minlength=len(ids)) if trained else np.zeros(len(ids), np.int64)
+        more[: len(counts)] += counts
+        counts = more
+        texts.clear()
+        data = pa.compress(np.concatenate(words).tobytes(), codec="zstd", asbytes=True)
+        return _encoded(1, chunk=pa.array([chunk]), doc_ids=pa.array([doc_ids]), held_out=pa.array([held_out]), lengths=pa.array([[len(w) for w in words]]), packed=pa.array([data]))
 
     def dictionary() -> pa.RecordBatch:
-        counts = np.zeros(len(ids), np.int64)
-        for words in trained:
-            counts += np.bincount(words, minlength=len(ids))
-        rows = len(ids)
-        return whole({"chunk": pa.array([chunk] * rows, pa.int64()), "id": pa.array(range(rows), pa.int32()), "word": pa.array(list(ids), pa.binary()), "count": pa.array(counts)}, rows)
+        return _encoded(len(ids), chunk=pa.array(np.full(len(ids), chunk)), id=pa.array(np.arange(len(ids))), word=pa.array(list(ids), pa.binary()), count=pa.array(counts))
 
-    ids, trained, size = _Numbers(lambda _, known: len(known)), [], 0
     for batch in batches:
         for doc_id, held_out, text in _texts(batch):
-            words = numbered(text, ids)
-            yield whole(
-                {"chunk": pa.array([chunk]), "doc_id": pa.array([doc_id], pa.int64()), "held_out": pa.array([held_out]), "words": pa.ListArray.from_arrays([0, len(words)], words)}, 1
-            )
-            if not held_out:
-                trained.append(words)
+            texts.append((doc_id, held_out, numbered(text, ids)))
             size += len(text or b"") + 1
             if size > CHUNK:
+                yield packed()
                 yield dictionary()
-                chunk, ids, trained, size = chunk + 1, _Numbers(lambda _, known: len(known)), [], 0
+                chunk, size, counts = chunk + 1, 0, counts[:0]
+                ids.clear()
+        if texts:
+            yield packed()
     if size:
         yield dictionary()
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often the key of each word follows that of another in training texts."""
+    """For the key of each word in training texts, the keys of the words before it and how often they are."""
     keys, held, size = _Numbers(lambda word, _: word_key(word)), [], 0
 
     def counted() -> pa.RecordBatch:
         pairs, counts = np.unique(np.concatenate(held), return_counts=True)
-        return pa.record_batch({"word": (pairs >> KEY_BITS).astype(np.int32), "before": (pairs & (1 << KEY_BITS) - 1).astype(np.int32), "count": counts.astype(np.int32)})
+        words, first = np.unique(pairs >> KEY_BITS, return_index=True)
+        offsets = np.append(first, len(pairs)).astype(np.int32)
+        lists = lambda values: pa.ListArray.from_arrays(offsets, values.astype(np.int32))
+        return pa.record_batch({"word": words.astype(np.int32), "before": lists(pairs & (1 << KEY_BITS) - 1), "counts": lists(counts)})
 
     for batch in batches:
         for _, _, text in _texts(batch):
@@ -204,7 +221,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     dictionaries meet once to be counted, and every chunk gets the counts of its own words back.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    encoded = written(rows.mapInArrow(_encode, "chunk long, doc_id long, held_out boolean, words array<int>, id int, word binary, count long"))
+    encoded = written(rows.mapInArrow(_encode, "chunk long, doc_ids array<long>, held_out array<boolean>, lengths array<int>, packed binary, id int, word binary, count long"))
     same = Window.partitionBy("word")
     number = F.row_number().over(same.orderBy("chunk"))
     words = encoded.where("word IS NOT NULL").select(
@@ -212,11 +229,11 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     )
     words = written(words)
     tokens, kinds, once = words.where("first AND count > 0").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count_if(F.col("count") == 1)).head()
-    pairs = rows.where("NOT held_out").mapInArrow(_pairs, "word int, before int, count int")
-    contexts = written(pairs.repartition("word").groupBy("word").agg(F.collect_list("before").alias("before"), F.collect_list("count").alias("counts")))
+    pairs = rows.where("NOT held_out").mapInArrow(_pairs, "word int, before array<int>, counts array<int>").repartition("word")
+    contexts = written(pairs.groupBy("word").agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("before", "counts")]))
     classes, transitions = exchange(contexts)
     model = Model(classes, transitions.sum(axis=0), _smoothed(transitions), (once + 1) / (tokens + 2), tokens, kinds)
-    texts = encoded.where("words IS NOT NULL").select("chunk", "doc_id", "held_out", "words")
+    texts = encoded.where("packed IS NOT NULL").select("chunk", "doc_ids", "held_out", "lengths", "packed")
     return (
         texts.groupBy("chunk")
         .cogroup(words.select("chunk", "id", "key", "count").groupBy("chunk"))
@@ -235,11 +252,13 @@ def _score_chunk(texts: pa.Table, dictionary: pa.Table, model: Model) -> pa.Tabl
     own = np.where(known, np.log10(np.maximum(counts, 1) / np.maximum(sizes, 1) * (1 - model.unknown)), np.log10(model.unknown))
     after = np.column_stack([model.after, np.zeros(CLASSES + 1)])  # an unknown word has no class to expect
     found = []
-    for column in texts["words"].chunks:
-        for words in column:
-            words = words.values.to_numpy()
-            kinds = classes[words]
-            before = np.concatenate([kinds[-1:], kinds[:-1]])  # the end token also precedes the first word
-            found.append((len(words), int(known[words].sum()), float(base[words].sum()), float((own[words] + after[before, kinds]).sum())))
-    columns = [np.array(c) for c in zip(*found)]
-    return pa.table({"doc_id": texts["doc_id"], "held_out": texts["held_out"], **dict(zip(("n_tokens", "n_known", "base_score", "score"), columns))})
+    for part in texts.to_pylist():
+        lengths = np.array(part["lengths"])
+        words = np.frombuffer(pa.decompress(part["packed"], int(lengths.sum()) * 4, codec="zstd"), np.int32)
+        ends = np.cumsum(lengths)
+        kinds = classes[words]
+        before = np.roll(kinds, 1)
+        before[ends - lengths] = kinds[ends - 1]  # the end token also precedes the first word
+        sums = [np.add.reduceat(x, ends - lengths) for x in (known[words].astype(np.int64), base[words], own[words] + after[before, kinds])]
+        found.append(pa.table([pa.array(part["doc_ids"], pa.int64()), pa.array(part["held_out"], pa.bool_()), pa.array(lengths), *map(pa.array, sums)], ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"]))
+    return pa.concat_tables(found)
