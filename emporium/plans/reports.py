@@ -8,14 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions.money import TOTAL
+from emporium.functions.places import great_circle_km
 from emporium.functions.text import is_status
 from emporium.operators.ranks import rows_below
 from emporium.plans.analytics import order_persons
 from emporium.session import checkpoint_dir
 
-EARTH_RADIUS_KM = 6371.0
-
-
 def _money_sum(column: Column | str) -> Column:
     """Sum of amounts, NULLs skipped, 0 when nothing is summed."""
     return F.coalesce(F.sum(column), F.lit(0)).cast(TOTAL)
@@ -140,9 +138,7 @@ def shipment_distances(
             F.radians("lng").alias(f"{side}_lng"),
         )
         shipments = shipments.join(place, f"{side}_prefix", "left")
-    half = lambda axis: F.pow(F.sin((F.col(f"customer_{axis}") - F.col(f"seller_{axis}")) / 2), 2)
-    chord = half("lat") + F.cos("customer_lat") * F.cos("seller_lat") * half("lng")
-    distance = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+    distance = great_circle_km(*[F.col(c) for c in ("customer_lat", "customer_lng", "seller_lat", "seller_lng")])
     known = F.col("customer_lat").isNotNull() & F.col("seller_lat").isNotNull()
     return shipments.select("order_id", "seller_id", F.when(known, distance).alias("distance_km"), "freight")
 
