@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from emporium.operators.column_types import find_types, with_types
 
 # Text read as a missing value (the tokens common CSV writers and readers use).
 MISSING_TOKENS = (
@@ -53,8 +54,9 @@ def csv_scan(
 
     ``multi_line`` keeps quoted line breaks inside one record; such files
     cannot be split, so callers with one-line records should turn it off to
-    let Spark split large files across tasks.  Without ``schema`` every
-    column stays text.
+    let Spark split large files across tasks.  Without ``schema`` each column
+    gets the narrowest type that all of its values fit, which reads the files
+    once more.
     """
     raw = (
         spark.read.option("header", True)
@@ -75,7 +77,8 @@ def csv_scan(
         return F.when(c.isin(tokens), F.lit(None)).otherwise(c) if tokens else c
 
     if schema is None:
-        return df.select(*[cleaned(c).alias(c) for c in df.columns])
+        text = df.select(*[cleaned(c).alias(c) for c in df.columns])
+        return with_types(text, find_types(text))
     present = set(df.columns)
     cols = []
     for field in schema.fields:
