@@ -20,6 +20,7 @@ from emporium.streaming.daily_revenue import stream_daily_revenue
 from emporium.streaming.ingest import ingest_orders
 from emporium.streaming.sources import run_until_caught_up
 from emporium.streaming.state import Feed, stream_folder
+from emporium.streaming.stuck_orders import MARKS, follow_orders, stuck_orders
 from emporium.streaming.upsert import KeyedSnapshots, upsert_orders
 
 
@@ -30,6 +31,7 @@ STREAM_VERSIONS = {
     "orders_stream_ingest": 3,
     "items_stream_daily_revenue": 2,
     "incremental_orders_upsert": 2,
+    "stuck_orders_stream": 1,
 }
 
 
@@ -79,3 +81,12 @@ def quarantine_bad_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     create_layers(wh)
     written = quarantine.write_split(wh, read_raw(spark, source_dir, "raw_orders"))
     return written.select("order_id", "reason")
+
+
+def stuck_orders_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the loaded and the next orders; list those invoiced but not handed over within seven days."""
+    feeds = [Feed.find(spark, source_dir, name) for name in ("raw_orders", "next_orders")]
+    both = Feed(source_dir, "", frozenset().union(*[f.files for f in feeds]))
+    run = stream_folder(spark, f"{warehouse_dir(spark)}/emporium_streams/stuck_orders_stream/v{STREAM_VERSIONS['stuck_orders_stream']}", both)
+    run_until_caught_up(follow_orders(spark, feeds, f"{run}/orders", f"{run}/checkpoint"))
+    return stuck_orders(spark.read.schema(MARKS).parquet(f"{run}/orders"), days=7)

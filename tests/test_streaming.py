@@ -218,3 +218,26 @@ def test_a_stream_resumes_from_another_working_folder(spark, tmp_path, monkeypat
     assert place() == first
     spark.range(1).write.mode("append").parquet(str(tmp_path / "in" / "raw_orders.parquet"))
     assert place() == first
+
+
+def test_stuck_orders_follow_late_news(spark):
+    from emporium.streaming.state import Feed
+    from emporium.streaming.stuck_orders import MARKS, follow_orders, stuck_orders
+
+    order = lambda i, status, bought, approved=None, carrier=None: (i, "c", status, bought, approved, carrier, None, None)
+    # Invented news: o1 and o2 are invoiced on the 2nd, o3 on the 20th; later o1 turns out to have left in time.
+    files = [
+        [order("o1", "Invoiced ", "2022-01-01 10:00:00", "2022-01-02 10:00:00"), order("o2", "invoiced", "2022-01-01 10:00:00", "2022-01-02 10:00:00")],
+        [order("o3", "invoiced", "2022-01-09 10:00:00", "2022-01-20 10:00:00"), order(None, "created", "2022-01-15 00:00:00")],
+        [order("o1", "shipped", "2022-01-01 10:00:00", "2022-01-02 10:00:00", "2022-01-05 10:00:00"), order("o2", "shipped", "2022-01-01 10:00:00", None, "2022-01-09 10:00:01")],
+        [order("o2", "canceled", None)],
+    ]
+    expected = [set(), {("o1", None), ("o2", None)}, {("o2", 9)}, set()]
+    folder, out = tempfile.mkdtemp(prefix="emporium-stuck-"), tempfile.mkdtemp(prefix="emporium-stuck-out-")
+    for n, want in enumerate(expected):
+        _land(folder, files, ORDER_FIELDS, RAW_SCHEMAS["raw_orders"], "orders", n, n + 1)
+        feeds = [Feed(folder, "orders-[02]*", frozenset()), Feed(folder, "orders-[13]*", frozenset())]
+        for _ in range(2):  # a restart without new files changes nothing
+            run_until_caught_up(follow_orders(spark, feeds, f"{out}/orders", f"{out}/checkpoint"))
+        got = stuck_orders(spark.read.schema(MARKS).parquet(f"{out}/orders"), days=7).collect()
+        assert {(r["order_id"], r["handed_over_at"] and r["handed_over_at"].day) for r in got} == want
