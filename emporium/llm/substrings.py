@@ -25,8 +25,8 @@ _SLICE = 1 << 19
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _BASE = 0xD6E8FEB86659FD93
 _LAST = (1 << 63) - 1
-#: Longest run in windows, so that its size fits in 16 bits.
-_LONGEST = 1 << 14
+#: Low bits of a hash that give way to its place within a slice.
+_PLACE = np.uint64((1 << 20) - 1)
 
 
 def _least_in_window(values: np.ndarray, width: int) -> np.ndarray:
@@ -54,7 +54,10 @@ def runs(texts: text_bytes.Texts, window: int) -> Iterator[tuple[np.ndarray, ...
     """Text number, key, hash, start and size of the strings that cover all windows of the texts.
 
     A window's key is the least hash of its ``ANCHOR``-byte strings, so equal windows have equal
-    keys.  Neighbouring windows with one key form a run, whose bytes are one string.
+    keys.  Neighbouring windows with one key form a run, whose bytes are one string.  A window that
+    has the string of its key twice, as in text that repeats itself, is a run of its own with its own
+    hash as key.  Else one key would hold such a text whole; so, no run is longer than
+    ``2 * window - ANCHOR`` bytes.
     """
     for low in range(0, len(texts.data), _SLICE):
         data = texts.data[low : low + _SLICE + window - 1]
@@ -65,12 +68,17 @@ def runs(texts: text_bytes.Texts, window: int) -> Iterator[tuple[np.ndarray, ...
         words = np.ndarray((len(data) + 1,), "<u8", padded.data, strides=(1,))[: len(data)].copy()
         short = len(data) - ANCHOR + 1
         hashes = text_bytes.mix(words[:short] * _A ^ words[8 : short + 8] * _B)
-        key = _least_in_window(hashes, window - ANCHOR + 1)
+        place = np.arange(short, dtype=np.uint64)
+        first, last = (
+            _least_in_window(hashes & ~_PLACE | side, window - ANCHOR + 1) & _PLACE for side in (place, _PLACE - place)
+        )
+        key, twice = hashes[first], np.flatnonzero(first != _PLACE - last)
+        key[twice] = _string_hashes(data, twice, twice + window)
         of = np.searchsorted(texts.end, np.arange(low, low + count), "right")
         inside = np.arange(low, low + count) + window <= texts.end[of]
         new = np.ones(count, bool)
         new[1:] = (key[1:] != key[:-1]) | (of[1:] != of[:-1]) | (inside[1:] != inside[:-1])
-        new |= (np.arange(low, low + count) - texts.start[of]) % _LONGEST == 0
+        new[twice] = True
         first = np.flatnonzero(new)
         after = np.append(first[1:], count)
         first, after = first[inside[first]], after[inside[first]]
@@ -92,12 +100,23 @@ def _groups(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
+def _united(group: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First row and end of each stretch of strings of one group that overlap or touch; rows go by group and start."""
+    base = group.astype(np.int64) << 32
+    reach = np.maximum.accumulate(base + end)
+    new = np.ones(len(group), bool)
+    new[1:] = base[1:] + start[1:] > reach[:-1]
+    last = np.flatnonzero(np.append(new[1:], True)[: len(group)])
+    return np.flatnonzero(new), reach[last] - base[last]
+
+
 def _packed_runs(docs: DataFrame, window: int, buckets: int) -> DataFrame:
     """All runs, packed by bucket: the documents of a bucket, and the runs of each.
 
     Runs are dealt by key.  Of equal strings in a piece only those of the smallest document are;
-    the others are repeats already, have a negative ``size`` and are dealt by document, so a
-    string that very many documents hold is no burden to the bucket of its key.
+    the others are repeats already, have a negative ``size``, are united with their neighbours and
+    are dealt by document, so a string that very many documents hold is no burden to the bucket of
+    its key.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,6 +138,11 @@ def _packed_runs(docs: DataFrame, window: int, buckets: int) -> DataFrame:
         key = (key >> np.uint64(32)).astype(np.uint32)
         order = np.lexsort((start, of, bucket))
         of, key, seg, start, size, bucket = (x[order] for x in (of, key, seg, start, size, bucket))
+        # Only neighbouring repeats of one document are in one group.
+        alone = np.append(True, (size[1:] > 0) | (size[:-1] > 0) | (of[1:] != of[:-1]) | (bucket[1:] != bucket[:-1]))[: len(of)]
+        at, end = _united(np.cumsum(alone), start, start + np.abs(size))
+        of, key, seg, start, size, bucket = (x[at] for x in (of, key, seg, start, size, bucket))
+        size = np.where(size < 0, start - end, size)
         doc_at, bucket_at = _groups(bucket, of), _groups(bucket)
         docs_in = np.diff(np.append(np.searchsorted(doc_at, bucket_at), len(doc_at)))
         runs_in = np.diff(np.append(bucket_at, len(of)))
@@ -131,13 +155,13 @@ def _packed_runs(docs: DataFrame, window: int, buckets: int) -> DataFrame:
                 "key": _lists(runs_in, key.view(np.int32), pa.int32()),
                 "seg": _lists(runs_in, seg.view(np.int64), pa.int64()),
                 "start": _lists(runs_in, start, pa.int32()),
-                "size": _lists(runs_in, size, pa.int16()),
+                "size": _lists(runs_in, size, pa.int32()),
             }
         )
 
     schema = (
         "bucket int, doc array<long>, text_key array<long>, runs array<int>, "
-        "key array<int>, seg array<long>, start array<int>, size array<short>"
+        "key array<int>, seg array<long>, start array<int>, size array<int>"
     )
     return docs.select("doc", "text_key", "text").mapInArrow(pack, schema)
 
@@ -170,8 +194,12 @@ def _sort_out(table: pa.Table) -> pa.Table:
     chosen = zip((doc, text, key, start, size), repeats)
     doc, text, key, start, size = (np.concatenate([x[wanted], y]) for x, y in chosen)
     covered = np.append(covered[wanted], np.ones(len(repeats[0]), bool))
-    order = np.lexsort((start, text, doc))
+    order = np.lexsort((start, covered, text, doc))
     doc, text, key, start, size, covered = (x[order] for x in (doc, text, key, start, size, covered))
+    alone = np.append(True, ~covered[1:] | ~covered[:-1] | (doc[1:] != doc[:-1]) | (text[1:] != text[:-1]))[: len(doc)]
+    at, end = _united(np.cumsum(alone), start, start + size)
+    doc, text, key, start, covered = (x[at] for x in (doc, text, key, start, covered))
+    size = end - start
     at = _groups(doc, text)
     counts = np.diff(np.append(at, len(doc)))
     return pa.table(

@@ -2,10 +2,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from emporium.llm import substrings
+from emporium.llm import substrings, text_bytes
 from tests.llm.rows import DOCUMENTS, odd_documents, prose
 
 
@@ -64,8 +65,6 @@ def test_texts_longer_than_a_slice(spark, monkeypatch):
     monkeypatch.setattr(substrings, "_SLICE", 97)
     rng = random.Random(3)
     rows = [row[:2] for row in shared_texts(rng)]
-    from emporium.llm import text_bytes
-    import pyarrow as pa
 
     # Every window lies in one run, and equal windows have equal keys, wherever a slice ends.
     keys = {}
@@ -80,6 +79,15 @@ def test_texts_longer_than_a_slice(spark, monkeypatch):
         assert seen == max(0, len(raw) - 49)
 
 
+def test_text_that_repeats_itself_makes_only_short_strings():
+    rng = random.Random(5)
+    texts = [b"ab" * 900, b"=" * 700, prose(rng, 900).encode(), b"one two three " * 90 + b"four " + b"one two three " * 90]
+    for piece in text_bytes.pieces(pa.array(texts, pa.binary())):
+        for of, key, _, start, size in substrings.runs(piece, 50):
+            assert size.max() <= 2 * 50 - substrings.ANCHOR
+            assert set(of.tolist()) == set(range(len(texts)))
+
+
 def test_interval_scan_finds_the_longest_prefix_of_a_smaller_document():
     rng = random.Random(4)
     for _ in range(200):
