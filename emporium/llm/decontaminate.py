@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm import text_bytes
+from emporium.llm.columns import written
 
 #: Benchmark text held by a task at once; a larger benchmark is worked through in blocks of this size.
 BLOCK_BYTES = 1 << 25
@@ -22,6 +23,8 @@ BATCH = 2048
 MISMATCH, GAP = -0.5, -0.5
 #: An alignment of so many words is no chance, whatever share of the item it is.
 PASSAGE = 30
+#: Shares of an item count as evidence from so many words on; of a shorter item nearly all must be there.
+EVIDENCE, NEARLY_ALL = 9, 0.8
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[*range(33), *_PUNCTUATION]] = True
@@ -86,7 +89,8 @@ def _find(known: np.ndarray, values: np.ndarray) -> np.ndarray:
 class Items:
     """Benchmark items of one block: their words, and their word n-grams in order of hash.
 
-    ``enough`` is the score that is no chance for an item of any length.
+    ``enough`` is the score that is no chance for an item of any length.  ``weight`` is how rare each
+    word is in the corpus, 1 on average over an item.
     """
 
     ids: list
@@ -94,6 +98,7 @@ class Items:
     start: np.ndarray
     length: np.ndarray
     enough: np.ndarray
+    weight: np.ndarray
     gram: np.ndarray
     item: np.ndarray
     at: np.ndarray
@@ -110,7 +115,7 @@ class Items:
         enough = PASSAGE * (1 + 2 * np.bincount(of, weights=single, minlength=len(rows)) / np.maximum(length, 1))
         gram, at = _grams(word, of, n)
         order = np.argsort(gram, kind="stable")
-        return cls(rows["item_id"].to_pylist(), word, start, length, enough, gram[order], of[at][order], (at - start[of[at]])[order])
+        return cls(rows["item_id"].to_pylist(), word, start, length, enough, np.ones(len(word)), gram[order], of[at][order], (at - start[of[at]])[order])
 
     def rare(self, vocabulary: np.ndarray, counts: np.ndarray, n: int) -> Items:
         """Without the quarter of each item's n-grams whose words are the most frequent in the corpus.
@@ -129,13 +134,25 @@ class Items:
         stretch = self.at // max(1, (PASSAGE - n + 2) // 2)
         order = np.lexsort((common, stretch, self.item))
         keep[order[np.append(True, (np.diff(self.item[order]) != 0) | (np.diff(stretch[order]) != 0))[: len(order)]]] = True
-        return Items(self.ids, self.word, self.start, self.length, self.enough, self.gram[keep], self.item[keep], self.at[keep])
+        return replace(self, gram=self.gram[keep], item=self.item[keep], at=self.at[keep])
 
+    def weighed(self, vocabulary: np.ndarray, counts: np.ndarray, total: int) -> Items:
+        """With the weights of words that occur ``counts`` times among the ``total`` words of the corpus."""
+        rarity = np.log((total + 2) / (counts + 1))[np.searchsorted(vocabulary, self.word)]
+        of = np.repeat(np.arange(len(self.ids)), self.length)
+        mean = np.bincount(of, weights=rarity, minlength=len(self.ids)) / np.maximum(self.length, 1)
+        return replace(self, weight=rarity / mean[of])
 
-def align(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
+    def needed(self, item: np.ndarray, least: float) -> np.ndarray:
+        """Share of each item's weight that its matching words must have."""
+        evidence = self.enough[item] * EVIDENCE / PASSAGE
+        return np.clip(evidence / self.length[item], least, max(least, NEARLY_ALL))
+
+
+def align(items: list[np.ndarray], passages: list[np.ndarray], weights: list[np.ndarray] | None = None) -> np.ndarray:
     """Smith-Waterman score of each item in its passage by words, as a share of the item's length.
 
-    A matching word counts 1, a changed, added or missing one -0.5.
+    A matching word counts 1, or its weight, a changed, added or missing one -0.5.
     """
     rows, width = max(map(len, items)), max(map(len, passages))
     # Padding equals no word: the two sides are padded with different odd values beside even hashes.
@@ -143,11 +160,14 @@ def align(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
     b = np.full((len(items), width), 3, np.uint64)
     for i, (x, y) in enumerate(zip(items, passages)):
         a[i, : len(x)], b[i, : len(y)] = x & ~np.uint64(1), y & ~np.uint64(1)
+    gain = np.ones((len(items), rows))
+    for i, w in enumerate(weights or ()):
+        gain[i, : len(w)] = w
     slope = -GAP * np.arange(width + 1)
     above, best = np.zeros((len(items), width + 1)), np.zeros(len(items))
     for i in range(rows):
         here = np.zeros_like(above)
-        np.maximum(above[:, :-1] + np.where(a[:, i, None] == b, 1.0, MISMATCH), above[:, 1:] + GAP, out=here[:, 1:])
+        np.maximum(above[:, :-1] + np.where(a[:, i, None] == b, gain[:, i, None], MISMATCH), above[:, 1:] + GAP, out=here[:, 1:])
         here = np.maximum(np.maximum.accumulate(np.maximum(here, 0) + slope, axis=1) - slope, 0)
         best = np.maximum(best, here.max(axis=1))
         above = here
@@ -172,13 +192,21 @@ def _found(texts: text_bytes.Texts, items: Items, n: int, least: float) -> Itera
     best: dict[tuple[int, int], float] = {}
     for i in range(0, len(pairs), BATCH):
         chosen = pairs[i : i + BATCH]
-        sides: tuple[list, list] = ([], [])
+        sides: tuple[list, list, list] = ([], [], [])
         for p in chosen:
             k, text, room = item[p], of[at[p]], 2 * slack[p]
-            sides[0].append(items.word[items.start[k] : items.start[k] + items.length[k]])
+            own = slice(items.start[k], items.start[k] + items.length[k])
+            sides[0].append(items.word[own])
+            sides[2].append(items.weight[own])
             sides[1].append(word[max(begins[text], origin[p] - room) : min(begins[text + 1], origin[p] + items.length[k] + room)])
-        for p, score in zip(chosen, align(*sides)):
-            if score >= least or score * items.length[item[p]] >= items.enough[item[p]] - 1e-6:
+        scores, of_item = align(*sides[:2]), item[chosen]
+        held = scores * items.length[of_item] >= items.enough[of_item] - 1e-6
+        # Common words alone, like "one of the most important", are in texts that never saw the item.
+        if len(shares := np.flatnonzero((scores >= least) & ~held)):
+            weighed = align(*([side[i] for i in shares] for side in sides))
+            held[shares] = weighed >= items.needed(of_item[shares], least) - 1e-6
+        for p, score, is_held in zip(chosen, scores, held):
+            if is_held:
                 key = (int(of[at[p]]), int(item[p]))
                 best[key] = max(best.get(key, 0.0), float(score))
     for (text, k), score in best.items():
@@ -192,22 +220,26 @@ def _seeds(docs: DataFrame, items: Items, n: int) -> Items:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        totals = np.zeros(len(known), np.int64)
+        totals, words = np.zeros(len(known), np.int64), 0
         for batch in batches:
             for texts in _pieces(batch["text"]):
                 word, _, _ = _tokens(texts)
+                words += len(word)
                 totals += np.bincount(np.searchsorted(known, word[_find(known, word)]), minlength=len(totals))
         some = np.flatnonzero(totals)
-        yield pa.record_batch({"word": some, "n": totals[some]})
+        yield pa.record_batch({"word": np.append(some, -1), "n": np.append(totals[some], words)})
 
-    counts = np.zeros(len(vocabulary), np.int64)
+    counts = np.zeros(len(vocabulary) + 1, np.int64)  # the last one is that of all words
     for row in docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect():
         counts[row["word"]] = row["n"]
-    return items.rare(vocabulary, counts, n)
+    return items.weighed(vocabulary, counts[:-1], counts[-1]).rare(vocabulary, counts[:-1], n)
+
+
+_FOUND = "array<struct<item_id:long,score:double>>"
 
 
 def _matches(items: Broadcast, n: int, least: float):
-    @F.arrow_udf("array<struct<item_id:long,score:double>>")
+    @F.arrow_udf(_FOUND)
     def matches(column: pa.Array) -> pa.Array:
         known, rows = items.value, [[] for _ in range(len(column))]
         for texts in _pieces(column):
@@ -223,25 +255,31 @@ def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, n: int = 3, le
 
     Of each item's word n-grams all but the quarter of the most common words in all texts are seeds.
     Where a text has a seed, the item is aligned with the words around it; it is held if the
-    alignment reaches ``least`` of the item's length, or a score of ``PASSAGE`` words.
+    alignment reaches a score of ``PASSAGE`` words, or ``least`` of the item's length.  In the latter
+    case it must also reach ``least`` with words weighted by how rare they are in all texts, and as
+    much as ``EVIDENCE`` average words weigh, or nearly all of a shorter item.  ``score`` is the
+    alignment's share of the item's length.
     In scripts without spaces, as Chinese, Japanese and Thai, each two neighbouring characters are a
     word; a passage has three times as many.  ``matches`` is an array of structs of
     ``item_id`` and ``score``; it is empty for NULL and empty texts.  Items of fewer than ``n``
-    words have no n-gram and are never found.  Repeated items are each reported.
+    words have no n-gram and are never found.  Repeated items are each reported.  A column ``matches``
+    of ``docs`` is replaced.
 
     ``benchmark`` has ``item_id`` and ``text``.  It is read in blocks of ``BLOCK_BYTES``, so what a
-    task holds is bounded; each further block costs another pass over the texts.
+    task holds is bounded; each further block costs another pass over the texts, which are written
+    to the shared checkpoint folder in between.
     """
     items = benchmark.select("item_id", "text").where("text IS NOT NULL")
     size = items.agg(F.sum(F.octet_length("text"))).head()[0] or 0
     blocks = -(-size // BLOCK_BYTES) or 1
-    found = []
+    docs = docs.withColumn("matches", F.array().cast(_FOUND))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         shared = docs.sparkSession.sparkContext.broadcast(_seeds(docs, Items.read(rows, n), n))
-
-        found.append(_matches(shared, n, least)("text"))
-    return docs.withColumn("matches", F.concat(*found))
+        docs = docs.withColumn("matches", F.concat("matches", _matches(shared, n, least)("text")))
+        if block + 1 < blocks:
+            docs = written(docs)
+    return docs
 
 
 def keep_clean(docs: DataFrame, benchmark: DataFrame, n: int = 3, least: float = 0.5) -> DataFrame:

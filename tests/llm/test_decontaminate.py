@@ -58,6 +58,25 @@ def test_copies_edited_copies_and_clean_texts(spark):
     assert kept.count() == len(rows) - 91
 
 
+def test_common_phrases_of_short_items_are_no_leak(spark):
+    rng = random.Random(6)
+    items = [
+        (1, "What is the capital of Peru?"),
+        (2, "One of the most important rivers of Africa is the Nile."),
+        (3, "Who was the first president?"),
+        (4, "Which of these animals can live both in water and on land?"),
+        (5, "At the end of the day."),
+    ]
+    phrases = ["that this is the capital of industry and of trade", "one of the most important days of my life", "he was the first of them", "some of these animals can live in houses", "and at the end of the year", "the most of the time it is in the end"]
+    clean = [prose(rng, 30) + " " + phrase + " " + prose(rng, 30) for phrase in phrases for _ in range(40)]
+    # Made up for the test: the items whole, or with a word left out or added that changes little.
+    leaks = {1: "what is capital of peru", 2: "one of the most important rivers in Africa is the Nile", 3: "Who was the first president", 4: "Which of these animals can live in water and on land?", 5: "at the end of the day"}
+    rows = [(i, prose(rng, 20) + " " + text + " " + prose(rng, 20), "en", "a", 0) for i, text in leaks.items()]
+    rows += [(100 + i, text, "en", "a", 0) for i, text in enumerate(clean)]
+    found = decontaminate.with_benchmark_matches(spark.createDataFrame(rows, DOCUMENTS), spark.createDataFrame(items, ITEMS)).collect()
+    assert {(r["doc_id"], m["item_id"]) for r in found for m in r["matches"]} == {(i, i) for i in leaks}
+
+
 def test_passages_of_long_items(spark):
     rng = random.Random(4)
     items = [(i, prose(rng, 300)) for i in range(8)]
