@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from emporium.llm import text_bytes
 from emporium.llm.columns import checkpointed
 
-#: Usual notices of common licences, by SPDX identifier.
+#: Usual notices of common licences, by SPDX identifier.  ``BSD`` is what its versions have in common.
 TEMPLATES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
@@ -25,7 +25,17 @@ TEMPLATES = {
         "Released under the MIT License.",
         "Licensed under the MIT License.",
     ],
-    "BSD-3-Clause": [
+    "BSL-1.0": [
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license",
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Boost Software License - Version 1.0 - August 17th, 2003",
+    ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "Licensed under the ISC License.",
+    ],
+    "0BSD": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."],
+    "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
     ],
@@ -68,6 +78,17 @@ TEMPLATES = {
     "CC0-1.0": ["To the extent possible under law, the author has waived all copyright under CC0 1.0 Universal.", "Creative Commons Legal Code CC0 1.0 Universal"],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
+#: Licences that begin alike are told apart by phrases further on: the first licence all of whose phrases a text has.
+CLAUSES = {
+    "BSD": [
+        ("Apache-1.0", ["may not be called Apache", "all advertising materials mentioning features"]),
+        ("Apache-1.1", ["may not be called Apache"]),
+        ("BSD-4-Clause", ["all advertising materials mentioning features", "endorse or promote products derived from this software"]),
+        ("BSD-3-Clause", ["endorse or promote products derived from this software"]),
+        ("BSD-2-Clause", ["redistributions in binary form must reproduce", "this software is provided"]),
+    ],
+    "0BSD": [("ISC", ["this permission notice appear in all copies"])],
+}
 #: File names that hold the licence of their folder.
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)([-._][^/]*)?$"
 #: Words of runs that are compared with the templates together.
@@ -88,6 +109,27 @@ def _tokens(texts: text_bytes.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return text_bytes.word_hashes(texts.data, start, end, _VALUES), line[start], np.searchsorted(texts.end, opens, "right")
 
 
+def _phrase(text: str) -> np.ndarray:
+    """Hashes of the words of a short text."""
+    return np.concatenate([_tokens(texts)[0] for texts in text_bytes.pieces(pa.array([text]))])
+
+
+_NOT = _phrase("not")[0]
+
+
+def told_apart(license: str, word: np.ndarray, clauses: Mapping[str, list[tuple[str, list[str]]]]) -> str:
+    """The licence of a text with these words that has a notice of ``license``."""
+
+    def has(text: str) -> bool:
+        phrase = _phrase(text)
+        at = np.flatnonzero(word[: max(0, len(word) - len(phrase) + 1)] == phrase[0])
+        for i, other in enumerate(phrase):
+            at = at[word[at + i] == other]
+        return len(at) > 0
+
+    return next((name for name, phrases in clauses.get(license, ()) if all(map(has, phrases))), license)
+
+
 @dataclass
 class Notices:
     """Template vectors over their own vocabulary; ``weight`` is the inverse document frequency of each word.
@@ -200,8 +242,11 @@ class Notices:
             highest[better], name[better] = cosine[better], number
         return highest, name
 
-    def best(self, texts: text_bytes.Texts, least: float) -> Iterator[tuple[int, int, float]]:
-        """Text, template and cosine of the best run of words of each text that has one of ``least`` or more."""
+    def best(self, texts: text_bytes.Texts, least: float) -> Iterator[tuple[int, int, float, np.ndarray]]:
+        """Text, template and cosine of the best run of words of each text that has one of ``least`` or more, and its words.
+
+        A run with more negations than its template, the word before it included, is no notice.
+        """
         word, line, text_of = _tokens(texts)
         if not len(word):
             return
@@ -221,10 +266,15 @@ class Notices:
         block = np.cumsum(end - first) // BLOCK_WORDS
         parts = [self._cosines(word, at, first[block == b], end[block == b]) for b in np.unique(block)]
         highest, name = (np.concatenate(side) for side in zip(*parts))
+        denied = np.append(0, np.cumsum(word == _NOT))
+        before = first - ((first > 0) & (text[first - 1] == text[first]))
+        own = self.counts[:, self.vocabulary == _NOT].sum(axis=1)
+        highest[denied[end] - denied[before] > own[name]] = 0
         order = np.lexsort((first, -np.round(highest, 12), text[first]))
         for i in order[np.append(True, np.diff(text[first[order]]) > 0)]:
             if highest[i] >= least:
-                yield int(text[first[i]]), int(name[i]), float(highest[i])
+                number = text[first[i]]
+                yield int(number), int(name[i]), float(highest[i]), word[slice(*np.searchsorted(text, [number, number + 1]))]
 
 
 def _word_lines(files: DataFrame, notices: Notices) -> Notices:
@@ -251,13 +301,19 @@ def folder(path: Column) -> Column:
     return F.regexp_replace(path, r"/?[^/]*$", "")
 
 
-def scan(files: DataFrame, templates: Mapping[str, list[str]] = TEMPLATES, least: float = 0.8) -> DataFrame:
+def scan(
+    files: DataFrame,
+    templates: Mapping[str, list[str]] = TEMPLATES,
+    clauses: Mapping[str, list[tuple[str, list[str]]]] = CLAUSES,
+    least: float = 0.8,
+) -> DataFrame:
     """The licence of each file, from a notice in it or from the nearest folder above that has one.
 
     ``files`` has ``doc_id``, ``path`` and ``text``.  Lines, neighbouring lines together and windows of
     a template's length, all over the text, are compared with the templates by the cosine of their
-    TF-IDF vectors; the best one of ``least`` or more is the file's ``license``, with ``score`` and ``origin`` ``notice``.  A file without one takes the
-    licence of the licence file (``LICENSE``, ``COPYING``, ``NOTICE``) in its folder or the nearest
+    TF-IDF vectors; the best one of ``least`` or more is the file's ``license``, with ``score`` and
+    ``origin`` ``notice``.  Where several licences share a notice, the phrases in ``clauses`` decide
+    between them; a text without these has what they share, like ``BSD``.  A file without notice takes the licence of the licence file (``LICENSE``, ``COPYING``, ``NOTICE``) in its folder or the nearest
     one above, with ``origin`` ``folder``.  If a folder has several, the best score counts, then
     the name.  The rest have NULL.
 
@@ -270,8 +326,8 @@ def scan(files: DataFrame, templates: Mapping[str, list[str]] = TEMPLATES, least
     def notice(column: pa.Array) -> pa.Array:
         rows: list[dict | None] = [None] * len(column)
         for texts in text_bytes.pieces(column):
-            for text, name, score in notices.best(texts, least):
-                rows[texts.first + text] = {"license": notices.names[name], "score": score}
+            for text, name, score, words in notices.best(texts, least):
+                rows[texts.first + text] = {"license": told_apart(notices.names[name], words, clauses), "score": score}
         return pa.array(rows, pa.struct([("license", pa.string()), ("score", pa.float64())]))
 
     own = checkpointed(files.select("doc_id", "path", folder(F.col("path")).alias("folder"), notice("text").alias("own")))
