@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emporium.jobs.warehouse import default_warehouse
 from emporium.plans import analytics, silver, warehouse
 from emporium.plans import reports as R
-from emporium.sources.catalog import create_layers
+from emporium.sources.catalog import create_layers, replace_table
 from emporium.sources.raw import RawTables, read_raw
 
 
@@ -46,15 +46,32 @@ def shipment_distances(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def sales_mart(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build and store the sales mart; returns the stored rows."""
-    raw, wh = RawTables(spark, source_dir), default_warehouse(spark)
-    create_layers(wh)
-    mart = R.sales_mart(
+def _sales_mart(raw: RawTables) -> DataFrame:
+    return R.sales_mart(
         silver.consolidate_lines(raw.order_items),
         silver.clean_orders(raw.orders),
         silver.clean_customers(raw.customers),
         silver.clean_products(raw.products, raw.category_names),
         silver.clean_sellers(raw.sellers),
     )
-    return warehouse.store_sales_mart(wh, mart)
+
+
+def sales_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the sales mart; returns the stored rows."""
+    wh = default_warehouse(spark)
+    create_layers(wh)
+    return warehouse.store_sales_mart(wh, _sales_mart(RawTables(spark, source_dir)))
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Totals of the sales mart for every choice of month, category and state."""
+    return R.sales_cube(_sales_mart(RawTables(spark, source_dir)))
+
+
+def person_address_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the table ``gold.person_address_history``; returns its stored rows."""
+    raw, wh = RawTables(spark, source_dir), default_warehouse(spark)
+    create_layers(wh)
+    history = R.person_address_history(silver.clean_orders(raw.orders), silver.clean_customers(raw.customers))
+    replace_table(history, wh.name("gold", "person_address_history"), wh.location("gold", "person_address_history"))
+    return wh.table("gold", "person_address_history")

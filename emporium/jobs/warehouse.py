@@ -81,3 +81,11 @@ def apply_next_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = default_warehouse(spark)
     W.refresh_warehouse(wh, W.parquet_sources(spark, source_dir))
     return W.apply_delivery(wh, _next_delivery(spark, source_dir))
+
+
+def fact_orders_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the warehouse, merge the next delivery into it, and return the order facts that this removed and added."""
+    wh = default_warehouse(spark)
+    W.refresh_warehouse(wh, W.parquet_sources(spark, source_dir))
+    W.forget_delivery(wh, "next")
+    return W.record_changes(wh, _next_delivery(spark, source_dir), "next")

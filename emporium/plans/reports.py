@@ -11,6 +11,7 @@ from emporium.functions.money import TOTAL
 from emporium.functions.places import great_circle_km
 from emporium.functions.text import is_status
 from emporium.operators.ranks import rows_below
+from emporium.operators.running import Slices
 from emporium.plans.analytics import order_persons
 from emporium.session import checkpoint_dir
 
@@ -182,3 +183,51 @@ def sales_mart(lines: DataFrame, orders: DataFrame, customers: DataFrame, produc
         "total_price",
         "total_freight_value",
     )
+
+
+def sales_cube(mart: DataFrame) -> DataFrame:
+    """Orders, buyers, units and revenue of a sales mart for every choice of month, category and state.
+
+    ``by_month``, ``by_category`` and ``by_state`` tell a total over a dimension from lines whose value
+    in it is unknown.  Lines are added up by order and buyer first, so the eight groupings take in
+    fewer rows.
+    """
+    dimensions = {"by_month": "sales_month", "by_category": "category_name", "by_state": "customer_state"}
+    per_order = (
+        mart.withColumn("sales_month", F.trunc("purchase_date", "month"))
+        .groupBy(*dimensions.values(), "order_id", "customer_unique_id")
+        .agg(F.sum("quantity").alias("units"), F.sum("total_price").alias("revenue"))
+    )
+    totals = per_order.cube(*dimensions.values()).agg(
+        *[(F.grouping(column) == 0).alias(flag) for flag, column in dimensions.items()],
+        F.count_distinct("order_id").alias("orders"),
+        F.count_distinct("customer_unique_id").alias("buyers"),
+        F.sum("units").cast("long").alias("units"),
+        F.sum("revenue").cast(TOTAL).alias("revenue"),
+    )
+    return totals.select(*dimensions, *dimensions.values(), "orders", "buyers", "units", "revenue")
+
+
+def person_address_history(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The postal prefixes that each person's orders went to, as stays that follow each other without gaps.
+
+    Of several prefixes at one instant the smallest counts.  The orders of a person who has very many
+    are spread over tasks.
+    """
+    person, prefix = "customer_unique_id", "customer_zip_code_prefix"
+    known = customers.where(F.col(person).isNotNull() & F.col(prefix).isNotNull()).select("customer_id", person, prefix).distinct()
+    sightings = (
+        orders.select("customer_id", F.col("order_purchase_timestamp").alias("valid_from"))
+        .where("valid_from IS NOT NULL")
+        .distinct()
+        .join(known, "customer_id")
+        .groupBy(person, "valid_from")
+        .agg(F.min(prefix).alias(prefix))
+    )
+    moved = F.lit(1) - F.col("before").eqNullSafe(F.col(prefix)).cast("int")
+    numbered = Slices.of(sightings, [person], ["valid_from"]).last("before", F.col(prefix), inclusive=False).with_columns(moved=moved)
+    stays = numbered.sums("version", F.col("moved")).result().where("moved = 1").withColumn("version", F.col("version").cast("int"))
+    following = stays.select(person, (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    return stays.join(following, [person, "version"], "left").select(
+        person, "version", prefix, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current")
+    )

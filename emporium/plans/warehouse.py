@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from emporium.operators.changes import changes
 from emporium.plans import gold, silver
 from emporium.plans.validation import RawFeeds, SilverFrames, validation_summary
 from emporium.session import checkpoint_dir
@@ -307,6 +308,27 @@ def apply_delivery(wh: Warehouse, delivery: Mapping[str, DataFrame]) -> DataFram
     return wh.table("gold", "fact_orders")
 
 
+def record_changes(wh: Warehouse, delivery: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """Apply a delivery and store which order facts it removed and added, in ``gold.fact_orders_changes``.
+
+    The facts from before the delivery called ``name`` are kept in a table until another warehouse
+    load makes them void (``forget_delivery``).  So running this again, after a stop halfway or after
+    all was done, compares with the same facts and stores the same changes.
+    """
+    before = f"fact_orders_before_{name}"
+    if not wh.spark.catalog.tableExists(wh.name("gold", before)):
+        replace_table(wh.table("gold", "fact_orders"), wh.name("gold", before), wh.location("gold", before))
+    after = apply_delivery(wh, delivery)
+    changed = changes(wh.table("gold", before), after)
+    replace_table(changed, wh.name("gold", "fact_orders_changes"), wh.location("gold", "fact_orders_changes"))
+    return wh.table("gold", "fact_orders_changes")
+
+
+def forget_delivery(wh: Warehouse, name: str) -> None:
+    """After the warehouse was loaded anew: let ``record_changes`` take the facts before the delivery from there."""
+    wh.spark.sql(f"DROP TABLE IF EXISTS {wh.name('gold', f'fact_orders_before_{name}')}")
+
+
 def store_sales_mart(wh: Warehouse, mart: DataFrame) -> DataFrame:
     """Replace the table ``gold.sales_mart``, partitioned by month of purchase; returns its stored rows."""
     month = F.date_format("purchase_date", "yyyy-MM").alias("purchase_month")
