@@ -83,6 +83,8 @@ def customer_rfm_scores(orders: DataFrame, customers: DataFrame, lines: DataFram
         .agg(F.max("last_purchase").alias("last_purchase"), F.count(F.lit(1)).alias("orders"), _money_sum("spend").alias("spend"))
         .where(F.col("last_purchase").isNotNull())
     )
+    checkpoint_dir(orders.sparkSession)
+    persons = persons.checkpoint()  # read by the count and by each score
     count = persons.select(F.count(F.lit(1))).scalar()
     for value, score in (("last_purchase", "recency_score"), ("orders", "frequency_score"), ("spend", "spend_score")):
         persons = rows_below(persons, value, "worse")
@@ -124,7 +126,10 @@ def shipment_distances(
         "customer_zip_code_prefix",
         "customer_prefix",
     )
-    from_seller = first_prefix(sellers, "seller_id", "seller_zip_code_prefix", "seller_prefix")
+    # Written first, so that adaptive execution can split the shipments of a large seller or place.
+    checkpoint_dir(lines.sparkSession)
+    from_seller = first_prefix(sellers, "seller_id", "seller_zip_code_prefix", "seller_prefix").checkpoint()
+    places = places.checkpoint()
     shipments = (
         lines.where(F.col("order_id").isNotNull() & F.col("seller_id").isNotNull())
         .groupBy("order_id", "seller_id")
