@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from emporium.llm.columns import ASCII_SPACE, ascii_lower, checkpointed, join_documents, text_key
 
-#: Slices of one line's documents that are sorted apart, so that no task sorts all of a common line.
+#: Slices of one line's documents that are worked on apart, so that no task has all of a common line; one bit each.
 SLICES = 64
 WORD_BITS = 64
 
@@ -30,24 +30,27 @@ def line_hashes(docs: DataFrame, min_chars: int = 1) -> DataFrame:
     )
 
 
+def _slice() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)).cast("int")
+
+
 def common_lines(lines: DataFrame, min_docs: int) -> DataFrame:
-    """Key hashes found in ``min_docs`` or more documents.
+    """Key hashes found in ``min_docs`` or more documents, once for each ``slice`` of documents that has them.
 
     Hashes are range-partitioned and sorted by document and position, and the first occurrence in
     each document is counted as the rows stream by.  The documents of a line are dealt over
     ``SLICES`` partitions keys, and only their counts meet.
     """
-    slices = F.pmod(F.xxhash64("doc_id"), F.lit(SLICES))
     ordered = Window.partitionBy("h1", "h2", "slice").orderBy("doc_id", "pos")
     first = (F.row_number().over(ordered) == 1) | ~F.col("doc_id").eqNullSafe(F.lag("doc_id").over(ordered))
     return (
-        lines.select("h1", "h2", slices.alias("slice"), "doc_id", "pos")
+        lines.select("h1", "h2", _slice().alias("slice"), "doc_id", "pos")
         .repartitionByRange("h1", "h2", "slice")
-        .select("h1", "h2", first.cast("long").alias("first"))
+        .select("h1", "h2", "slice", first.cast("long").alias("first"))
         .groupBy("h1", "h2")
-        .agg(F.sum("first").alias("n_docs"))
+        .agg(F.sum("first").alias("n_docs"), F.bit_or(F.expr("shiftleft(1L, slice)")).alias("slices"))
         .where(F.col("n_docs") >= min_docs)
-        .select("h1", "h2")
+        .select("h1", "h2", F.explode(F.filter(F.sequence(F.lit(0), F.lit(SLICES - 1)), lambda s: F.getbit("slices", s) == 1)).alias("slice"))
     )
 
 
@@ -58,7 +61,7 @@ def keep_bitmaps(docs: DataFrame, min_docs: int = 10, min_chars: int = 1) -> Dat
     of word ``p / 64`` is set if line ``p`` stays.  Words of lines that all stay are left out.
     """
     lines = checkpointed(line_hashes(docs, min_chars))  # read by three passes, and far smaller than the texts
-    dropped = lines.join(common_lines(lines, min_docs), ["h1", "h2"], "left_semi")
+    dropped = lines.withColumn("slice", _slice()).join(common_lines(lines, min_docs), ["h1", "h2", "slice"], "left_semi")
     bit = F.expr(f"shiftleft(1L, pos % {WORD_BITS})")
     return (
         dropped.groupBy("doc_id", "text_key", F.expr(f"pos div {WORD_BITS}").alias("word"))
