@@ -16,8 +16,8 @@ from emporium.llm.columns import release_shuffles, text_key, written
 
 #: Bytes of the short strings whose least hash names a window.
 ANCHOR = 16
-#: Least number of groups that keys are dealt to; with more shuffle partitions there are as many.
-BUCKETS = 64
+#: Least number of groups that keys are dealt to, and bytes of text for each further one.
+BUCKETS, BUCKET_BYTES = 64, 1 << 25
 #: Bytes of open strings whose suffixes are sorted together.
 STRING_BYTES = 1 << 22
 #: Windows hashed at once.
@@ -389,12 +389,16 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     each other; repeated rows give repeated results.
     """
     spark = docs.sparkSession
-    buckets = max(BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
     texts = docs.select(
         F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), text_key(F.col("text")).alias("text_key"), F.coalesce("text", F.lit("")).alias("text")
     )
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    text_size = texts.agg(F.sum(F.octet_length("text"))).head()[0] or 0
+    partitions = max(partitions, text_size // BUCKET_BYTES)
+    buckets = max(BUCKETS, partitions)
     found = written(
         _packed_runs(texts, window, buckets)
+        .repartition(partitions, "bucket")
         .groupBy("bucket")
         .applyInArrow(_sort_out, "doc long, text_key long, key array<long>, start array<int>, size array<int>")
     )
