@@ -148,13 +148,16 @@ def clean_products(
 LINE_KEYS = ("order_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value")
 
 
-def consolidate_lines(items: DataFrame) -> DataFrame:
+def consolidate_lines(items: DataFrame, in_order: bool = False) -> DataFrame:
     """One line per order, product, seller, shipping limit, raw price and raw freight.
 
     ``quantity`` counts the unit rows of the line (exact repeats included),
     ``total_price`` is the rounded price times the quantity and
     ``total_freight_value`` the sum of the rounded freight.  This is the
     aggregation shared by the silver table and every analytic over lines.
+
+    With ``in_order`` each partition has a range of the lines, so that sorting them
+    by ``_LINE_ORDER`` needs no second shuffle.
     """
     units = items.select(
         "order_id",
@@ -166,6 +169,8 @@ def consolidate_lines(items: DataFrame) -> DataFrame:
         "price",
         "freight_value",
     )
+    if in_order:
+        units = units.repartitionByRange(*LINE_KEYS[:4])
     lines = units.groupBy(*LINE_KEYS).agg(
         F.count(F.lit(1)).cast("int").alias("quantity"),
         F.sum(to_money("freight_value")).alias("__freight_sum"),
@@ -227,7 +232,7 @@ _LINE_ORDER = (
 
 def consolidate_order_items(items: DataFrame) -> DataFrame:
     """Silver order lines with the surrogate key ``order_item_pk`` numbered 1..n."""
-    lines = consolidate_lines(items)
+    lines = consolidate_lines(items, in_order=True)
     return surrogate_keys(lines, "order_item_pk", order_by=_LINE_ORDER)
 
 

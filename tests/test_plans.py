@@ -6,8 +6,12 @@ import inspect
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from emporium.jobs import analytics, checks, profile, silver, validation
+from emporium.plans import reports as R
+from emporium.plans import silver as cleaning
+from emporium.sources.raw import RAW_SCHEMAS
 from tests.compare import data_dir
 
 READ_ONLY_JOBS = [
@@ -57,3 +61,11 @@ def test_row_level_jobs_stay_in_generated_code(spark, name):
     plan = _plan(getattr(module, name)(spark, data_dir("sf0.001")))
     operators = [line.strip() for line in plan.splitlines() if "FileScan" not in line and line.strip()]
     assert operators and all(line.lstrip("+- :").startswith("*(") for line in operators), plan
+
+
+def test_numbered_lines_are_shuffled_once(spark):
+    items = spark.createDataFrame([], RAW_SCHEMAS["raw_order_items"])
+    lines = cleaning.consolidate_lines(items, in_order=True)
+    ordered = lines.orderBy(*[F.col(c).asc_nulls_first() for c in cleaning._LINE_ORDER])
+    plan = _plan(ordered)
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
