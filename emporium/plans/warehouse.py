@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -228,14 +229,15 @@ def load_silver(wh: Warehouse, bronze: BronzeFrames | None = None, on_violation:
 
 
 def publish_gold(wh: Warehouse) -> DataFrame:
-    """Create or replace the four gold views; returns each view's row count."""
+    """Create or replace the four gold views; returns each view's row count, counted when it is read."""
     spark = wh.spark
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {wh.gold}")
     counts = []
     for view in gold.GOLD_VIEWS:
         replace_view(spark, gold.view_statement(view, wh.silver, wh.gold))
-        counts.append((view, spark.table(wh.name("gold", view)).count()))
-    return spark.createDataFrame(counts, "view_name string, row_count long")
+        rows = spark.table(wh.name("gold", view)).agg(F.count(F.lit(1)).alias("row_count"))
+        counts.append(rows.select(F.lit(view).alias("view_name"), "row_count"))
+    return reduce(DataFrame.unionByName, counts)
 
 
 def silver_schemas(spark: SparkSession) -> dict[str, T.StructType]:

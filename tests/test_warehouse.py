@@ -6,11 +6,13 @@ import subprocess
 import sys
 import tempfile
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from emporium.plans import warehouse as W
-from emporium.sources.catalog import Warehouse, create_layers
+from emporium.plans.gold import GOLD_VIEWS
+from emporium.sources.catalog import Warehouse, create_layers, write_version
 from tests.compare import data_dir
 
 
@@ -190,3 +192,12 @@ def test_a_delivery_applied_twice_changes_nothing(spark):
     delivery = _next_delivery(spark, data_dir("odd"))
     facts = _rows(W.apply_delivery(wh, delivery))
     assert _rows(W.apply_delivery(wh, delivery)) == facts
+
+
+def test_refresh_counts_gold_rows_only_when_asked(spark):
+    wh = _wh(spark, "counts")
+    W.refresh_warehouse(wh, W.parquet_sources(spark, data_dir("sf0.001")))
+    spark.sparkContext.setJobGroup("publish", "views alone")
+    counts = W.publish_gold(wh)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("publish")
+    assert {r["view_name"]: r["row_count"] for r in counts.collect()} == {v: wh.table("gold", v).count() for v in GOLD_VIEWS}
