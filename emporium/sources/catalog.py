@@ -71,11 +71,12 @@ class Written:
 def write_version(df: DataFrame, location: str, partition_by: Sequence[str] = ()) -> Written:
     """Write ``df`` to a new folder under ``location``.
 
-    The row count is observed while writing, so the data is read once.
+    The row count is observed while writing, so the data is read once.  Ids are most of the bytes, and
+    hexadecimal text takes about half the room with Zstandard that it takes with Snappy.
     """
     obs = Observation()
     folder = f"{location}/v-{uuid.uuid4().hex}"
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.partitionBy(*partition_by).parquet(folder)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.partitionBy(*partition_by).parquet(folder, compression="zstd")
     return Written(folder, df.schema, int(obs.get["rows"]))
 
 

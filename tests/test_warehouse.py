@@ -201,3 +201,9 @@ def test_refresh_counts_gold_rows_only_when_asked(spark):
     counts = W.publish_gold(wh)
     assert not spark.sparkContext.statusTracker().getJobIdsForGroup("publish")
     assert {r["view_name"]: r["row_count"] for r in counts.collect()} == {v: wh.table("gold", v).count() for v in GOLD_VIEWS}
+
+
+def test_stored_ids_take_little_more_than_their_bits(spark, tmp_path):
+    written = write_version(spark.range(20000).selectExpr("md5(cast(id AS string)) AS order_id").coalesce(1), str(tmp_path))
+    stored = sum(f.stat().st_size for f in Path(written.folder).glob("*.parquet"))
+    assert stored < 20000 * 24
