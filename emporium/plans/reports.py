@@ -195,11 +195,13 @@ def sales_cube(mart: DataFrame) -> DataFrame:
 
     ``by_month``, ``by_category`` and ``by_state`` tell a total over a dimension from lines whose value
     in it is unknown.  Lines are added up by order and buyer first, so the eight groupings take in
-    fewer rows.
+    fewer rows.  Ids are only counted, so 128-bit digests stand for them: each of the groupings sends
+    every order and buyer, and hexadecimal ids are twice as long.
     """
     dimensions = {"by_month": "sales_month", "by_category": "category_name", "by_state": "customer_state"}
     per_order = (
         mart.withColumn("sales_month", F.trunc("purchase_date", "month"))
+        .withColumns({name: F.unhex(F.md5(name)) for name in ("order_id", "customer_unique_id")})
         .groupBy(*dimensions.values(), "order_id", "customer_unique_id")
         .agg(F.sum("quantity").alias("units"), F.sum("total_price").alias("revenue"))
     )

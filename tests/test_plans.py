@@ -69,3 +69,10 @@ def test_numbered_lines_are_shuffled_once(spark):
     ordered = lines.orderBy(*[F.col(c).asc_nulls_first() for c in cleaning._LINE_ORDER])
     plan = _plan(ordered)
     assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+
+
+def test_cube_sends_short_digests_for_ids(spark):
+    mart = spark.range(1).selectExpr(
+        "cast(id AS string) AS order_id", "cast(-id AS string) AS customer_unique_id", "current_date() AS purchase_date", "'c' AS category_name", "'s' AS customer_state", "1L AS quantity", "1.0BD AS total_price"
+    )
+    assert _plan(R.sales_cube(mart)).count("unhex(md5(") >= 2
