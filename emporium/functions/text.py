@@ -59,3 +59,8 @@ def is_status(c: Column | str, name: str) -> Column:
 def text_length(c: Column | str) -> Column:
     """Length in code points after trailing spaces are removed."""
     return F.length(F.rtrim(_col(c)))
+
+
+def digest(c: Column | str) -> Column:
+    """16 bytes that stand for a value where it is only compared; NULL stays NULL."""
+    return F.unhex(F.md5(_col(c).cast("string")))

@@ -9,6 +9,7 @@ data; none collects rows to the driver.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 import re
 
@@ -48,14 +49,29 @@ def foreign_key_violations(
     )
 
 
-def count_orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
-    """``violations``: how many rows ``foreign_key_violations`` has.
+def count_key_failures(parent: DataFrame, key: str, children: Sequence[DataFrame] = ()) -> DataFrame:
+    """How many violations a key has: one row with an array, ``violations``.
+
+    Its first entry counts the keys that ``key_violations`` has for ``parent``, the next ones the
+    rows that ``foreign_key_violations`` has for each of ``children``, whose column has the same name.
 
-    Child rows are counted per key first, so a hot key is one row per task.
+    All frames are grouped together, so each sends a key once per task, also a hot one.  Keys are
+    only compared, so digests may stand for long ones.
     """
-    per_key = child.groupBy(child_key).agg(F.count(F.lit(1)).alias("row_count"))
-    total = _orphans(per_key, parent, child_key, parent_key).agg(F.sum("row_count").alias("violations"))
-    return total.select(F.coalesce("violations", F.lit(0)).alias("violations"))
+    frames = [parent, *children]
+    keys = [df.select(F.col(key).alias("key"), F.lit(i).alias("frame")) for i, df in enumerate(frames)]
+    rows = [F.count_if(F.col("frame") == i).alias(f"rows_{i}") for i in range(len(frames))]
+    per_key = reduce(DataFrame.union, keys).groupBy("key").agg(*rows)
+    set_, held = F.col("key").isNotNull(), F.col("rows_0")
+    broken = F.count_if((held > 1) | (~set_ & (held > 0)))
+    orphans = [F.sum(F.when(set_ & (held == 0), F.col(f"rows_{i}"))) for i in range(1, len(frames))]
+    return per_key.agg(F.array(broken, *[F.coalesce(n, F.lit(0)) for n in orphans]).alias("violations"))
+
+
+def count_orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
+    """``violations``: how many rows ``foreign_key_violations`` has."""
+    counts = count_key_failures(parent, parent_key, [child.select(F.col(child_key).alias(parent_key))])
+    return counts.select(F.col("violations")[1].alias("violations"))
 
 
 def _orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporium.functions.money import to_money, to_total
-from emporium.functions.text import is_status, title_case
+from emporium.functions.text import digest, is_status, title_case
 from emporium.functions.times import calendar_days, one_hour_after, to_time
 from emporium.operators.keys import surrogate_keys
 from emporium.operators.lookup import bounded_broadcast
@@ -190,6 +190,17 @@ def consolidate_lines(items: DataFrame, in_order: bool = False) -> DataFrame:
     )
 
 
+def line_references(items: DataFrame) -> DataFrame:
+    """``order_id`` and ``seller_id`` of every line of ``consolidate_lines``, as digests.
+
+    For counting lines by what they refer to: ids are most of a line, and digests are half as long.
+    """
+    ids = {name: digest(name) for name in ("order_id", "product_id", "seller_id")}
+    when = to_time(items.schema["shipping_limit_date"].dataType, "shipping_limit_date")
+    lines = items.withColumns(ids | {"shipping_limit_date": when}).select(*LINE_KEYS).distinct()
+    return lines.select("order_id", "seller_id")
+
+
 def unit_lines(items: DataFrame) -> DataFrame:
     """Each raw unit row as a line of quantity 1, with the columns of ``consolidate_lines``.
 

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.functions.text import digest
 from emporium.operators import constraints as C
 from emporium.plans import silver
 
@@ -231,12 +232,29 @@ def type_violations(feeds: RawFeeds) -> DataFrame:
     return _union([C.type_violations(sources[t], SILVER_TYPES[t], t) for t in SILVER_TABLES])
 
 
-def _count_by_table(df: DataFrame, rule: str, table: Column | str, weight: Column | None = None) -> DataFrame:
-    t = F.col(table) if isinstance(table, str) else table
-    n = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    return df.groupBy(t.alias("table_name")).agg(n.cast("long").alias("violations")).select(
-        "table_name", F.lit(rule).alias("rule"), "violations"
-    )
+def key_rule_counts(feeds: RawFeeds, s: SilverFrames) -> DataFrame:
+    """Violations of the primary key, unique and foreign key rules, with one grouping for each key.
+
+    Digests stand for the ids.  Order lines come from the raw items, as ``s.order_lines`` does.
+    """
+    lines = silver.line_references(feeds.order_items)
+    of = lambda df, key: df.select(digest(key).alias(key))
+    rules = [
+        ("customer_id", s.customer, "customer", "primary_key", {"orders": of(s.orders, "customer_id")}),
+        ("order_id", s.orders, "orders", "primary_key", {"order_items": lines, "orders_payments": of(s.orders_payments, "order_id")}),
+        ("seller_id", s.sellers, "sellers", "primary_key", {"order_items": lines}),
+        ("product_id", s.products, "products", "primary_key", {}),
+        ("customer_unique_id", s.customer, "customer", "unique", {}),
+    ]
+    parts = []
+    for key, parent, table, rule, children in rules:
+        names = [(table, rule), *[(child, "foreign_key") for child in children]]
+        counts = [
+            F.struct(F.lit(t).alias("table_name"), F.lit(r).alias("rule"), F.col("violations")[i].alias("violations"))
+            for i, (t, r) in enumerate(names)
+        ]
+        parts.append(C.count_key_failures(of(parent, key), key, list(children.values())).select(F.inline(F.array(*counts))))
+    return _union(parts).groupBy("table_name", "rule").agg(F.sum("violations").alias("violations"))
 
 
 def row_rule_counts(feeds: RawFeeds) -> DataFrame:
@@ -265,20 +283,7 @@ def validation_summary(feeds: RawFeeds, s: SilverFrames | None = None) -> DataFr
     """Violations per silver table and rule; all 36 combinations appear, 0 where none."""
     s = s or SilverFrames.from_raw(feeds, keyed_payments=False)
     spark: SparkSession = s.customer.sparkSession
-    orphans = _union(
-        [
-            C.count_orphans(child, parent, key, key).select(F.lit(table).alias("table_name"), "violations")
-            for table, child, parent, key in references(s)
-        ]
-    )
-    counts = _union(
-        [
-            _count_by_table(primary_key_violations(s), "primary_key", "table_name"),
-            _count_by_table(unique_customer_violations(s.customer), "unique", F.lit("customer")),
-            _count_by_table(orphans, "foreign_key", "table_name", F.col("violations")),
-            row_rule_counts(feeds),
-        ]
-    )
+    counts = key_rule_counts(feeds, s).unionByName(row_rule_counts(feeds))
     grid = spark.createDataFrame(
         [(t, r) for t in SILVER_TABLES for r in RULES], "table_name string, rule string"
     )

@@ -115,6 +115,11 @@ def replace_table(df: DataFrame, name: str, location: str) -> int:
     return written.rows
 
 
+def append_rows(df: DataFrame, name: str) -> None:
+    """Add rows to table ``name``, whose columns they must have; the files it has stay as they are."""
+    df.write.format("parquet").mode("append").option("compression", "zstd").saveAsTable(name)
+
+
 def register_table(spark: SparkSession, name: str, location: str) -> DataFrame:
     """Point catalog table ``name`` at the Parquet folder ``location`` (data is not copied).
 

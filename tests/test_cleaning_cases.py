@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emporium.functions.text import title_case
+from emporium.operators import constraints
 from emporium.plans import checks, silver
 from emporium.plans import validation as V
 from emporium.sources.raw import RAW_SCHEMAS
@@ -251,6 +252,34 @@ def test_constraint_rules(spark):
     assert cell[("orders_payments", "check")] == 1 and cell[("customer", "type")] == 1
 
 
+def test_one_grouping_counts_broken_keys_and_rows_without_a_parent(spark):
+    keys = lambda *values: spark.createDataFrame([(v,) for v in values], "id string")
+    parent = keys("a", "b", "b", None, None)
+    orphans = keys("x", "x", "b", None)
+    counts = constraints.count_key_failures(parent, "id", [orphans, keys("a"), keys()])
+    assert counts.head()[0] == [2, 2, 0, 0]
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert constraints.count_key_failures(keys(), "id", [keys("y", None)]).head()[0] == [0, 1]
+
+
+def test_lines_are_counted_by_digests_as_they_are_consolidated(spark):
+    items = spark.createDataFrame(
+        [
+            ("o1", 1, "p", "s", PURCHASE, 1.0, None),
+            ("o1", 2, "p", "s", PURCHASE, 1.0, None),
+            ("o1", 3, "p", "s", PURCHASE, None, 1.0),
+            ("o1", 4, None, "s", "never", 0.0, 1.0),
+            ("o1", 5, None, "s", None, -0.0, 1.0),
+            (None, 1, "p", None, None, 1.0, 1.0),
+        ],
+        RAW_SCHEMAS["raw_order_items"],
+    )
+    lines = silver.line_references(items)
+    assert lines.count() == silver.consolidate_lines(items).count() == 4
+    assert lines.where("length(order_id) = 16 AND seller_id IS NOT NULL").count() == 3
+
+
 def test_type_rules_flag_bad_values(spark):
     items = spark.createDataFrame(
         [("o" * 51, 1, "p", "s", "x", 100000000.0, 1.0)], RAW_SCHEMAS["raw_order_items"]

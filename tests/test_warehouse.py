@@ -12,7 +12,7 @@ import pytest
 
 from emporium.plans import warehouse as W
 from emporium.plans.gold import GOLD_VIEWS
-from emporium.sources.catalog import Warehouse, create_layers, write_version
+from emporium.sources.catalog import Warehouse, append_rows, create_layers, replace_table, write_version
 from tests.compare import data_dir
 
 
@@ -207,3 +207,14 @@ def test_stored_ids_take_little_more_than_their_bits(spark, tmp_path):
     written = write_version(spark.range(20000).selectExpr("md5(cast(id AS string)) AS order_id").coalesce(1), str(tmp_path))
     stored = sum(f.stat().st_size for f in Path(written.folder).glob("*.parquet"))
     assert stored < 20000 * 24
+
+
+def test_appended_rows_leave_the_stored_files_alone(spark):
+    wh = _wh(spark, "append")
+    create_layers(wh)
+    name = wh.name("bronze", "ids")
+    replace_table(spark.range(3).selectExpr("id", "'a' AS feed"), name, wh.location("bronze", "ids"))
+    before = set(spark.table(name).inputFiles())
+    append_rows(spark.range(3, 5).selectExpr("'b' AS feed", "id"), name)
+    assert before < set(spark.table(name).inputFiles())
+    assert _rows(spark.table(name)) == [(0, "a"), (1, "a"), (2, "a"), (3, "b"), (4, "b")]
