@@ -19,6 +19,8 @@ END = "\r\n\r\n"
 RECORDS_PER_FILE = 20_000
 #: Compressed bytes that are read at once.
 CHUNK = 1 << 14
+#: Bits for payloads that occur again, and how many of them a bitmap of Spark holds.
+_BITS, _MAP_BITS = 1 << 27, 1 << 15
 _ID = "urn:page:"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _NEXT = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
@@ -37,12 +39,24 @@ def with_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     stored and the others refer to it.  The smallest ids meet as minima, so a payload that many
     pages share is no burden to one task.  Repeated rows of the stored page are all stored, and so
     are pages without an id.
+
+    Only pages whose payload may occur again are shuffled.  Bitmaps of hashed digests tell which; they
+    take 16 MB at most, and a page that they name wrongly finds no other and is stored.
     """
     html = F.coalesce("html", F.lit(""))
+    bit = F.pmod(F.xxhash64("digest"), F.lit(_BITS))
+    place = {"map": F.floor(bit / _MAP_BITS), "at": bit % _MAP_BITS}
     full = pages.select("page_id", "url", html.alias("html"), base32_sha1(html).alias("digest"), F.octet_length(html).alias("size"))
-    first = pages.select(base32_sha1(html).alias("digest"), "page_id").groupBy("digest").agg(F.min("page_id").alias("first"))
+    found = pages.select(base32_sha1(html).alias("digest"), "page_id").groupBy("digest")
+    first = found.agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("pages")).where("pages > 1").drop("pages")
+    maps = first.withColumns(place).groupBy("map").agg(F.bitmap_construct_agg("at").alias("bits"))
+    marked = full.withColumns(place).join(F.broadcast(maps), "map", "left")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(F.col("at") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    again = F.coalesce(F.getbit(byte, (F.col("at") % 8).cast("int")) == 1, F.lit(False))
     repeats = (F.col("size") >= min_bytes) & (F.col("page_id") > F.col("first"))
-    return full.join(first, "digest").select("page_id", "url", "html", "digest", "size", F.when(repeats, F.col("first")).alias("refers_to"))
+    columns = ["page_id", "url", "html", "digest", "size"]
+    once = marked.where(~again).select(*columns, F.lit(None).cast(pages.schema["page_id"].dataType).alias("refers_to"))
+    return once.union(marked.where(again).join(first, "digest", "left").select(*columns, F.when(repeats, F.col("first")).alias("refers_to")))
 
 
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, date: str = "2024-01-01T00:00:00Z") -> None:

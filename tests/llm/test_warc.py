@@ -105,3 +105,15 @@ def test_members_of_several_records(spark, tmp_path):
 def test_empty_input(spark, tmp_path):
     assert list(warc.salvage(b"")) == []
     assert round_trip(spark, [], str(tmp_path / "archives")) == []
+
+
+def test_only_pages_whose_payload_occurs_again_are_shuffled(spark):
+    # Pages made up for the test: every tenth repeats the payload of the page before it.
+    pages = spark.range(2000).selectExpr("id AS page_id", "'u' AS url", "concat('<p>', if(id % 10 = 9, id - 1, id)) AS html")
+    marked = warc.with_revisits(pages)
+    rows = {r["page_id"]: r["refers_to"] for r in marked.collect()}
+    assert rows == {i: i - 1 if i % 10 == 9 else None for i in range(2000)}
+    once = marked.where("refers_to IS NULL").select("html").distinct().count()
+    assert once == 1800
+    plan = marked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("Union")
