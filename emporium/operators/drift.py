delivery_drift: sort counts by place, without names and values

Symptom: delivery_drift spilled to disk while it summed up the counts of each column's values.
Evidence: In the event log, its largest task sorted rows with two names and the value itself, and then held them in two window buffers; several slices were merged into one task because they are small when compressed.
Fix: A number stands for the column and, after one sort, another for the value's place; both tables are summed in one window, and each slice has a task of its own. Other running totals get such tasks too.
Effect: at 1 GB of input CPU 1030 -> 661 s, shuffle 4.47 -> 3.40 GB, spill 0.25 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 973 -> 604 MB; at 6 GB of input CPU 5476 -> 3457 s, shuffle 25.20 -> 20.18 GB, spill 6.05 -> 0.00 GB, read 5.53 -> 5.53 GB, longest task 37 -> 20 s, peak JVM execution memory of a task 1074 -> 872 MB; with hot keys, at 1 GB of input CPU 1067 -> 654 s, shuffle 4.46 -> 3.39 GB, spill 0.29 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 973 -> 604 MB.

@@ -24,37 +24,39 @@ def drift(tables: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     table without rows.  ``differs`` tells whether either difference is more than chance explains.
 
     Each table is read once and reduced to counts per value before anything is sorted, and the
-    values of a long column are summed up over several tasks.
+    values of a long column are summed up over several tasks.  Until the end a number stands for each
+    column, as every value in memory would carry the names.
     """
+    names = list(dict.fromkeys((table, name) for table, pair in tables.items() for df in pair for name in df.columns))
 
-    def cells(name: str, df: DataFrame, now: bool) -> DataFrame:
+    def cells(table: str, df: DataFrame, now: bool) -> DataFrame:
         def cell(f: T.StructField):
             number = isinstance(f.dataType, T.NumericType)
             value = F.col(f.name)
             return F.struct(
-                F.lit(f.name).alias("column_name"),
+                F.lit(names.index((table, f.name))).alias("column"),
                 (value.cast("double") if number else F.lit(None).cast("double")).alias("number"),
                 (F.lit(None).cast("string") if number else value.cast("string")).alias("text"),
             )
 
         side = lambda own: F.lit(int(own)).cast("long")
-        return df.select(F.lit(name).alias("table_name"), F.inline(F.array(*map(cell, df.schema))), side(not now).alias("before"), side(now).alias("now"))
+        return df.select(F.inline(F.array(*map(cell, df.schema))), side(not now).alias("before"), side(now).alias("now"))
 
     stacked = reduce(DataFrame.unionByName, [cells(t, df, bool(n)) for t, pair in tables.items() for n, df in enumerate(pair)])
-    per_value = stacked.groupBy("table_name", "column_name", "number", "text").agg(F.sum("before").alias("before"), F.sum("now").alias("now"))
-    column, value = ["table_name", "column_name"], F.coalesce(F.col("number").isNotNull(), F.lit(False)) | F.col("text").isNotNull()
-    slices = Slices.of(per_value, column, ["number", "text"])
-    for side in ("before", "now"):
-        slices = slices.sums(f"{side}_so_far", F.when(value, F.col(side)))
-    counted = slices.result()
-    some = lambda condition, side: F.sum(F.when(condition, F.col(side)).otherwise(0)).alias(f"{side}_values")
-    totals = counted.groupBy(*column).agg(some(value, "before"), some(value, "now"), F.sum("before").alias("before_rows"), F.sum("now").alias("now_rows"))
+    per_value = stacked.groupBy("column", "number", "text").agg(F.sum("before").alias("before"), F.sum("now").alias("now"))
+    per_value = per_value.withColumn("found", F.col("number").isNotNull() | F.col("text").isNotNull())
+    slices = Slices.of(per_value, ["column"], ["number", "text"], keep_order=False)
+    found = lambda side: F.when(F.col("found"), F.col(side)).otherwise(0)
+    total = {"before_values": found("before"), "now_values": found("now"), "before_rows": F.col("before"), "now_rows": F.col("now")}
+    totals = slices.result().groupBy("column").agg(*[F.sum(of).alias(name) for name, of in total.items()])
+    counted = slices.sums("before_so_far", found("before"), now_so_far=found("now")).result()
     share = lambda part, whole: F.try_divide(F.col(part), F.col(whole))
     gap = F.abs(share("before_so_far", "before_values") - share("now_so_far", "now_values"))
-    gaps = counted.where(value).join(F.broadcast(totals), column).groupBy(*column).agg(F.max(gap).alias("value_gap"))  # a row for each column
+    gaps = counted.join(F.broadcast(totals), "column").groupBy("column").agg(F.max(gap).alias("value_gap"))  # a row for each column
     chance = lambda n, m: CRITICAL * F.sqrt(F.try_divide(F.col(n) + F.col(m), F.col(n) * F.col(m)))
-    found = totals.join(gaps, column, "left").withColumns({f"missing_{s}": 1 - share(f"{s}_values", f"{s}_rows") for s in ("before", "now")})
+    compared = totals.join(gaps, "column", "left").withColumns({f"missing_{s}": 1 - share(f"{s}_values", f"{s}_rows") for s in ("before", "now")})
     values_differ = F.col("value_gap") > chance("before_values", "now_values")
     missing_differ = F.abs(F.col("missing_before") - F.col("missing_now")) > chance("before_rows", "now_rows")
     never = lambda condition: F.coalesce(condition, F.lit(False))
-    return found.select(*column, "value_gap", "missing_before", "missing_now", (never(values_differ) | never(missing_differ)).alias("differs"))
+    name = F.array(*[F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name")) for t, c in names])[F.col("column")]
+    return compared.select(name["table_name"].alias("table_name"), name["column_name"].alias("column_name"), "value_gap", "missing_before", "missing_now", (never(values_differ) | never(missing_differ)).alias("differs"))

@@ -87,3 +87,11 @@ def test_drift_without_values(spark):
     assert got == {"n": (None, 0.0, 1.0, False), "t": (None, 0.5, 1.0, False)}
     empty = drift({"y": (some, some.limit(0))}).where("column_name = 'n'").head()
     assert tuple(empty)[2:] == (None, 0.0, None, False)
+
+
+def test_drift_sorts_counts_without_their_values(spark):
+    feed = spark.createDataFrame([(1, "a"), (2, None)], "n long, t string")
+    plan = drift({"x": (feed, feed)})._jdf.queryExecution().optimizedPlan().toString()
+    running = [line for line in plan.splitlines() if "windowspecdefinition(__slice" in line]
+    assert len(running) == 1, plan
+    assert "__place" in running[0] and "text" not in running[0]

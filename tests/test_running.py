@@ -40,6 +40,21 @@ def test_sums_and_last_values(spark, partitions):
         assert len(hot) > 4 and max(r["count"] for r in hot) < len(rows) // 4
 
 
+def test_sums_by_place(spark, partitions):
+    rng = random.Random(partitions)
+    rows = [(key, n, rng.choice([None, 1, 2, 5])) for key in (None, "a", "b") for n in [None, *rng.sample(range(900), 90)]]
+    slices = Slices.of(spark.createDataFrame(rows, "key string, n int, value int").repartition(4), ["key"], ["n"], keep_order=False)
+    result = slices.sums("sum", F.col("value"), rows_so_far=F.lit(1)).result()
+    assert result.columns == ["key", "value", "sum", "rows_so_far"]
+    expected = []
+    for key in (None, "a", "b"):
+        total = 0
+        for i, (_, _, value) in enumerate(sorted((r for r in rows if r[0] == key), key=lambda r: -1 if r[1] is None else r[1])):
+            total += value or 0
+            expected.append((key, value, total, i + 1))
+    assert sorted(map(tuple, result.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_no_rows(spark):
     nothing = spark.createDataFrame([], "key string, n int")
     assert Slices.of(nothing, ["key"], ["n"]).sums("s", F.col("n")).result().collect() == []
