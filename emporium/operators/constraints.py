@@ -8,7 +8,7 @@ data; none collects rows to the driver.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import re
@@ -49,23 +49,42 @@ def foreign_key_violations(
     )
 
 
-def count_key_failures(parent: DataFrame, key: str, children: Sequence[DataFrame] = ()) -> DataFrame:
+def count_key_failures(
+    parent: DataFrame, key: str | Mapping[str, Sequence[int]], children: Sequence[DataFrame] = ()
+) -> DataFrame:
     """How many violations a key has: one row with an array, ``violations``.
 
     Its first entry counts the keys that ``key_violations`` has for ``parent``, the next ones the
     rows that ``foreign_key_violations`` has for each of ``children``, whose column has the same name.
 
-    All frames are grouped together, so each sends a key once per task, also a hot one.  Keys are
-    only compared, so digests may stand for long ones.
+    Several keys are counted together if ``key`` maps each to its frames, by their places among
+    ``parent`` and ``children``: first the one that it is the key of, then those that refer to it.
+    There is then a row for each key that any row has, with its name as ``key``.
+
+    All frames are read once and grouped together, so each sends a key once per task, also a hot one.
+    Keys are only compared, so digests may stand for long ones.
     """
     frames = [parent, *children]
-    keys = [df.select(F.col(key).alias("key"), F.lit(i).alias("frame")) for i, df in enumerate(frames)]
-    rows = [F.count_if(F.col("frame") == i).alias(f"rows_{i}") for i in range(len(frames))]
-    per_key = reduce(DataFrame.union, keys).groupBy("key").agg(*rows)
+    together = not isinstance(key, str)
+    places = key if together else {key: range(len(frames))}
+    names = list(places)
+
+    def keys(place: int, df: DataFrame) -> DataFrame:
+        uses = [(n, name, list(places[name]).index(place)) for n, name in enumerate(names) if place in places[name]]
+        return df.select(
+            F.inline(F.array(*[F.struct(F.lit(n).alias("of"), F.lit(frame).alias("frame"), F.col(name).alias("key")) for n, name, frame in uses]))
+        )
+
+    width = range(max(map(len, places.values())))
+    rows = [F.count_if(F.col("frame") == i).alias(f"rows_{i}") for i in width]
+    per_key = reduce(DataFrame.union, [keys(i, df) for i, df in enumerate(frames)]).groupBy("of", "key").agg(*rows)
     set_, held = F.col("key").isNotNull(), F.col("rows_0")
     broken = F.count_if((held > 1) | (~set_ & (held > 0)))
-    orphans = [F.sum(F.when(set_ & (held == 0), F.col(f"rows_{i}"))) for i in range(1, len(frames))]
-    return per_key.agg(F.array(broken, *[F.coalesce(n, F.lit(0)) for n in orphans]).alias("violations"))
+    orphans = [F.sum(F.when(set_ & (held == 0), F.col(f"rows_{i}"))) for i in width[1:]]
+    violations = F.array(broken, *[F.coalesce(n, F.lit(0)) for n in orphans]).alias("violations")
+    if not together:
+        return per_key.agg(violations)
+    return per_key.groupBy("of").agg(violations).select(F.array(*map(F.lit, names))[F.col("of")].alias("key"), "violations")
 
 
 def count_orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:

@@ -233,28 +233,36 @@ def type_violations(feeds: RawFeeds) -> DataFrame:
 
 
 def key_rule_counts(feeds: RawFeeds, s: SilverFrames) -> DataFrame:
-    """Violations of the primary key, unique and foreign key rules, with one grouping for each key.
+    """Violations of the primary key, unique and foreign key rules, with one grouping for all keys.
 
     Digests stand for the ids.  Order lines come from the raw items, as ``s.order_lines`` does.
     """
-    lines = silver.line_references(feeds.order_items)
-    of = lambda df, key: df.select(digest(key).alias(key))
-    rules = [
-        ("customer_id", s.customer, "customer", "primary_key", {"orders": of(s.orders, "customer_id")}),
-        ("order_id", s.orders, "orders", "primary_key", {"order_items": lines, "orders_payments": of(s.orders_payments, "order_id")}),
-        ("seller_id", s.sellers, "sellers", "primary_key", {"order_items": lines}),
-        ("product_id", s.products, "products", "primary_key", {}),
-        ("customer_unique_id", s.customer, "customer", "unique", {}),
+    of = lambda df, *keys: df.select(*[digest(key).alias(key) for key in keys])
+    frames = {
+        "customer": of(s.customer, "customer_id", "customer_unique_id"),
+        "orders": of(s.orders, "order_id", "customer_id"),
+        "products": of(s.products, "product_id"),
+        "sellers": of(s.sellers, "seller_id"),
+        "order_items": silver.line_references(feeds.order_items),
+        "orders_payments": of(s.orders_payments, "order_id"),
+    }
+    # Key -> rule of the table that it is the key of, that table, and those that refer to it.
+    rules = {
+        "customer_id": ("primary_key", "customer", "orders"),
+        "order_id": ("primary_key", "orders", "order_items", "orders_payments"),
+        "seller_id": ("primary_key", "sellers", "order_items"),
+        "product_id": ("primary_key", "products"),
+        "customer_unique_id": ("unique", "customer"),
+    }
+    first, *others = frames.values()
+    counts = C.count_key_failures(first, {key: [list(frames).index(t) for t in tables] for key, (_, *tables) in rules.items()}, others)
+    names = [
+        F.struct(F.lit(key).alias("key"), F.lit(i).alias("i"), F.lit(t).alias("table_name"), F.lit(rule if i == 0 else "foreign_key").alias("rule"))
+        for key, (rule, *tables) in rules.items()
+        for i, t in enumerate(tables)
     ]
-    parts = []
-    for key, parent, table, rule, children in rules:
-        names = [(table, rule), *[(child, "foreign_key") for child in children]]
-        counts = [
-            F.struct(F.lit(t).alias("table_name"), F.lit(r).alias("rule"), F.col("violations")[i].alias("violations"))
-            for i, (t, r) in enumerate(names)
-        ]
-        parts.append(C.count_key_failures(of(parent, key), key, list(children.values())).select(F.inline(F.array(*counts))))
-    return _union(parts).groupBy("table_name", "rule").agg(F.sum("violations").alias("violations"))
+    named = counts.select("violations", F.col("key").alias("of"), F.inline(F.array(*names))).where(F.col("of") == F.col("key"))
+    return named.groupBy("table_name", "rule").agg(F.sum(F.col("violations")[F.col("i")]).alias("violations"))
 
 
 def row_rule_counts(feeds: RawFeeds) -> DataFrame:

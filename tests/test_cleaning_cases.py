@@ -343,3 +343,16 @@ def test_declared_type_fit_rules(spark):
     assert [tuple(r) for r in got] == [(False, False, False, False), (True, True, True, True), (None, None, None, False)]
     with pytest.raises(ValueError):
         does_not_fit("s", "geometry")
+
+
+def test_keys_counted_together_equal_those_counted_apart(spark):
+    buyers = spark.createDataFrame([("a", "p"), ("a", None), (None, "p"), ("b", "q")], "buyer string, person string")
+    orders = spark.createDataFrame([("o", "a"), ("o", "x"), (None, "x"), ("n", None)], "order string, buyer string")
+    lines = spark.createDataFrame([("o",), ("m",), ("m",), (None,)], "order string")
+    together = constraints.count_key_failures(buyers, {"buyer": [0, 1], "person": [0], "order": [1, 2]}, [orders, lines])
+    got = {r["key"]: r["violations"] for r in together.collect()}
+    apart = {"buyer": (buyers, [orders]), "person": (buyers, []), "order": (orders, [lines])}
+    for key, (parent, children) in apart.items():
+        want = constraints.count_key_failures(parent, key, children).head()[0]
+        assert got[key][: len(want)] == want and not any(got[key][len(want) :])
+    assert constraints.count_key_failures(buyers.limit(0), {"buyer": [0], "person": [0]}).collect() == []

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from emporium.jobs import analytics, checks, profile, silver, validation
 from emporium.plans import reports as R
 from emporium.plans import silver as cleaning
-from emporium.sources.raw import RAW_SCHEMAS
+from emporium.plans.validation import RawFeeds, SilverFrames, key_rule_counts
+from emporium.sources.raw import RAW_SCHEMAS, RawTables
 from tests.compare import data_dir
 
 READ_ONLY_JOBS = [
@@ -71,6 +72,13 @@ def test_numbered_lines_are_shuffled_once(spark):
     assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
 
 
+def test_key_rules_read_each_table_once(spark):
+    feeds = RawFeeds.of(RawTables(spark, data_dir("sf0.001")))
+    plan = _plan(key_rule_counts(feeds, SilverFrames.from_raw(feeds, keyed_payments=False)))
+    scans = re.findall(r"FileScan parquet .*?/(\w+)\.parquet", plan)
+    assert sorted(scans) == sorted(n for n in RAW_SCHEMAS if n not in ("raw_geolocation", "raw_reviews")), plan
+
+
 def test_cube_sends_short_digests_for_ids(spark):
     mart = spark.range(1).selectExpr(
         "cast(id AS string) AS order_id", "cast(-id AS string) AS customer_unique_id", "current_date() AS purchase_date", "'c' AS category_name", "'s' AS customer_state", "1L AS quantity", "1.0BD AS total_price"
